@@ -11,13 +11,21 @@ from __future__ import annotations
 
 from importlib import resources
 
-DOMAINS = ("subscriptions", "banking", "sales", "clickstream", "ingest")
+# Packages whose reports carry a DuckDB statement beside them.
+PACKAGES = (
+    "custlytics.plans.subscriptions",
+    "custlytics.plans.banking",
+    "custlytics.plans.sales",
+    "custlytics.plans.clickstream",
+    "custlytics.plans.ingest",
+    "custlytics.streaming",
+)
 
 
 def reference_sql(name: str) -> str | None:
     """The DuckDB statement beside report ``name``, or None if it has none."""
-    for domain in DOMAINS:
-        res = resources.files(f"custlytics.plans.{domain}").joinpath(f"{name}.sql")
+    for package in PACKAGES:
+        res = resources.files(package).joinpath(f"{name}.sql")
         if res.is_file():
             return res.read_text()
     return None
@@ -26,8 +34,8 @@ def reference_sql(name: str) -> str | None:
 def all_reference_sql() -> dict[str, str]:
     """Every DuckDB statement shipped beside a report, by report name."""
     out = {}
-    for domain in DOMAINS:
-        for res in resources.files(f"custlytics.plans.{domain}").iterdir():
+    for package in PACKAGES:
+        for res in resources.files(package).iterdir():
             if res.name.endswith(".sql"):
                 out[res.name[: -len(".sql")]] = res.read_text()
     return out
