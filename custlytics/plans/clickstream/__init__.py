@@ -65,17 +65,19 @@ def visits_by_month(events: DataFrame) -> DataFrame:
     )
 
 
-def visits_by_month_approx(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct visits per month of year (HyperLogLog++).
-
-    Each task keeps one fixed-size sketch per month and only the sketches are
-    shuffled, so the cost stays flat however many visits there are.  The
-    default relative standard deviation of 0.5% keeps estimates well inside
-    2% of the exact count.
+def visits_by_month_approx(events: DataFrame, lg_config_k: int = 18) -> DataFrame:
+    """Estimated distinct visits per month of year, from HyperLogLog sketches.
+
+    Each task builds one compact sketch per month and only the sketches are
+    shuffled and merged, so the cost stays flat however many visits there
+    are.  With ``lg_config_k=18`` the relative standard error is about 0.2%,
+    far inside a 2% error budget; small counts are close to exact.  Months
+    are exact: they are the grouping keys.
     """
+    sketch = F.hll_sketch_agg("visit_id", lg_config_k)
     return (
         events.groupBy(F.month("event_time").alias("month_number"))
-        .agg(F.approx_count_distinct("visit_id", rsd).cast("double").alias("visits_estimate"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("visits_estimate"))
         .orderBy(F.asc_nulls_last("month_number"))
     )
 
