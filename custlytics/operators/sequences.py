@@ -77,20 +77,40 @@ def transitions(
     )
 
 
+def date_rank_key(date: Column, tie: Column) -> Column:
+    """A BIGINT that orders rows by ``date``, then by the integer ``tie``.
+
+    Used with ``max`` to pick the latest row: unlike ``max`` of a struct it
+    keeps a fixed-width aggregation buffer, so Spark can aggregate by hash
+    instead of sorting.
+    """
+    return F.unix_date(date).cast("long") * (1 << 32) + (tie.cast("long") + (1 << 31))
+
+
+def key_date(key: Column) -> Column:
+    """The date packed by :func:`date_rank_key`."""
+    return F.date_from_unix_date(F.floor(key / (1 << 32)).cast("int"))
+
+
+def key_tie(key: Column) -> Column:
+    """The tie value packed by :func:`date_rank_key`."""
+    return (F.pmod(key, F.lit(1 << 32)) - (1 << 31)).cast("int")
+
+
 def latest_state(
     df: DataFrame, entity: str, date: str, tie: str, cutoff: Column | None = None
 ) -> DataFrame:
     """Per entity, the row with the latest ``date`` (on or before ``cutoff``),
     the largest ``tie`` winning among rows on that date.
 
-    A plain aggregation (``max`` of a struct), so it combines map-side and a
-    busy entity costs no more than a quiet one.
+    A plain aggregation, so it combines map-side and a busy entity costs no
+    more than a quiet one.
     """
     rows = df.where(F.col(date).isNotNull() & F.col(tie).isNotNull())
     if cutoff is not None:
         rows = rows.where(F.col(date) <= cutoff)
-    latest = F.max(F.struct(F.col(date).alias(date), F.col(tie).alias(tie)))
-    return rows.groupBy(entity).agg(latest.alias("s")).select(entity, f"s.{date}", f"s.{tie}")
+    latest = rows.groupBy(entity).agg(F.max(date_rank_key(F.col(date), F.col(tie))).alias("k"))
+    return latest.select(entity, key_date(F.col("k")).alias(date), key_tie(F.col("k")).alias(tie))
 
 
 def pair_gap_mean_parts(

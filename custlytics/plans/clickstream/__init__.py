@@ -138,19 +138,20 @@ def checkout_abandonment(events: DataFrame, pages: DataFrame) -> DataFrame:
 def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per visit with its user, time span and event counts, each event once.
 
-    Copies of an event are folded by a first aggregation on the event key;
-    the second aggregation per visit then combines map-side, so neither a
-    burst of copies nor a very long visit lands in a single task.
+    Three aggregations, each combining map-side: copies of an event fold on
+    the event key (the key spreads even a very long visit over many tasks),
+    events then fold per (visit, cookie), and only those few rows per visit
+    meet the final step, whose smallest-cookie choice needs a sort-based
+    aggregate.  Copies of an event are exact, so the cookie can ride along
+    in the event key.
     """
     t = F.col("event_type")
-    distinct_events = events.groupBy(*EVENT_KEY).agg(
-        F.min("cookie_id").alias("cookie_id"),
+    distinct_events = events.groupBy(*EVENT_KEY, "cookie_id").agg(
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
         F.max("event_type").alias("event_type"),
     )
-    visits = distinct_events.groupBy("visit_id").agg(
-        F.min("cookie_id").alias("cookie_id"),
+    per_cookie = distinct_events.groupBy("visit_id", "cookie_id").agg(
         F.min("first_time").alias("visit_start"),
         F.max("last_time").alias("visit_end"),
         F.count(F.lit(1)).alias("events"),
@@ -160,6 +161,14 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(t == AD_CLICK).alias("ad_clicks"),
         F.bool_or(F.coalesce(t == PURCHASE_EVENT, F.lit(False))).alias("purchase"),
     )
+    counts = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
+    visits = per_cookie.groupBy("visit_id").agg(
+        F.min("cookie_id").alias("cookie_id"),
+        F.min("visit_start").alias("visit_start"),
+        F.max("visit_end").alias("visit_end"),
+        *[F.sum(c).cast("long").alias(c) for c in counts],
+        F.bool_or("purchase").alias("purchase"),
+    )
     cookie_owner = users.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(
         F.min("user_id").alias("user_id")
     )
@@ -169,11 +178,7 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
         "user_id",
         "visit_start",
         "visit_end",
-        "events",
-        "page_views",
-        "cart_adds",
-        "ad_impressions",
-        "ad_clicks",
+        *counts,
         "purchase",
     )
 

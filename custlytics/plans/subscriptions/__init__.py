@@ -18,6 +18,8 @@ from custlytics.functions.calendar import date_array, month_ends
 from custlytics.functions.codes import ANNUAL, BASIC_MONTHLY, CHURN, PRO_MONTHLY, TRIAL
 from custlytics.functions.numeric import percent, round_percent, round_ratio
 from custlytics.operators.sequences import (
+    date_rank_key,
+    key_tie,
     latest_state,
     ordered_states,
     pair_gap_mean_parts,
@@ -40,8 +42,17 @@ def known_plans(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     return subscriptions.join(_plan_names(plans), "plan_id")
 
 
-def _all_customers(subscriptions: DataFrame) -> Column:
-    return distinct_count(subscriptions, "customer_id")
+def _with_all_customers(df: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add ``all_customers``: distinct customers over every subscriptions row.
+
+    A scalar subquery bound to one column, so it runs once however often the
+    share formula refers to it.
+    """
+    return df.withColumn("all_customers", distinct_count(subscriptions, "customer_id"))
+
+
+def _n() -> Column:
+    return F.col("all_customers")
 
 
 def _date(col: str = "start_date") -> Column:
@@ -121,8 +132,8 @@ def churn_rate_rounded(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         .where(F.col("plan_id") == CHURN)
         .agg(F.count_distinct("customer_id").alias("churned"))
     )
-    return churned.select(
-        "churned", round_percent(F.col("churned"), _all_customers(subscriptions), 1).alias("churn_pct")
+    return _with_all_customers(churned, subscriptions).select(
+        "churned", round_percent(F.col("churned"), _n(), 1).alias("churn_pct")
     )
 
 
@@ -135,8 +146,8 @@ def churn_after_trial(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     churned = second.where(F.col("plan_id") == CHURN).agg(
         F.count_distinct("customer_id").alias("churned")
     )
-    return churned.select(
-        "churned", round_percent(F.col("churned"), _all_customers(subscriptions), 0).alias("churn_pct")
+    return _with_all_customers(churned, subscriptions).select(
+        "churned", round_percent(F.col("churned"), _n(), 0).alias("churn_pct")
     )
 
 
@@ -159,11 +170,11 @@ def plan_after_trial(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     )
     counts = nexts.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
     named = counts.join(_plan_names(plans), "plan_id", "left")
-    return named.select(
+    return _with_all_customers(named, subscriptions).select(
         F.col("plan_id").cast("int"),
         "plan_name",
         "customers",
-        percent(F.col("customers"), _all_customers(subscriptions)).alias("pct"),
+        percent(F.col("customers"), _n()).alias("pct"),
     )
 
 
@@ -223,10 +234,10 @@ def plan_reach(subscriptions: DataFrame, plans: DataFrame, until: dt.date = YEAR
         (_date() <= F.lit(until)) & (F.col("plan_id") != TRIAL)
     )
     counts = rows.groupBy("plan_id").agg(F.count_distinct("customer_id").alias("customers"))
-    return counts.select(
+    return _with_all_customers(counts, subscriptions).select(
         "plan_id",
         "customers",
-        round_percent(F.col("customers"), _all_customers(subscriptions), 1).alias("pct"),
+        round_percent(F.col("customers"), _n(), 1).alias("pct"),
     )
 
 
@@ -235,11 +246,12 @@ def plan_snapshot(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date = Y
     known = subscriptions.join(_plan_names(plans), "plan_id", "left_semi")
     current = latest_state(known, "customer_id", "start_date", "plan_id", cutoff=F.lit(as_of))
     counts = current.groupBy("plan_id").agg(F.count(F.lit(1)).alias("customers"))
-    return counts.join(_plan_names(plans), "plan_id").select(
+    named = counts.join(_plan_names(plans), "plan_id")
+    return _with_all_customers(named, subscriptions).select(
         "plan_id",
         "plan_name",
         "customers",
-        round_percent(F.col("customers"), _all_customers(subscriptions), 1).alias("pct"),
+        round_percent(F.col("customers"), _n(), 1).alias("pct"),
     )
 
 
@@ -259,7 +271,7 @@ def plan_mix_by_month_end(subscriptions: DataFrame, plans: DataFrame, year: int
         F.last_day("start_date")
     )
     per_month = known.groupBy("customer_id", bucket.alias("bucket")).agg(
-        F.max(F.struct("start_date", "plan_id")).alias("s")
+        F.max(date_rank_key(F.col("start_date"), F.col("plan_id"))).alias("k")
     )
     w = Window.partitionBy("customer_id").orderBy("bucket")
     spans = per_month.withColumn("next_bucket", F.lead("bucket").over(w))
@@ -267,7 +279,7 @@ def plan_mix_by_month_end(subscriptions: DataFrame, plans: DataFrame, year: int
         date_array(ends),
         lambda m: (m >= F.col("bucket")) & (F.col("next_bucket").isNull() | (m < F.col("next_bucket"))),
     )
-    exploded = spans.select(F.col("s.plan_id").alias("plan_id"), F.explode(in_force).alias("month_end"))
+    exploded = spans.select(key_tie(F.col("k")).alias("plan_id"), F.explode(in_force).alias("month_end"))
     counts = exploded.groupBy("month_end", "plan_id").agg(F.count(F.lit(1)).alias("customers"))
     return counts.join(_plan_names(plans), "plan_id").select(
         "month_end", "plan_id", "plan_name", "customers"
