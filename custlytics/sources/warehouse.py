@@ -37,10 +37,13 @@ def output_path(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a table a job wrote; an absent table reads as empty with ``schema``."""
+    """Read a table a job wrote, with its known ``schema``.
+
+    A table with no rows, or not written yet, reads as empty.
+    """
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)

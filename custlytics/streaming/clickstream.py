@@ -95,10 +95,7 @@ def read_ingested_events(spark: SparkSession, target: str, status: str = CLEAN)
     schema = T.StructType(
         [*_event_schema().fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())]
     )
-    stored = read_written(spark, target, schema)
-    if "status" not in stored.columns:
-        return stored.select(*EVENT_COLUMNS)
-    keep = stored.where(F.col("status") == status)
+    keep = read_written(spark, target, schema).where(F.col("status") == status)
     return keep.select(*EVENT_COLUMNS) if status == CLEAN else keep.select(*EVENT_COLUMNS, "reason")
 
 
