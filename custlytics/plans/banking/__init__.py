@@ -26,7 +26,7 @@ from custlytics.operators.ledger import (
     month_spine,
     signed_amount,
 )
-from custlytics.sources.tables import bounded_broadcast, read_table
+from custlytics.sources.tables import read_table
 
 # The four month ends the balance reports cover.
 BALANCE_MONTHS = month_ends(dt.date(2020, 1, 1), 4)
@@ -37,7 +37,7 @@ def _signed() -> F.Column:
 
 
 def _with_region(nodes: DataFrame, regions: DataFrame) -> DataFrame:
-    return nodes.join(bounded_broadcast(regions.select("region_id", "region_name")), "region_id")
+    return nodes.join(regions.select("region_id", "region_name"), "region_id")
 
 
 # ---------------------------------------------------------------- nodes

@@ -25,14 +25,14 @@ from custlytics.functions.codes import (
 from custlytics.functions.numeric import round_percent, round_ratio, truncated_ratio
 from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
-from custlytics.sources.tables import bounded_broadcast, read_table
+from custlytics.sources.tables import read_table
 
 EVENT_KEY = ("visit_id", "sequence_number")
 
 
 def product_pages(pages: DataFrame) -> DataFrame:
     """Pages that show one product, with the product's id, name and category."""
-    return bounded_broadcast(
+    return (
         pages.where(F.col("product_id").isNotNull()).select(
             "page_id",
             "product_id",
@@ -89,7 +89,7 @@ def events_by_type(events: DataFrame) -> DataFrame:
 
 def purchase_rate(events: DataFrame, event_names: DataFrame) -> DataFrame:
     """Visits with an event named Purchase as a truncated whole percentage of all visits."""
-    purchase_types = bounded_broadcast(
+    purchase_types = (
         event_names.where(F.col("event_name") == PURCHASE_EVENT_NAME)
         .select("event_type")
         .distinct()
@@ -107,7 +107,7 @@ def purchase_rate(events: DataFrame, event_names: DataFrame) -> DataFrame:
 
 def checkout_abandonment(events: DataFrame, pages: DataFrame) -> DataFrame:
     """Visits that view the checkout page without any purchase event."""
-    checkout_pages = bounded_broadcast(
+    checkout_pages = (
         pages.where(F.col("page_name") == CHECKOUT_PAGE_NAME)
         .select("page_id")
         .distinct()
@@ -187,7 +187,7 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _pages_events(events: DataFrame, pages: DataFrame) -> DataFrame:
-    return events.join(bounded_broadcast(pages.select("page_id", "page_name", "product_category")), "page_id")
+    return events.join(pages.select("page_id", "page_name", "product_category"), "page_id")
 
 
 def top_pages(events: DataFrame, pages: DataFrame, k: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from custlytics.functions.codes import LEDGER_TYPES
 from custlytics.operators.quality import missing_from, null_check, with_reason
 from custlytics.operators.tables import read_clean, read_quarantine, write_checked
 from custlytics.sources.schemas import SCHEMAS
-from custlytics.sources.tables import bounded_broadcast, read_table
+from custlytics.sources.tables import read_table
 from custlytics.sources.warehouse import output_path
 
 NODE_COLUMNS = ("customer_id", "region_id", "node_id", "start_date", "end_date")
@@ -31,7 +31,7 @@ def _schema(table: str, columns) -> T.StructType:
 
 
 def _known(dim: DataFrame, key: str) -> DataFrame:
-    return bounded_broadcast(dim.select(F.col(key).alias(f"known_{key}")).distinct())
+    return dim.select(F.col(key).alias(f"known_{key}")).distinct()
 
 
 # ---------------------------------------------------------------- checks

@@ -27,14 +27,14 @@ from custlytics.operators.sequences import (
     transitions,
 )
 from custlytics.operators.shares import distinct_count, with_share
-from custlytics.sources.tables import bounded_broadcast, read_table
+from custlytics.sources.tables import read_table
 
 YEAR_START = dt.date(2020, 1, 1)
 YEAR_END = dt.date(2020, 12, 31)
 
 
 def _plan_names(plans: DataFrame) -> DataFrame:
-    return bounded_broadcast(plans.select("plan_id", "plan_name"))
+    return plans.select("plan_id", "plan_name")
 
 
 def known_plans(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:

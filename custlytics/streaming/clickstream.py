@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from custlytics.operators.quality import CLEAN, missing_from, with_reason, with_status
 from custlytics.sources.schemas import SCHEMAS
-from custlytics.sources.tables import bounded_broadcast, read_stream, read_table
+from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
 
 EVENT_KEY = ["visit_id", "sequence_number"]
@@ -33,8 +33,8 @@ def checked_events(events: DataFrame, pages: DataFrame, event_names: DataFrame)
     ``events`` may be a stream; the dimensions are small static tables joined
     to every micro-batch.
     """
-    known_pages = bounded_broadcast(pages.select(F.col("page_id").alias("known_page")).distinct())
-    known_types = bounded_broadcast(event_names.select(F.col("event_type").alias("known_type")).distinct())
+    known_pages = pages.select(F.col("page_id").alias("known_page")).distinct()
+    known_types = event_names.select(F.col("event_type").alias("known_type")).distinct()
     joined = events.join(known_pages, F.col("page_id") == F.col("known_page"), "left").join(
         known_types, F.col("event_type") == F.col("known_type"), "left"
     )
