@@ -51,7 +51,7 @@ def checked_events(events: DataFrame, pages: DataFrame, event_names: DataFrame)
     return with_status(reasoned.select(*EVENT_COLUMNS, "reason"))
 
 
-def ingest_events(
+def stream_checked_events(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
@@ -164,7 +164,7 @@ def visits_by_month_stream(
 
 def ingest_web_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the events ingestion stream to the end of its input; return the clean events."""
-    return read_ingested_events(spark, ingest_events(spark, data_dir))
+    return read_ingested_events(spark, stream_checked_events(spark, data_dir))
 
 
 def web_events_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:

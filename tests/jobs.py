@@ -1,22 +1,5 @@
 """Lookup of report jobs by name, for the tests."""
 
-from __future__ import annotations
+from custlytics.catalog import job, jobs
 
-import importlib
-
-JOB_MODULES = (
-    "custlytics.plans.subscriptions",
-    "custlytics.plans.banking",
-    "custlytics.plans.sales",
-    "custlytics.plans.clickstream",
-    "custlytics.plans.ingest",
-    "custlytics.streaming.clickstream",
-)
-
-
-def job(name: str):
-    for module in JOB_MODULES:
-        mod = importlib.import_module(module)
-        if hasattr(mod, name):
-            return getattr(mod, name)
-    raise KeyError(name)
+__all__ = ["job", "jobs"]

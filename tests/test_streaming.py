@@ -43,11 +43,11 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, scratch_dir):
     landing, first, second = _landing(scratch_dir)
     target, cp = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "cp")
     pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
-    streams.ingest_events(spark, landing, target, cp)
+    streams.stream_checked_events(spark, landing, target, cp)
     partial = streams.read_ingested_events(spark, target).count()
     pq.write_table(second, os.path.join(landing, "web_events-2.parquet"))
-    streams.ingest_events(spark, landing, target, cp)
-    streams.ingest_events(spark, landing, target, cp)
+    streams.stream_checked_events(spark, landing, target, cp)
+    streams.stream_checked_events(spark, landing, target, cp)
     got = streams.read_ingested_events(spark, target)
     events = read_table(spark, SOURCE, "web_events")
     pages = read_table(spark, SOURCE, "page_hierarchy").select("page_id")
