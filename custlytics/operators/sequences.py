@@ -4,8 +4,10 @@ Histories are ordered within each entity (a customer), which needs a window
 partitioned by the entity.  Exact repeats of a row are first collapsed into a
 single state with a ``copies`` count, using a partially aggregated ``groupBy``,
 so however many copies of a row there are they never reach the window sort as
-separate rows.  Repeats are put back only where the output has one row per
-input row.
+separate rows.  What one window partition then sorts is a customer's distinct
+(date, plan) pairs: at most the number of days in the history times the
+number of plans, whatever the row count.  Repeats are put back only where the
+output has one row per input row.
 """
 
 from __future__ import annotations

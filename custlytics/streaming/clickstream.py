@@ -11,13 +11,20 @@ from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
 
+# Version of the streaming logic.  Checkpoints and file-sink logs belong to
+# one version of a query, so both live under a folder named with it; a change
+# to a query's logic bumps this and starts fresh state instead of resuming
+# from state the new query cannot read.
+LOGIC_VERSION = 1
+
 EVENT_KEY = ["visit_id", "sequence_number"]
 EVENT_COLUMNS = ("visit_id", "sequence_number", "cookie_id", "page_id", "event_type", "event_time")
 
 
 def _locations(spark: SparkSession, data_dir: str, name: str, target: str | None, checkpoint: str | None):
-    target = target or output_path(spark, data_dir, name)
-    checkpoint = checkpoint or output_path(spark, data_dir, f"_checkpoints/{name}")
+    versioned = f"{name}-v{LOGIC_VERSION}"
+    target = target or output_path(spark, data_dir, versioned)
+    checkpoint = checkpoint or output_path(spark, data_dir, f"_checkpoints/{versioned}")
     return target, checkpoint
 
 
