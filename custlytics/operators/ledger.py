@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from custlytics.functions.calendar import date_array
 from custlytics.functions.codes import DEBIT_TYPES
+from custlytics.functions.numeric import round_percent
 
 
 def signed_amount(txn_type: Column, amount: Column, debit_types: Sequence[str] = DEBIT_TYPES) -> Column:
@@ -95,3 +96,30 @@ def active_entities(df: DataFrame, entity: str, period: Column, counters: dict[s
     )
     passing = groups.where(rule(groups))
     return passing.groupBy("period").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def balance_growth(
+    df: DataFrame,
+    entity: str,
+    date: str,
+    signed: Column,
+    start: dt.date,
+    end: dt.date,
+    threshold_pct: int = 5,
+    scale: int = 2,
+) -> DataFrame:
+    """Share of entities whose balance grew by more than ``threshold_pct``
+    percent of its size between the balances at ``start`` and ``end``.
+
+    With ``a`` and ``z`` the signed totals on or before each date, an entity
+    has grown when ``a`` is not 0 and ``100 * (z - a) > threshold_pct * |a|``,
+    so growth is measured against the size of ``a`` also when it is
+    negative.  One row: ``customers``, ``grown`` and ``grown_pct``.
+    """
+    ends = balances_at(df, entity, date, signed, [start, end])
+    a, z = F.col("b0"), F.col("b1")
+    grown = (a != 0) & ((z - a) * 100 > F.abs(a) * threshold_pct)
+    counts = ends.agg(F.count(F.lit(1)).alias("customers"), F.count_if(grown).alias("grown"))
+    return counts.select(
+        "customers", "grown", round_percent(F.col("grown"), F.col("customers"), scale).alias("grown_pct")
+    )

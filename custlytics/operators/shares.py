@@ -27,3 +27,18 @@ def with_share(
 def distinct_count(df: DataFrame, col: str) -> Column:
     """A scalar subquery with the number of distinct non-null ``col`` in ``df``."""
     return df.agg(F.count_distinct(col)).scalar()
+
+
+def entity_share(
+    subset: DataFrame, population: DataFrame, entity: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``by`` group of ``subset``: its ``rows`` and distinct ``entities``,
+    beside ``population``, the distinct entities of ``population``.
+
+    The caller picks the numerator (rows or entities) and the rounding.  The
+    population count is a scalar subquery bound to one column, so it runs
+    once however often a share formula refers to it.
+    """
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct(entity).alias("entities")]
+    agg = subset.groupBy(*by).agg(*counts) if by else subset.agg(*counts)
+    return agg.withColumn("population", distinct_count(population, entity))

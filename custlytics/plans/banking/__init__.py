@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from custlytics.functions.calendar import month_ends
 from custlytics.functions.codes import DEPOSIT, OPEN_END, PURCHASE, WITHDRAWAL
-from custlytics.functions.numeric import round_percent, round_ratio
+from custlytics.functions.numeric import round_ratio
+from custlytics.operators.averages import per_entity_average
 from custlytics.operators.intervals import closed_dwell
 from custlytics.operators.ledger import (
     active_entities,
-    balances_at,
     closing_balances,
     month_spine,
     signed_amount,
 )
+from custlytics.operators.ledger import balance_growth as growth_share
 from custlytics.sources.tables import read_table
 
 # The four month ends the balance reports cover.
@@ -104,13 +105,13 @@ def totals_by_type(ledger: DataFrame) -> DataFrame:
 def deposit_profile(ledger: DataFrame) -> DataFrame:
     """Mean deposit count per depositor and mean of their rounded mean deposits."""
     deposits = ledger.where(F.col("txn_type") == DEPOSIT)
-    per_customer = deposits.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        round_ratio(F.sum("txn_amount"), F.count("txn_amount"), 0).alias("mean_amount"),
-    )
-    return per_customer.agg(
-        round_ratio(F.sum("n"), F.count(F.lit(1)), 0).alias("avg_deposits"),
-        round_ratio(F.sum("mean_amount"), F.count("mean_amount"), 0).alias("avg_amount"),
+    return per_entity_average(
+        deposits,
+        "customer_id",
+        {
+            "deposits": F.count(F.lit(1)),
+            "amount": round_ratio(F.sum("txn_amount"), F.count("txn_amount"), 0),
+        },
     )
 
 
@@ -170,11 +171,8 @@ def closing_balance(ledger: DataFrame) -> DataFrame:
 def balance_growth(ledger: DataFrame, threshold_pct: int = 5) -> DataFrame:
     """Share of customers whose balance grew by more than ``threshold_pct``
     percent of its size from the first to the last balance month end."""
-    ends = balances_at(ledger, "customer_id", "txn_date", _signed(), [BALANCE_MONTHS[0], BALANCE_MONTHS[-1]])
-    a, z = F.col("b0"), F.col("b1")
-    grown = (a != 0) & ((z - a) * 100 > F.abs(a) * threshold_pct)
-    return ends.agg(F.count(F.lit(1)).alias("customers"), F.count_if(grown).alias("grown")).select(
-        "customers", "grown", round_percent(F.col("grown"), F.col("customers"), 2).alias("grown_pct")
+    return growth_share(
+        ledger, "customer_id", "txn_date", _signed(), BALANCE_MONTHS[0], BALANCE_MONTHS[-1], threshold_pct
     )
 
 

@@ -22,7 +22,8 @@ from custlytics.functions.codes import (
     PURCHASE_EVENT,
     PURCHASE_EVENT_NAME,
 )
-from custlytics.functions.numeric import round_percent, round_ratio, truncated_ratio
+from custlytics.functions.numeric import round_percent, truncated_ratio
+from custlytics.operators.averages import per_entity_average
 from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
 from custlytics.sources.tables import read_table
@@ -52,8 +53,7 @@ def user_count(users: DataFrame) -> DataFrame:
 
 def cookies_per_user(users: DataFrame) -> DataFrame:
     """Mean number of non-null cookie rows per user, to a whole number."""
-    per_user = users.groupBy("user_id").agg(F.count("cookie_id").alias("n"))
-    return per_user.agg(round_ratio(F.sum("n"), F.count("user_id"), 0).alias("avg_cookies"))
+    return per_entity_average(users, "user_id", {"cookies": F.count("cookie_id")})
 
 
 def visits_by_month(events: DataFrame) -> DataFrame:

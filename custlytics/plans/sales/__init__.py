@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from custlytics.functions.calendar import weekday_name
 from custlytics.functions.codes import RETAIL
-from custlytics.functions.numeric import round_percent, round_ratio, truncated_ratio
+from custlytics.functions.numeric import round_percent
+from custlytics.operators.averages import compare_averages
 from custlytics.operators.periods import before_after, missing_periods
 from custlytics.operators.sales import clean_weekly_sales
 from custlytics.operators.shares import with_share
@@ -118,10 +119,8 @@ def transaction_size(clean: DataFrame) -> DataFrame:
     """Average transaction per year and platform: mean of the rounded row
     averages (whole number) beside total sales over total transactions
     (truncated)."""
-    cents = (F.col("avg_transaction") * 100).cast("long")
-    return clean.groupBy("calendar_year", "platform").agg(
-        round_ratio(F.sum(cents), F.count(cents) * 100, 0).alias("mean_of_ratios"),
-        truncated_ratio(F.sum("sales"), F.sum("transactions")).alias("ratio_of_sums"),
+    return compare_averages(
+        clean, ["calendar_year", "platform"], "avg_transaction", "sales", "transactions"
     )
 
 

@@ -26,7 +26,7 @@ from custlytics.operators.sequences import (
     state_paths,
     transitions,
 )
-from custlytics.operators.shares import distinct_count, with_share
+from custlytics.operators.shares import distinct_count, entity_share, with_share
 from custlytics.sources.tables import read_table
 
 YEAR_START = dt.date(2020, 1, 1)
@@ -127,13 +127,13 @@ def churn_rate(subscriptions: DataFrame) -> DataFrame:
 
 def churn_rate_rounded(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Distinct churned customers and their share of all customers, 1 decimal place."""
-    churned = (
-        subscriptions.join(_plan_names(plans), "plan_id", "left_semi")
-        .where(F.col("plan_id") == CHURN)
-        .agg(F.count_distinct("customer_id").alias("churned"))
+    churn_rows = subscriptions.join(_plan_names(plans), "plan_id", "left_semi").where(
+        F.col("plan_id") == CHURN
     )
-    return _with_all_customers(churned, subscriptions).select(
-        "churned", round_percent(F.col("churned"), _n(), 1).alias("churn_pct")
+    share = entity_share(churn_rows, subscriptions, "customer_id")
+    return share.select(
+        F.col("entities").alias("churned"),
+        round_percent(F.col("entities"), F.col("population"), 1).alias("churn_pct"),
     )
 
 
@@ -233,11 +233,11 @@ def plan_reach(subscriptions: DataFrame, plans: DataFrame, until: dt.date = YEAR
     rows = subscriptions.join(_plan_names(plans), "plan_id", "left_semi").where(
         (_date() <= F.lit(until)) & (F.col("plan_id") != TRIAL)
     )
-    counts = rows.groupBy("plan_id").agg(F.count_distinct("customer_id").alias("customers"))
-    return _with_all_customers(counts, subscriptions).select(
+    share = entity_share(rows, subscriptions, "customer_id", by=["plan_id"])
+    return share.select(
         "plan_id",
-        "customers",
-        round_percent(F.col("customers"), _n(), 1).alias("pct"),
+        F.col("entities").alias("customers"),
+        round_percent(F.col("entities"), F.col("population"), 1).alias("pct"),
     )
 
 
