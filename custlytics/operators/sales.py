@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,17 @@ def demographic(segment: Column) -> Column:
     return _decode(F.substring(segment, 1, 1), DEMOGRAPHICS)
 
 
-def clean_weekly_sales(raw: DataFrame, date_format: str = WEEK_DATE_FORMAT) -> DataFrame:
+def clean_weekly_sales(
+    raw: DataFrame, date_format: str = WEEK_DATE_FORMAT, keep: Sequence[str] = ()
+) -> DataFrame:
     """Row-for-row cleaning of the weekly feed.
 
     Types the week date, adds its ISO week, month and year, decodes the
     segment into age band and demographic, and adds the average transaction
     (sales / transactions to 2 places, null for 0 or null transactions).
     One narrow projection: no shuffle, and columns a caller does not use are
-    pruned from the scan.
+    pruned from the scan.  ``keep`` names raw columns to carry along at the
+    end, such as ``customer_type``.
     """
     week_date = parse_date(F.col("week_date"), date_format)
     typed = raw.withColumn("week_date", week_date)
@@ -66,4 +71,5 @@ def clean_weekly_sales(raw: DataFrame, date_format: str = WEEK_DATE_FORMAT) -> D
         "transactions",
         round_ratio_decimal(F.col("sales"), F.col("transactions"), 2, 23).alias("avg_transaction"),
         "sales",
+        *keep,
     )

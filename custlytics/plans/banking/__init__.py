@@ -92,6 +92,34 @@ def reallocation_days(nodes: DataFrame, open_end: dt.date = OPEN_END) -> DataFra
     )
 
 
+def reallocation_percentiles(
+    nodes: DataFrame,
+    regions: DataFrame,
+    percentages: tuple[float, ...] = (0.5, 0.8, 0.95),
+    accuracy: int = 10_000,
+    open_end: dt.date = OPEN_END,
+) -> DataFrame:
+    """Per region: distinct closed stays and the median, 80th and 95th
+    percentile of their length in days.
+
+    ``percentile_approx`` keeps a bounded quantile sketch per region, so a
+    region holding most stays never has its values gathered in one place;
+    each percentile is a stay length whose rank is within
+    ``stays / accuracy`` of the exact nearest rank.
+    """
+    closed = nodes.where(F.col("end_date").isNotNull() & (F.col("end_date") != F.lit(open_end)))
+    stays = closed.select("customer_id", "region_id", "node_id", "start_date", "end_date").distinct()
+    days = F.datediff("end_date", "start_date")
+    per_region = _with_region(stays, regions).groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.percentile_approx(days, list(percentages), accuracy).alias("p"),
+    )
+    names = [f"p{round(p * 100)}_days" for p in percentages]
+    return per_region.select(
+        "region_name", "stays", *[F.col("p")[i].cast("int").alias(n) for i, n in enumerate(names)]
+    )
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -245,3 +273,7 @@ def bank_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_growth(_ledger(spark, data_dir))
+
+
+def bank_reallocation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reallocation_percentiles(_nodes(spark, data_dir), _regions(spark, data_dir))

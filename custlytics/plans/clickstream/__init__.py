@@ -225,6 +225,21 @@ def category_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
     return funnel(events, product_pages(pages), ["product_category"])
 
 
+def product_conversion(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per product: views, cart adds and purchases with the view-to-cart and
+    cart-to-purchase rates in percent (2 places), by the one-add rule."""
+    f = product_funnel(events, pages)
+    return f.select(
+        "product_name",
+        "product_category",
+        "views",
+        "cart_adds",
+        "purchases",
+        round_percent(F.col("cart_adds"), F.col("views"), 2).alias("view_to_cart_pct"),
+        round_percent(F.col("purchases"), F.col("cart_adds"), 2).alias("cart_to_purchase_pct"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -294,3 +309,7 @@ def web_product_funnel_any_add(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_funnel(_events(spark, data_dir), _pages(spark, data_dir))
+
+
+def web_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_conversion(_events(spark, data_dir), _pages(spark, data_dir))

@@ -31,6 +31,8 @@ CHANGE_YEAR = 2020
 FOUR_WEEKS = ((21, 24), (25, 28))
 TWELVE_WEEKS_AS_FILED = ((13, 24), (25, 37))
 TWELVE_WEEKS = ((13, 24), (25, 36))
+# Business dimensions whose values are compared around the change.
+IMPACT_DIMENSIONS = ("region", "platform", "age_band", "demographic", "customer_type")
 
 
 def weekdays(clean: DataFrame) -> DataFrame:
@@ -142,6 +144,29 @@ def change_by_year(clean: DataFrame, weeks: tuple[tuple[int, int], tuple[int, in
     return before_after(clean, "week_number", "sales", weeks[0], weeks[1], by=["calendar_year"])
 
 
+def impact_by_dimension(
+    clean: DataFrame,
+    weeks: tuple[tuple[int, int], tuple[int, int]] = TWELVE_WEEKS,
+    year: int = CHANGE_YEAR,
+    dimensions: tuple[str, ...] = IMPACT_DIMENSIONS,
+) -> DataFrame:
+    """Sales change around the change week for every value of every business
+    dimension, most negative first.
+
+    Each row of the year is repeated once per dimension as a (dimension,
+    value) pair, so one scan and one partially aggregated ``groupBy`` cover
+    all dimensions.
+    """
+    lo, hi = weeks[0][0], weeks[1][1]
+    rows = clean.where((F.col("calendar_year") == year) & F.col("week_number").between(lo, hi))
+    pairs = F.array(
+        *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions]
+    )
+    stacked = rows.select(F.inline(pairs), "week_number", "sales")
+    change = before_after(stacked, "week_number", "sales", weeks[0], weeks[1], by=["dimension", "value"])
+    return change.orderBy(F.asc_nulls_last("change_pct"), "dimension", F.asc_nulls_last("value"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -226,3 +251,8 @@ def sales_before_after_12w_by_year(spark: SparkSession, data_dir: str) -> DataFr
 
 def sales_before_after_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_by_year(_clean(spark, data_dir), TWELVE_WEEKS)
+
+
+def sales_impact_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_table(spark, data_dir, "weekly_sales")
+    return impact_by_dimension(clean_weekly_sales(raw, keep=["customer_type"]))

@@ -12,7 +12,7 @@ from custlytics.plans import all_reference_sql
 DATA = os.path.join(data_root(), "sf0.001")
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 READ_ONLY = sorted(n for n in all_reference_sql() if not n.startswith(("ingest_", "upsert_", "sales_clean"))
-                   and not n.endswith("_stream")) + ["web_visits_by_month_approx"]
+                   and not n.endswith("_stream")) + ["web_visits_by_month_approx", "bank_reallocation_percentiles"]
 
 
 def plan_text(df):
