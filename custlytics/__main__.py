@@ -10,6 +10,7 @@ submit command; jobs that write tables need ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name in sorted(jobs()):
-            print(name)
+        for name, fn in sorted(jobs().items()):
+            summary = " ".join((inspect.getdoc(fn) or "").split("\n\n")[0].split())
+            print(f"{name:34s} {summary}")
         return
     spark = SparkSession.builder.appName(f"custlytics-{args.name}").getOrCreate()
     result = job(args.name)(spark, args.data_dir)

@@ -220,60 +220,78 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_node_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct node ids over all stays, whatever the region."""
     return node_count(_nodes(spark, data_dir))
 
 
 def bank_nodes_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct node ids used in each known region."""
     return nodes_by_region(_nodes(spark, data_dir), _regions(spark, data_dir))
 
 
 def bank_allocations_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation rows per known region: every stay counts, repeats included."""
     return allocations_by_region(_nodes(spark, data_dir), _regions(spark, data_dir))
 
 
 def bank_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers allocated to each known region."""
     return customers_by_region(_nodes(spark, data_dir), _regions(spark, data_dir))
 
 
 def bank_reallocation_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over (customer, node) of the total closed days, to a whole number."""
     return reallocation_days(_nodes(spark, data_dir))
 
 
 def bank_node_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and node: distinct closed stays and their total days."""
     return node_dwell(_nodes(spark, data_dir))
 
 
 def bank_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries and total amount per transaction type exactly as stored."""
     return totals_by_type(_ledger(spark, data_dir))
 
 
 def bank_deposit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean deposit count per depositor and mean of their rounded mean deposits."""
     return deposit_profile(_ledger(spark, data_dir))
 
 
 def bank_monthly_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of year, customers with over one non-deposit entry and at least one
+    non-purchase or withdrawal entry."""
     return monthly_active(_ledger(spark, data_dir))
 
 
 def bank_monthly_active_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of year, customers with more than one deposit and at least one purchase or
+    withdrawal."""
     return monthly_active_depositors(_ledger(spark, data_dir))
 
 
 def bank_daily_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net signed amount per customer and day, labelled with the month end."""
     return daily_net(_ledger(spark, data_dir))
 
 
 def bank_month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger customer at each balance month end."""
     return balance_month_spine(_ledger(spark, data_dir))
 
 
 def bank_closing_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net change and closing balance per customer, idle months included."""
     return closing_balance(_ledger(spark, data_dir))
 
 
 def bank_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers whose balance grew by more than 5% of its size from January to April
+    2020."""
     return balance_growth(_ledger(spark, data_dir))
 
 
 def bank_reallocation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: distinct closed stays and the median, 80th and 95th percentile of their length in days."""
     return reallocation_percentiles(_nodes(spark, data_dir), _regions(spark, data_dir))

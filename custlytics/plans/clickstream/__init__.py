@@ -256,60 +256,75 @@ def _users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def web_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct site users."""
     return user_count(_users(spark, data_dir))
 
 
 def web_cookies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean number of non-null cookie rows per user, to a whole number."""
     return cookies_per_user(_users(spark, data_dir))
 
 
 def web_visits_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visits per month of year; a visit spanning two months counts in both."""
     return visits_by_month(_events(spark, data_dir))
 
 
 def web_visits_by_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct visits per month of year, from HyperLogLog sketches."""
     return visits_by_month_approx(_events(spark, data_dir))
 
 
 def web_events_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows per event type; a null type forms a row counting 0."""
     return events_by_type(_events(spark, data_dir))
 
 
 def web_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits with an event named Purchase as a truncated whole percentage of all visits."""
     return purchase_rate(_events(spark, data_dir), read_table(spark, data_dir, "event_identifier"))
 
 
 def web_checkout_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that view the checkout page without any purchase event."""
     return checkout_abandonment(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit with its user, time span and event counts, each event once."""
     return visit_summary(_events(spark, data_dir), _users(spark, data_dir))
 
 
 def web_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three pages with most events of any type; ties go to the smaller page id."""
     return top_pages(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_top_viewed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three pages with most page views; ties go to the smaller page id."""
     return top_viewed_pages(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and cart adds per product category."""
     return category_activity(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: views, cart adds, abandoned and purchased adds."""
     return product_funnel(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_product_funnel_any_add(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product funnel counting a visit's adds as bought or abandoned however many there are."""
     return product_funnel(_events(spark, data_dir), _pages(spark, data_dir), any_add=True)
 
 
 def web_category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product funnel totalled by product category."""
     return category_funnel(_events(spark, data_dir), _pages(spark, data_dir))
 
 
 def web_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: views, cart adds and purchases with view-to-cart and cart-to-purchase rates."""
     return product_conversion(_events(spark, data_dir), _pages(spark, data_dir))

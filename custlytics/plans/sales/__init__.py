@@ -174,85 +174,116 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_weekly_sales(read_table(spark, data_dir, "weekly_sales"))
 
 
-def sales_clean(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sales_clean(
+    spark: SparkSession, data_dir: str, target: str | None = None, view: str | None = None
+) -> DataFrame:
     """Write the cleaned weekly sales table, replacing any earlier one, and read it back.
 
     The raw feed is only read.  ``target`` defaults to a folder for this
-    source under the session's shared checkpoint folder.
+    source under the session's shared checkpoint folder; with ``view`` the
+    cleaned table is also registered as a temporary view of that name, for
+    SQL over it in the same session.
     """
     target = target or output_path(spark, data_dir, "weekly_sales_clean")
-    _clean(spark, data_dir).write.mode("overwrite").parquet(target)
-    return read_written(spark, target, _clean(spark, data_dir).schema)
+    cleaned = _clean(spark, data_dir)
+    cleaned.write.mode("overwrite").parquet(target)
+    result = read_written(spark, target, cleaned.schema)
+    if view:
+        result.createOrReplaceTempView(view)
+    return result
 
 
 def sales_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct weekday names of the week dates."""
     return weekdays(_clean(spark, data_dir))
 
 
 def sales_missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week numbers 1 to 52 that no sales row carries, in any year."""
     return missing_weeks(_clean(spark, data_dir))
 
 
 def sales_transactions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total transactions per calendar year."""
     return transactions_by_year(_clean(spark, data_dir))
 
 
 def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sales per region and month of year, years pooled."""
     return region_month_sales(_clean(spark, data_dir))
 
 
 def sales_rows_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with known transactions per platform."""
     return rows_by_platform(_clean(spark, data_dir))
 
 
 def sales_transactions_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total transactions per platform."""
     return transactions_by_platform(_clean(spark, data_dir))
 
 
 def sales_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform's unrounded share of sales per calendar year and month."""
     return platform_share(_clean(spark, data_dir))
 
 
 def sales_demographic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each demographic's share of a year's sales, one column per demographic."""
     return demographic_share(_clean(spark, data_dir))
 
 
 def sales_retail_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age band's share of Retail sales, to 1 decimal place."""
     return retail_share_by_age(_clean(spark, data_dir))
 
 
 def sales_retail_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retail sales share of each age band and demographic pair, largest first."""
     return retail_share_by_segment(_clean(spark, data_dir))
 
 
 def sales_transaction_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average transaction per year and platform: mean of the row averages beside total sales
+    over total transactions."""
     return transaction_size(_clean(spark, data_dir))
 
 
 def sales_anchor_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week number of the rows dated 2020-06-15, the date of the change."""
     return anchor_week(_clean(spark, data_dir))
 
 
 def sales_before_after_4w(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 sales change from weeks 21-24 to weeks 25-28, the four weeks either side of the
+    change."""
     return change_in_year(_clean(spark, data_dir), FOUR_WEEKS)
 
 
 def sales_before_after_12w(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 sales change from weeks 13-24 to weeks 25-37, twelve weeks before against thirteen
+    after."""
     return change_in_year(_clean(spark, data_dir), TWELVE_WEEKS_AS_FILED)
 
 
 def sales_before_after_4w_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales change from weeks 21-24 to weeks 25-28, for every calendar year."""
     return change_by_year(_clean(spark, data_dir), FOUR_WEEKS)
 
 
 def sales_before_after_12w_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales change from weeks 13-24 to weeks 25-37, for every calendar year."""
     return change_by_year(_clean(spark, data_dir), TWELVE_WEEKS_AS_FILED)
 
 
 def sales_before_after_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales change from weeks 13-24 to weeks 25-36, twelve weeks either side, for every
+    calendar year."""
     return change_by_year(_clean(spark, data_dir), TWELVE_WEEKS)
 
 
 def sales_impact_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 sales change from weeks 13-24 to 25-36 for every value of every business dimension,
+    most negative first."""
     raw = read_table(spark, data_dir, "weekly_sales")
     return impact_by_dimension(clean_weekly_sales(raw, keep=["customer_type"]))

@@ -294,68 +294,87 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def sub_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers ever seen, whatever their plan or date."""
     return customer_count(read_table(spark, data_dir, "subscriptions"))
 
 
 def sub_trials_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per month of year, years pooled; null dates form a null month."""
     return trials_by_month(*_inputs(spark, data_dir))
 
 
 def sub_trials_by_month_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per calendar month, keyed by the month's first day."""
     return trials_by_month_start(*_inputs(spark, data_dir))
 
 
 def sub_plan_starts_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per plan dated after 2020, repeats counted."""
     return plan_starts_after(*_inputs(spark, data_dir))
 
 
 def sub_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned customers, and churn *rows* as an unrounded percentage of all customers."""
     return churn_rate(read_table(spark, data_dir, "subscriptions"))
 
 
 def sub_churn_rate_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct churned customers and their share of all customers, 1 decimal place."""
     return churn_rate_rounded(*_inputs(spark, data_dir))
 
 
 def sub_churn_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose second row (by date, then plan) is churn; whole-number share."""
     return churn_after_trial(*_inputs(spark, data_dir))
 
 
 def sub_plan_after_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan that directly follows a trial row: customers and unrounded share."""
     return plan_after_trial(*_inputs(spark, data_dir))
 
 
 def sub_plan_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per non-trial plan, customers who ever started it on or before 2020-12-31, with their
+    share."""
     return plan_reach(*_inputs(spark, data_dir))
 
 
 def sub_annual_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers with an annual-plan row dated strictly before 2020-12-31."""
     return annual_upgrades(read_table(spark, data_dir, "subscriptions"))
 
 
 def sub_annual_upgrades_in_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers with an annual-plan row dated in 2020."""
     return annual_upgrades_in_year(read_table(spark, data_dir, "subscriptions"))
 
 
 def sub_days_to_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean days from a trial row to an annual row of the same customer, over all pairs."""
     return days_to_annual(read_table(spark, data_dir, "subscriptions"))
 
 
 def sub_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps from pro monthly straight to basic monthly among known-plan rows dated in 2020."""
     return downgrades(*_inputs(spark, data_dir))
 
 
 def sub_plan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the plan in force on 2020-12-31 (latest row, larger plan on a tie), with
+    their share."""
     return plan_snapshot(*_inputs(spark, data_dir))
 
 
 def sub_plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's dated known-plan rows in order, with step and successor."""
     return plan_transitions(*_inputs(spark, data_dir))
 
 
 def sub_plan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per whole plan path, renewals and repeats collapsed; share to 2 places."""
     return plan_paths(*_inputs(spark, data_dir))
 
 
 def sub_plan_mix_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by plan in force at each month end of 2020."""
     return plan_mix_by_month_end(*_inputs(spark, data_dir))
