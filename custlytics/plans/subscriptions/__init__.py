@@ -51,7 +51,7 @@ def _with_all_customers(df: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return df.withColumn("all_customers", distinct_count(subscriptions, "customer_id"))
 
 
-def _n() -> Column:
+def _all_customers() -> Column:
     return F.col("all_customers")
 
 
@@ -142,12 +142,11 @@ def churn_after_trial(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     known = subscriptions.join(_plan_names(plans), "plan_id", "left_semi")
     states = ordered_states(known, "customer_id", ["start_date", "plan_id"])
     last_step = F.col("first_step") + F.col("copies") - 1
+    # Exactly one state of a customer covers step 2, so rows count customers.
     second = states.where((F.col("first_step") <= 2) & (last_step >= 2))
-    churned = second.where(F.col("plan_id") == CHURN).agg(
-        F.count_distinct("customer_id").alias("churned")
-    )
+    churned = second.where(F.col("plan_id") == CHURN).agg(F.count(F.lit(1)).alias("churned"))
     return _with_all_customers(churned, subscriptions).select(
-        "churned", round_percent(F.col("churned"), _n(), 0).alias("churn_pct")
+        "churned", round_percent(F.col("churned"), _all_customers(), 0).alias("churn_pct")
     )
 
 
@@ -174,7 +173,7 @@ def plan_after_trial(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
         F.col("plan_id").cast("int"),
         "plan_name",
         "customers",
-        percent(F.col("customers"), _n()).alias("pct"),
+        percent(F.col("customers"), _all_customers()).alias("pct"),
     )
 
 
@@ -251,7 +250,7 @@ def plan_snapshot(subscriptions: DataFrame, plans: DataFrame, as_of: dt.date = Y
         "plan_id",
         "plan_name",
         "customers",
-        round_percent(F.col("customers"), _n(), 1).alias("pct"),
+        round_percent(F.col("customers"), _all_customers(), 1).alias("pct"),
     )
 
 
