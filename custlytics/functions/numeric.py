@@ -48,9 +48,10 @@ def round_percent(part: Column, whole: Column, scale: int) -> Column:
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """Unrounded ``100 * part / whole`` as DOUBLE: integers scaled, then one float division."""
+    """Unrounded ``100 * part / whole`` as DOUBLE: the whole number ``100 * part``
+    is formed exactly (no overflow for large totals), then one float division."""
     return F.when(
-        whole != 0, (part.cast("long") * 100).cast("double") / whole.cast("double")
+        whole != 0, (_whole(part) * 100).cast("double") / whole.cast("double")
     )
 
 

@@ -53,6 +53,33 @@ def ordered_states(
     return out
 
 
+def expand_copies(
+    states: DataFrame,
+    key: Sequence[str],
+    copies: str = "copies",
+    chunk_rows: int = 1 << 20,
+    partitions: int | None = None,
+) -> DataFrame:
+    """One row per copy of each state, numbered ``copy`` = 1 .. ``copies``.
+
+    A state's copies are generated in chunks of at most ``chunk_rows``, and
+    the chunk rows, which are few, are hash-partitioned on ``key`` and the
+    chunk number over ``partitions`` tasks (the session's shuffle partitions
+    by default) before they are expanded.  So a state standing for a third of
+    all rows is rebuilt by many tasks, none holding more than ``chunk_rows``
+    copies at once.
+    """
+    if partitions is None:
+        partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = F.col(copies)
+    chunks = states.withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk_rows).cast("long")))
+    ).repartition(partitions, *key, "chunk")
+    first = F.col("chunk") * chunk_rows + 1
+    last = F.least((F.col("chunk") + 1) * chunk_rows, n)
+    return chunks.withColumn("copy", F.explode(F.sequence(first, last))).drop("chunk")
+
+
 def transitions(
     df: DataFrame,
     entity: str,
@@ -68,7 +95,7 @@ def transitions(
     """
     follow = list(order if follow is None else follow)
     states = ordered_states(df, entity, order, carry)
-    expanded = states.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    expanded = expand_copies(states, [entity, *order])
     last_copy = F.col("copy") == F.col("copies")
     return expanded.select(
         entity,
@@ -135,9 +162,11 @@ def pair_gap_mean_parts(
         F.count_if(is_end).alias("ne"),
         F.coalesce(F.sum(F.when(is_end, day)), F.lit(0)).alias("se"),
     )
+    whole = "decimal(38,0)"
+    ns, ne = F.col("ns").cast(whole), F.col("ne").cast(whole)
     return per_entity.agg(
-        F.sum(F.col("ns") * F.col("se") - F.col("ne") * F.col("ss")).alias("gap_days"),
-        F.sum(F.col("ns") * F.col("ne")).alias("pairs"),
+        F.sum(ns * F.col("se") - ne * F.col("ss")).alias("gap_days"),
+        F.sum(ns * ne).alias("pairs"),
     )
 
 

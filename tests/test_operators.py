@@ -114,3 +114,12 @@ def test_closing_balances_laws(spark):
                 for cc, d, t, a in rows if cc == c and (d.year, d.month) == (m.year, m.month)
             ]
             assert got[(c, m)] == (sum(month), sum(signed))
+
+
+def test_expand_copies_in_chunks(spark):
+    from custlytics.operators.sequences import expand_copies
+
+    states = spark.createDataFrame([(1, 7), (2, 1), (3, 25)], "k long, copies long")
+    out = expand_copies(states, ["k"], chunk_rows=4, partitions=5)
+    got = sorted((r.k, r.copy) for r in out.collect())
+    assert got == sorted([(1, c) for c in range(1, 8)] + [(2, 1)] + [(3, c) for c in range(1, 26)])
