@@ -123,3 +123,13 @@ def test_expand_copies_in_chunks(spark):
     out = expand_copies(states, ["k"], chunk_rows=4, partitions=5)
     got = sorted((r.k, r.copy) for r in out.collect())
     assert got == sorted([(1, c) for c in range(1, 8)] + [(2, 1)] + [(3, c) for c in range(1, 26)])
+
+
+def test_oversized_copy_groups_spread_over_tasks(spark):
+    from custlytics.operators.sequences import expand_copies
+
+    states = spark.createDataFrame([(1, 3), (2, 400)], "k long, copies long")
+    out = expand_copies(states, ["k"], chunk_rows=10, partitions=8).withColumn("task", F.spark_partition_id())
+    tasks = {r.task for r in out.where("k = 2").select("task").distinct().collect()}
+    assert len(tasks) > 1
+    assert out.where("k = 2").count() == 400 and out.where("k = 1").count() == 3
