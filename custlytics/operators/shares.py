@@ -15,13 +15,19 @@ def with_share(
 ) -> DataFrame:
     """Add ``out`` = 100 * ``value`` / its total within ``within``.
 
-    Meant for already aggregated rows: the total is a window sum over the
-    groups, so the raw rows are never shuffled for it.  ``scale=None`` keeps
-    the unrounded double; otherwise the share is rounded half away from zero.
+    Meant for already aggregated rows.  Within groups the total is a window
+    sum partitioned by ``within``; the grand total (no ``within``) is a scalar
+    subquery bound to a column, so no window ever gathers all groups into one
+    task.  ``scale=None`` keeps the unrounded double; otherwise the share is
+    rounded half away from zero.
     """
-    total = F.sum(value).over(Window.partitionBy(*within))
+    if within:
+        shared = df.withColumn("_total", F.sum(value).over(Window.partitionBy(*within)))
+    else:
+        shared = df.withColumn("_total", df.agg(F.sum(value)).scalar())
+    total = F.col("_total")
     share = percent(F.col(value), total) if scale is None else round_percent(F.col(value), total, scale)
-    return df.withColumn(out, share)
+    return shared.withColumn(out, share).drop("_total")
 
 
 def distinct_count(df: DataFrame, col: str) -> Column:
