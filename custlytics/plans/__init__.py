@@ -22,7 +22,7 @@ PACKAGES = (
 )
 
 
-def reference_sql(name: str) -> str | None:
+def report_sql(name: str) -> str | None:
     """The DuckDB statement beside report ``name``, or None if it has none."""
     for package in PACKAGES:
         res = resources.files(package).joinpath(f"{name}.sql")
@@ -31,7 +31,7 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_report_sql() -> dict[str, str]:
     """Every DuckDB statement shipped beside a report, by report name."""
     out = {}
     for package in PACKAGES:

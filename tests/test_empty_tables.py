@@ -6,12 +6,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from custlytics.plans import all_reference_sql
+from custlytics.plans import all_report_sql
 from tests.compare import TABLES, assert_matches
 from tests.conftest import data_root
 from tests.jobs import job
 
-SQL = all_reference_sql()
+SQL = all_report_sql()
 
 
 @pytest.fixture(scope="module")

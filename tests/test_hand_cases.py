@@ -43,6 +43,7 @@ EVENT_NAMES = pa.schema([("event_type", pa.int32()), ("event_name", pa.string())
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
+    # Every row below is made up for the test.
     folder = str(tmp_path_factory.mktemp("hand"))
     plan_names = ["trial", "basic monthly", "pro monthly", "annual", "churn"]
     _write(folder, "plans", [{"plan_id": i, "plan_name": n, "price": None} for i, n in enumerate(plan_names)], PLANS)

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from custlytics.plans import all_reference_sql
+from custlytics.plans import all_report_sql
 from tests.compare import TABLES, assert_matches
 from tests.conftest import data_root
 from tests.jobs import job
 
-SQL = all_reference_sql()
+SQL = all_report_sql()
 
 
 def _extend(folder, name, extra_rows):
@@ -31,6 +31,7 @@ def hot_dir(tmp_path_factory):
     odd = os.path.join(data_root(), "odd")
     for t in TABLES:
         shutil.copy(os.path.join(odd, f"{t}.parquet"), folder)
+    # The extra rows are made up for the test.
     d0 = dt.date(2020, 1, 1)
     n = 6000
     # One customer repeats a single row, another changes plan every day.

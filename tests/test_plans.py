@@ -7,11 +7,11 @@ import pytest
 
 from tests.conftest import data_root
 from tests.jobs import job
-from custlytics.plans import all_reference_sql
+from custlytics.plans import all_report_sql
 
 DATA = os.path.join(data_root(), "sf0.001")
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
-READ_ONLY = sorted(n for n in all_reference_sql() if not n.startswith(("ingest_", "upsert_", "sales_clean"))
+READ_ONLY = sorted(n for n in all_report_sql() if not n.startswith(("ingest_", "upsert_", "sales_clean"))
                    and not n.endswith("_stream")) + ["web_visits_by_month_approx", "bank_reallocation_percentiles"]
 
 

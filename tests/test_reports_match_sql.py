@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from custlytics.plans import all_reference_sql
+from custlytics.plans import all_report_sql
 from tests.compare import assert_matches
 from tests.conftest import data_root
 from tests.jobs import job
 
-SQL = all_reference_sql()
+SQL = all_report_sql()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

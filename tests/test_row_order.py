@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from custlytics.plans import reference_sql
+from custlytics.plans import report_sql
 from tests.compare import assert_matches
 from tests.conftest import data_root
 from tests.jobs import job
@@ -28,7 +28,7 @@ ORDERED = [
 @pytest.mark.parametrize("name", ORDERED)
 def test_rows_come_in_order(spark, name, dataset):
     data_dir = os.path.join(data_root(), dataset)
-    assert_matches(job(name)(spark, data_dir), data_dir, reference_sql(name), ordered=True)
+    assert_matches(job(name)(spark, data_dir), data_dir, report_sql(name), ordered=True)
 
 
 def test_region_month_sales_ordered_by_month(spark):

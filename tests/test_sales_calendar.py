@@ -19,6 +19,7 @@ SALES = pa.schema(
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("calendar"))
+    # Made up for the test, including the deliberately unreadable dates.
     rows = [
         ("28/12/20", "WEST", "Retail", "C2", "New", 10, 100),   # ISO week 53 of 2020
         ("30/12/19", "WEST", "Retail", "F1", "New", 10, 100),   # ISO week 1 of 2020, calendar year 2019
