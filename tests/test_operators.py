@@ -133,3 +133,46 @@ def test_oversized_copy_groups_spread_over_tasks(spark):
     tasks = {r.task for r in out.where("k = 2").select("task").distinct().collect()}
     assert len(tasks) > 1
     assert out.where("k = 2").count() == 400 and out.where("k = 1").count() == 3
+
+
+def test_before_after_against_brute_force(spark):
+    from custlytics.operators.periods import before_after
+
+    rng = random.Random(9)
+    rows = [(rng.choice([2019, 2020, None]), rng.choice([None] + list(range(10, 40))),
+             None if rng.random() < 0.1 else rng.randint(0, 500)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "y int, w int, s long")
+    got = {r.y: (r.sales_change, r.change_pct) for r in before_after(df, "w", "s", (13, 24), (25, 36), by=["y"]).collect()}
+    want = {}
+    for y in {r[0] for r in rows if r[1] is not None and 13 <= r[1] <= 36}:
+        b = [s for yy, w, s in rows if yy == y and w is not None and 13 <= w <= 24 and s is not None]
+        a = [s for yy, w, s in rows if yy == y and w is not None and 25 <= w <= 36 and s is not None]
+        has_b = any(yy == y and w is not None and 13 <= w <= 24 for yy, w, _ in rows)
+        has_a = any(yy == y and w is not None and 25 <= w <= 36 for yy, w, _ in rows)
+        before = sum(b) if b else None
+        after = sum(a) if a else None
+        if not has_b:
+            before = None
+        if not has_a:
+            after = None
+        if before is None or after is None:
+            want[y] = (None, None)
+            continue
+        pct = None if before == 0 else float(
+            (Decimal(100 * (after - before)) / Decimal(before)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        )
+        want[y] = (after - before, pct)
+    assert got == want
+    one = before_after(df.where("y = 2020"), "w", "s", (21, 24), (25, 28)).collect()
+    assert len(one) == 1
+
+
+def test_missing_periods(spark):
+    import pytest
+
+    from custlytics.operators.periods import missing_periods
+
+    df = spark.createDataFrame([(1,), (3,), (None,), (60,)], "w int")
+    assert sorted(r.w for r in missing_periods(spark, df, "w", 1, 5).collect()) == [2, 4, 5]
+    with pytest.raises(ValueError):
+        missing_periods(spark, df, "w", 5, 1)
