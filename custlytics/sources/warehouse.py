@@ -13,12 +13,19 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import is_remote
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for this session."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as configured for this session.
+
+    Read from the session's configuration, which also works over Spark
+    Connect; a folder set at run time with ``SparkContext.setCheckpointDir``
+    is used when the configuration has none.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not is_remote():
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
