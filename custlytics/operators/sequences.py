@@ -62,27 +62,25 @@ def expand_copies(
 ) -> DataFrame:
     """One row per copy of each state, numbered ``copy`` = 1 .. ``copies``.
 
-    States with at most ``chunk_rows`` copies, normally all of them, are
-    expanded where they are.  A state with more is cut into chunks of at most
-    ``chunk_rows`` copies; the chunk rows, which are few, are hash-partitioned
-    on ``key`` and the chunk number over ``partitions`` tasks (the session's
-    shuffle partitions by default) before they are expanded, so a state
-    standing for a third of all rows is rebuilt by many tasks, none holding
-    more than ``chunk_rows`` copies at once.
+    Each state is cut into chunks of at most ``chunk_rows`` copies (one chunk
+    for almost every state) and the chunk rows are hash-partitioned on
+    ``key`` and the chunk number over ``partitions`` tasks (the session's
+    shuffle partitions by default) before they are expanded.  A state that
+    stands for a third of all rows is therefore rebuilt by many tasks, none
+    holding more than ``chunk_rows`` copies at once.  The price is one
+    shuffle of the compact state rows; expanding only the oversized states
+    on a separate branch measured slower, because the ordering window then
+    runs once per branch.
     """
     if partitions is None:
         partitions = int(states.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = F.col(copies)
-    small = states.where(n <= chunk_rows).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), n)))
-    chunks = (
-        states.where(n > chunk_rows)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows))))
-        .repartition(partitions, *key, "chunk")
-    )
+    chunks = states.withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows)))
+    ).repartition(partitions, *key, "chunk")
     first = F.col("chunk") * chunk_rows + 1
     last = F.least((F.col("chunk") + 1) * chunk_rows, n)
-    big = chunks.withColumn("copy", F.explode(F.sequence(first, last))).drop("chunk")
-    return small.unionByName(big)
+    return chunks.withColumn("copy", F.explode(F.sequence(first, last))).drop("chunk")
 
 
 def transitions(
