@@ -10,3 +10,14 @@ def test_list_names_every_job(capsys):
     names = [line.split()[0] for line in lines]
     assert names == sorted(jobs())
     assert all(len(line.split(maxsplit=1)) == 2 for line in lines)
+
+
+def test_run_writes_a_job_result(spark, scratch_dir):
+    import os
+
+    from tests.conftest import data_root
+
+    out = os.path.join(scratch_dir, "top_pages")
+    main(["run", "web_top_pages", os.path.join(data_root(), "sf0.001"), "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert 1 <= len(rows) <= 3 and set(rows[0].asDict()) == {"page_id", "page_name", "events"}
