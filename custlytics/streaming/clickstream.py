@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,20 +59,19 @@ def checked_events(events: DataFrame, pages: DataFrame, event_names: DataFrame)
     return with_status(reasoned.select(*EVENT_COLUMNS, "reason"))
 
 
-def stream_checked_events(
+def checked_events_writer(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Stream the events of ``data_dir`` into a checked table at ``target``.
+) -> tuple[DataStreamWriter, str]:
+    """The events ingestion query, ready to start, and its ``target``.
 
     One streaming query: de-duplicate on the event key, check against the
     page and event-type dimensions, and append to a Parquet table partitioned
     by status.  The file sink commits each micro-batch in its own log, which
     together with the checkpoint gives exactly-once output across restarts.
-    Runs until all files present have been processed; returns ``target``.
     """
     target, checkpoint = _locations(spark, data_dir, "web_events", target, checkpoint)
     stream = read_stream(spark, data_dir, "web_events", max_files_per_trigger)
@@ -80,19 +80,36 @@ def stream_checked_events(
         read_table(spark, data_dir, "page_hierarchy"),
         read_table(spark, data_dir, "event_identifier"),
     )
-    query = (
+    writer = (
         checked.writeStream.format("parquet")
         .partitionBy("status")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    _run_to_end(query)
+    return writer, target
+
+
+def stream_checked_events(spark: SparkSession, data_dir: str, *args, **kwargs) -> str:
+    """Ingest every event file present in ``data_dir`` and stop; returns the table's path.
+
+    Takes the arguments of :func:`checked_events_writer`.
+    """
+    writer, target = checked_events_writer(spark, data_dir, *args, **kwargs)
+    _run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
+def start_checked_events(spark: SparkSession, data_dir: str, every: str = "1 minute", **kwargs) -> StreamingQuery:
+    """Start the ingestion continuously, one micro-batch ``every`` interval.
+
+    Shares checkpoint and table with :func:`stream_checked_events`, so the two
+    can take turns on the same stream.
+    """
+    writer, _ = checked_events_writer(spark, data_dir, **kwargs)
+    return writer.trigger(processingTime=every).start()
+
+
 def _event_schema() -> T.StructType:
     return T.StructType([SCHEMAS["web_events"][c] for c in EVENT_COLUMNS])
 
@@ -113,59 +130,75 @@ def _overwrite(target: str):
     return write
 
 
-def running_counts(
-    spark: SparkSession,
-    counts: DataFrame,
-    target: str,
-    checkpoint: str,
-) -> None:
+def running_counts_writer(counts: DataFrame, target: str, checkpoint: str) -> DataStreamWriter:
     """Keep the complete result of a streaming aggregation in a table at ``target``.
 
     Each micro-batch replaces the table with the complete, updated result,
     which is small (one row per group); the aggregation state itself lives in
     the checkpoint.
     """
-    query = (
+    return (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_overwrite(target))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    _run_to_end(query)
 
 
-def events_by_type_stream(
+def _event_type_counts(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Running count of distinct events per event type; returns ``target``."""
+) -> tuple[DataStreamWriter, str]:
     target, checkpoint = _locations(spark, data_dir, "events_by_type", target, checkpoint)
     stream = read_stream(spark, data_dir, "web_events", max_files_per_trigger)
     counts = stream.dropDuplicates(EVENT_KEY).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
-    running_counts(spark, counts, target, checkpoint)
-    return target
+    return running_counts_writer(counts, target, checkpoint), target
 
 
-def visits_by_month_stream(
+def _month_visit_counts(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> str:
-    """Running count of distinct visits per month of year; returns ``target``."""
+) -> tuple[DataStreamWriter, str]:
     target, checkpoint = _locations(spark, data_dir, "visits_by_month", target, checkpoint)
     stream = read_stream(spark, data_dir, "web_events", max_files_per_trigger)
     pairs = stream.select(F.month("event_time").alias("month_number"), "visit_id").dropDuplicates()
     counts = pairs.groupBy("month_number").agg(F.count(F.lit(1)).alias("visits"))
-    running_counts(spark, counts, target, checkpoint)
+    return running_counts_writer(counts, target, checkpoint), target
+
+
+def events_by_type_stream(spark: SparkSession, data_dir: str, *args, **kwargs) -> str:
+    """Bring the running count of distinct events per event type up to date
+    with every file present, and stop; returns the result table's path."""
+    writer, target = _event_type_counts(spark, data_dir, *args, **kwargs)
+    _run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
+def start_events_by_type(spark: SparkSession, data_dir: str, every: str = "1 minute", **kwargs) -> StreamingQuery:
+    """Keep the running event-type count up to date continuously."""
+    writer, _ = _event_type_counts(spark, data_dir, **kwargs)
+    return writer.trigger(processingTime=every).start()
+
+
+def visits_by_month_stream(spark: SparkSession, data_dir: str, *args, **kwargs) -> str:
+    """Bring the running count of distinct visits per month of year up to date
+    with every file present, and stop; returns the result table's path."""
+    writer, target = _month_visit_counts(spark, data_dir, *args, **kwargs)
+    _run_to_end(writer.trigger(availableNow=True).start())
+    return target
+
+
+def start_visits_by_month(spark: SparkSession, data_dir: str, every: str = "1 minute", **kwargs) -> StreamingQuery:
+    """Keep the running visits-per-month count up to date continuously."""
+    writer, _ = _month_visit_counts(spark, data_dir, **kwargs)
+    return writer.trigger(processingTime=every).start()
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -72,3 +72,23 @@ def test_running_counts_match_batch_after_restart(spark, scratch_dir):
     want_types = events.dropDuplicates(["visit_id", "sequence_number"]).groupBy("event_type").count()
     assert _rows(spark.read.parquet(by_type[0])) == _rows(want_types)
     assert _rows(spark.read.parquet(by_month[0])) == _rows(clickstream.visits_by_month(events))
+
+
+def test_continuous_run_and_catch_up_share_state(spark, scratch_dir):
+    landing, first, second = _landing(scratch_dir)
+    target, cp = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "cp")
+    pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
+    query = streams.start_checked_events(spark, landing, every="1 second", target=target, checkpoint=cp)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    pq.write_table(second, os.path.join(landing, "web_events-2.parquet"))
+    streams.stream_checked_events(spark, landing, target, cp)
+    got = streams.read_ingested_events(spark, target)
+    assert got.count() == got.select("visit_id", "sequence_number").distinct().count()
+    events = read_table(spark, SOURCE, "web_events")
+    pages = read_table(spark, SOURCE, "page_hierarchy").select("page_id")
+    types = read_table(spark, SOURCE, "event_identifier").select("event_type")
+    want = events.join(pages, "page_id", "left_semi").join(types, "event_type", "left_semi").distinct()
+    assert _rows(got) == _rows(want.select(*got.columns))
