@@ -42,33 +42,31 @@ def closing_balances(
     """Monthly net change and closing balance per entity, idle months included.
 
     One row per distinct entity and month end.  ``net_change`` sums the signed
-    amounts dated in the calendar month (0 if none); ``closing_balance`` sums
-    all signed amounts dated on or before the month end, so older entries open
-    the first balance.  The whole calculation is one partially aggregated
-    ``groupBy`` on the entity with a conditional sum per month; the running
-    balance is added up across those few columns, so no window or join is
-    needed and a busy account costs no more than a quiet one.
+    amounts dated in the month end's calendar month (0 if none);
+    ``closing_balance`` sums all signed amounts dated on or before the month
+    end, so older entries open the first balance, and any list of month ends
+    works, consecutive or not.  The whole calculation is one partially
+    aggregated ``groupBy`` on the entity with two conditional sums per month,
+    so no window or join is needed and a busy account costs no more than a
+    quiet one.
     """
     ends = list(month_ends)
     amount = F.coalesce(signed, F.lit(0))
     d = F.col(date)
-    first = _month_start(ends[0])
-    sums = [F.sum(F.when(d < F.lit(first), amount).otherwise(0)).alias("m0")]
-    for i, end in enumerate(ends, start=1):
+    sums = []
+    for i, end in enumerate(ends):
         in_month = (d >= F.lit(_month_start(end))) & (d <= F.lit(end))
-        sums.append(F.sum(F.when(in_month, amount).otherwise(0)).alias(f"m{i}"))
+        sums.append(F.sum(F.when(in_month, amount).otherwise(0)).alias(f"net{i}"))
+        sums.append(F.sum(F.when(d <= F.lit(end), amount).otherwise(0)).alias(f"close{i}"))
     per_entity = df.groupBy(entity).agg(*sums)
-    rows = []
-    closing: Column = F.col("m0")
-    for i, end in enumerate(ends, start=1):
-        closing = closing + F.col(f"m{i}")
-        rows.append(
-            F.struct(
-                F.lit(end).alias("month_end"),
-                F.col(f"m{i}").cast("long").alias("net_change"),
-                closing.cast("long").alias("closing_balance"),
-            )
+    rows = [
+        F.struct(
+            F.lit(end).alias("month_end"),
+            F.col(f"net{i}").cast("long").alias("net_change"),
+            F.col(f"close{i}").cast("long").alias("closing_balance"),
         )
+        for i, end in enumerate(ends)
+    ]
     return per_entity.select(entity, F.inline(F.array(*rows)))
 
 

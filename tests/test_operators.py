@@ -176,3 +176,13 @@ def test_missing_periods(spark):
     assert sorted(r.w for r in missing_periods(spark, df, "w", 1, 5).collect()) == [2, 4, 5]
     with pytest.raises(ValueError):
         missing_periods(spark, df, "w", 5, 1)
+
+
+def test_closing_balances_with_month_gaps(spark):
+    rows = [(1, dt.date(2020, 1, 10), "deposit", 10), (1, dt.date(2020, 2, 10), "deposit", 20),
+            (1, dt.date(2020, 3, 10), "purchase", 5), (2, dt.date(2020, 4, 1), None, 7)]
+    df = spark.createDataFrame(rows, "customer_id long, txn_date date, txn_type string, txn_amount long")
+    ends = [dt.date(2020, 1, 31), dt.date(2020, 3, 31)]
+    out = closing_balances(df, "customer_id", "txn_date", signed_amount(F.col("txn_type"), F.col("txn_amount")), ends)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [(1, ends[0], 10, 10), (1, ends[1], -5, 25), (2, ends[0], 0, 0), (2, ends[1], 0, 0)]
