@@ -39,11 +39,12 @@ def ordered_states(
     Adds ``copies`` (rows behind the state), ``first_step`` (1-based position
     of its first copy in the entity's full history), ``prev_<c>`` and
     ``next_<c>`` for every column of ``order`` and ``carry`` (the neighbouring
-    distinct state, null at either end).
+    distinct state, null at either end).  States equal in ``order`` are
+    ordered by ``carry``, so the result never depends on task order.
     """
     cols = [*order, *carry]
     states = collapse_copies(df, [entity, *cols], copies)
-    w = Window.partitionBy(entity).orderBy(*_order(order))
+    w = Window.partitionBy(entity).orderBy(*_order(cols))
     before = F.sum(copies).over(w.rowsBetween(Window.unboundedPreceding, -1))
     out = states.withColumn("first_step", F.coalesce(before, F.lit(0)) + 1)
     for c in cols:
