@@ -63,3 +63,37 @@ def test_users_merge_is_order_split_and_repeat_proof(spark, scratch_dir):
     assert _rows(ingest.merge_users(spark, right, split_table)) == whole
     pairs = [(r[0], r[1]) for r in whole]
     assert len(pairs) == len(set(pairs))
+
+
+def test_each_bad_row_gets_its_reason(spark):
+    import datetime as dt
+
+    d = dt.date(2020, 1, 1)
+    # Rows made up for the test, one per kind of defect.
+    nodes = spark.createDataFrame(
+        [(1, 1, 1, d, d), (2, None, 1, d, d), (3, 6, 1, d, d), (4, 1, 1, d, dt.date(2019, 12, 1)),
+         (5, 1, 1, d, dt.date(9999, 12, 31))],
+        "customer_id long, region_id int, node_id int, start_date date, end_date date",
+    )
+    regions = spark.createDataFrame([(1, "Highlands")], "region_id int, region_name string")
+    got = {r.customer_id: r.reason for r in ingest.check_customer_nodes(nodes, regions).collect()}
+    assert got == {1: None, 2: "null_field", 3: "unknown_region", 4: "reversed_dates", 5: None}
+
+    subs = spark.createDataFrame(
+        [(1, 0, d), (2, 9, d), (3, None, d), (4, 1, None)], "customer_id long, plan_id int, start_date date"
+    )
+    plans = spark.createDataFrame([(0, "trial"), (1, "basic monthly")], "plan_id int, plan_name string")
+    got = {r.customer_id: r.reason for r in ingest.check_subscriptions(subs, plans).collect()}
+    assert got == {1: None, 2: "unknown_plan", 3: "null_field", 4: "null_field"}
+
+    ledger = spark.createDataFrame(
+        [(1, d, " Deposit ", 5), (2, None, "deposit", 5), (3, d, "refund", 5), (4, d, None, 5),
+         (5, d, "purchase", None), (6, d, "withdrawal", 0), (7, d, "WITHDRAWAL\t", 3)],
+        "customer_id long, txn_date date, txn_type string, txn_amount long",
+    )
+    got = {r.customer_id: (r.txn_type, r.reason) for r in ingest.check_transactions(ledger).collect()}
+    assert got == {
+        1: ("deposit", None), 2: ("deposit", "null_date"), 3: ("refund", "unknown_type"),
+        4: (None, "unknown_type"), 5: ("purchase", "missing_amount"),
+        6: ("withdrawal", "non_positive_amount"), 7: ("withdrawal", None),
+    }
