@@ -26,16 +26,6 @@ def visit_product_pairs(events: DataFrame, product_pages: DataFrame) -> DataFram
     )
 
 
-def purchasing_visits(events: DataFrame) -> DataFrame:
-    """Distinct visits with a purchase event on any page, flagged ``purchased``."""
-    return (
-        events.where(F.col("event_type") == PURCHASE_EVENT)
-        .select("visit_id")
-        .distinct()
-        .withColumn("purchased", F.lit(True))
-    )
-
-
 def funnel(
     events: DataFrame,
     product_pages: DataFrame,

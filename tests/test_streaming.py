@@ -92,3 +92,23 @@ def test_continuous_run_and_catch_up_share_state(spark, scratch_dir):
     types = read_table(spark, SOURCE, "event_identifier").select("event_type")
     want = events.join(pages, "page_id", "left_semi").join(types, "event_type", "left_semi").distinct()
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_running_counts_continuous_then_catch_up(spark, scratch_dir):
+    landing, first, second = _landing(scratch_dir)
+    pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
+    by_type = {"target": os.path.join(scratch_dir, "t"), "checkpoint": os.path.join(scratch_dir, "cp_t")}
+    by_month = {"target": os.path.join(scratch_dir, "m"), "checkpoint": os.path.join(scratch_dir, "cp_m")}
+    for start in (streams.start_events_by_type(spark, landing, every="1 second", **by_type),
+                  streams.start_visits_by_month(spark, landing, every="1 second", **by_month)):
+        try:
+            start.processAllAvailable()
+        finally:
+            start.stop()
+    pq.write_table(second, os.path.join(landing, "web_events-2.parquet"))
+    streams.events_by_type_stream(spark, landing, **by_type)
+    streams.visits_by_month_stream(spark, landing, **by_month)
+    events = read_table(spark, SOURCE, "web_events")
+    want_types = events.dropDuplicates(["visit_id", "sequence_number"]).groupBy("event_type").count()
+    assert _rows(spark.read.parquet(by_type["target"])) == _rows(want_types)
+    assert _rows(spark.read.parquet(by_month["target"])) == _rows(clickstream.visits_by_month(events))
