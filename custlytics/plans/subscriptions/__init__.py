@@ -5,6 +5,12 @@ change, possibly repeated, with unknown or null plans and null dates) and the
 ``plans`` dimension (plan_id, plan_name).  Where a report says it joins to
 plans, rows with a null or unknown plan are dropped first.  Percentages are
 over every distinct customer of the unfiltered table.
+
+At scale: counts, churn, reach, snapshot and days-to-annual are plain
+aggregations that combine map-side.  Reports that follow a customer's
+history in order fold exact repeats first, so their per-customer window
+sorts distinct (date, plan) pairs only; the all-customer denominator is one
+scalar subquery per report.
 """
 
 from __future__ import annotations
