@@ -6,6 +6,12 @@ date 9999-12-31 marks the open stay), the ``regions`` dimension and
 may both be real).  Ledger types are compared exactly as stored unless a
 report says otherwise; a withdrawal or purchase takes money out, anything
 else, including a null or misspelled type, counts as money in.
+
+At scale: every ledger report is one aggregation per customer (or per
+customer and month) that combines map-side, including the closing balances,
+which need neither a calendar join nor a window; node reports fold repeated
+stays with ``distinct`` before summing, and the percentiles keep a bounded
+sketch per region.
 """
 
 from __future__ import annotations

@@ -6,6 +6,13 @@ sequence_number, event_time; exact redelivered copies share visit_id and
 sequence_number) and the ``page_hierarchy`` and ``event_identifier``
 dimensions.  Reports count rows as stored unless they say they count each
 event once.
+
+At scale: the events table is the largest input and every report reads it
+once, pruned to the columns it needs.  Per-visit work is aggregation that
+combines map-side; the funnels carry a visit's purchase flag to its
+products through a window over a few aggregated rows per visit; only the
+visit summary joins two tables that grow with the data (visits to cookie
+owners), leaving a skewed cookie to adaptive execution.
 """
 
 from __future__ import annotations

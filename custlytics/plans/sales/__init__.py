@@ -5,6 +5,11 @@ row per report of a region, platform, segment and customer type slice; rows
 add up).  Every report reads the feed through :func:`clean_weekly_sales`, so
 the week date, calendar columns and segment decoding are defined once and
 the optimizer prunes whatever a report does not use.
+
+At scale: each report is one scan of the columns it needs and one
+aggregation to a handful of groups (years, weeks, platforms, segments), so
+the only shuffle carries partial aggregates; shares are taken over those
+aggregated groups.
 """
 
 from __future__ import annotations
