@@ -33,3 +33,20 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = plan_text(job("web_top_viewed_pages")(spark, DATA))
     assert "EqualTo(event_type,1)" in text
     assert "ReadSchema: struct<page_id:int,event_type:int>" in text
+
+
+# A string minimum (the visit's smallest cookie) has no hash-based buffer.
+SORT_AGGREGATE_ALLOWED = {"web_visit_summary"}
+# Per-customer histories, per-visit purchase flags and shares within groups.
+WINDOW_ALLOWED = {
+    "sub_churn_after_trial", "sub_downgrades", "sub_plan_after_trial", "sub_plan_mix_by_month_end",
+    "sub_plan_paths", "sub_plan_transitions", "sales_platform_share", "web_product_funnel",
+    "web_product_funnel_any_add", "web_category_funnel", "web_product_conversion",
+}
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_aggregations_hash_and_windows_expected(spark, name):
+    text = plan_text(job(name)(spark, DATA))
+    assert ("SortAggregate" in text) <= (name in SORT_AGGREGATE_ALLOWED), name
+    assert ("Window" in text) <= (name in WINDOW_ALLOWED), name
