@@ -90,23 +90,105 @@ def checked_events_writer(
     return writer, target
 
 
-def stream_checked_events(spark: SparkSession, data_dir: str, *args, **kwargs) -> str:
+def _append_unseen(target: str, pages: DataFrame, event_names: DataFrame):
+    """The micro-batch writer of table-backed de-duplication."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Copies inside the batch fold map-side: every column is a key, so a
+        # key repeated a billion times is one row before it is shuffled.
+        declared = SCHEMAS["web_events"]
+        typed = batch.select(*[F.col(c).cast(declared[c].dataType).alias(c) for c in EVENT_COLUMNS])
+        events = typed.distinct().withColumn("event_date", F.to_date("event_time"))
+        # The batch's event days: at most one row per calendar day, so
+        # collecting them is bounded; they prune the stored table to the
+        # partitions this batch can collide with.
+        days = [r.event_date for r in events.select("event_date").distinct().collect()]
+        if not days:
+            return
+        day = F.col("event_date")
+        on_days = day.isin([d for d in days if d is not None])
+        if None in days:
+            on_days = on_days | day.isNull()
+        stored = read_written(spark, target, _table_schema()).where(on_days)
+        seen = stored.select(*[F.col(c).alias(f"seen_{c}") for c in ("event_date", *EVENT_KEY)])
+        same_event = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in ("event_date", *EVENT_KEY)]
+        fresh = events.join(seen, same_event[0] & same_event[1] & same_event[2], "left_anti")
+        checked = checked_events(fresh.drop("event_date"), pages, event_names)
+        (
+            checked.withColumn("event_date", F.to_date("event_time"))
+            .write.mode("append")
+            .partitionBy("status", "event_date")
+            .parquet(target)
+        )
+
+    return write
+
+
+def _table_schema() -> T.StructType:
+    return T.StructType(
+        [
+            *[SCHEMAS["web_events"][c] for c in EVENT_COLUMNS],
+            T.StructField("reason", T.StringType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("event_date", T.DateType()),
+        ]
+    )
+
+
+def table_checked_events_writer(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataStreamWriter, str]:
+    """The events ingestion with the stored table as its de-duplication state.
+
+    Each micro-batch folds its own copies, drops events already stored (an
+    anti-join against the table's partitions for the batch's event days) and
+    appends the rest, partitioned by status and event day.  No streaming
+    state grows with the history, and all copies of one event never meet in
+    one task.  A batch that is run again after a failure finds its own rows
+    already stored and adds nothing, so the table stays free of duplicates
+    across restarts.  The cost moves to reading the key columns of the days a
+    batch touches, which grows with how far back late rows reach.
+    """
+    target, checkpoint = _locations(spark, data_dir, "web_events-table", target, checkpoint)
+    stream = read_stream(spark, data_dir, "web_events", max_files_per_trigger)
+    pages = read_table(spark, data_dir, "page_hierarchy")
+    event_names = read_table(spark, data_dir, "event_identifier")
+    writer = stream.writeStream.foreachBatch(_append_unseen(target, pages, event_names)).option(
+        "checkpointLocation", checkpoint
+    )
+    return writer, target
+
+
+_INGEST_WRITERS = {"state": checked_events_writer, "table": table_checked_events_writer}
+
+
+def stream_checked_events(spark: SparkSession, data_dir: str, *args, dedup: str = "state", **kwargs) -> str:
     """Ingest every event file present in ``data_dir`` and stop; returns the table's path.
 
-    Takes the arguments of :func:`checked_events_writer`.
+    ``dedup="state"`` (the default) keeps seen event keys in streaming state,
+    see :func:`checked_events_writer`; ``dedup="table"`` uses the stored table
+    instead, see :func:`table_checked_events_writer`.  Each mode has its own
+    table and checkpoint.  Other arguments are those of the writers.
     """
-    writer, target = checked_events_writer(spark, data_dir, *args, **kwargs)
+    writer, target = _INGEST_WRITERS[dedup](spark, data_dir, *args, **kwargs)
     _run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
-def start_checked_events(spark: SparkSession, data_dir: str, every: str = "1 minute", **kwargs) -> StreamingQuery:
+def start_checked_events(
+    spark: SparkSession, data_dir: str, every: str = "1 minute", dedup: str = "state", **kwargs
+) -> StreamingQuery:
     """Start the ingestion continuously, one micro-batch ``every`` interval.
 
-    Shares checkpoint and table with :func:`stream_checked_events`, so the two
-    can take turns on the same stream.
+    Shares checkpoint and table with :func:`stream_checked_events` in the same
+    ``dedup`` mode, so the two can take turns on the same stream.
     """
-    writer, _ = checked_events_writer(spark, data_dir, **kwargs)
+    writer, _ = _INGEST_WRITERS[dedup](spark, data_dir, **kwargs)
     return writer.trigger(processingTime=every).start()
 
 
@@ -123,6 +205,12 @@ def read_ingested_events(spark: SparkSession, target: str, status: str = CLEAN)
     return keep.select(*EVENT_COLUMNS) if status == CLEAN else keep.select(*EVENT_COLUMNS, "reason")
 
 
+def read_table_ingested_events(spark: SparkSession, target: str, status: str = CLEAN) -> DataFrame:
+    """Rows with the given status of an events table ingested with ``dedup="table"``."""
+    keep = read_written(spark, target, _table_schema()).where(F.col("status") == status)
+    return keep.select(*EVENT_COLUMNS) if status == CLEAN else keep.select(*EVENT_COLUMNS, "reason")
+
+
 def _overwrite(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)

@@ -5,8 +5,10 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from custlytics.plans import clickstream
+from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_table
 from custlytics.streaming import clickstream as streams
 from tests.conftest import data_root
@@ -39,16 +41,21 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_ingest_resumes_without_loss_or_duplicates(spark, scratch_dir):
+READERS = {"state": streams.read_ingested_events, "table": streams.read_table_ingested_events}
+
+
+@pytest.mark.parametrize("dedup", ["state", "table"])
+def test_ingest_resumes_without_loss_or_duplicates(spark, scratch_dir, dedup):
     landing, first, second = _landing(scratch_dir)
     target, cp = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "cp")
+    read = READERS[dedup]
     pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
-    streams.stream_checked_events(spark, landing, target, cp)
-    partial = streams.read_ingested_events(spark, target).count()
+    streams.stream_checked_events(spark, landing, target, cp, dedup=dedup)
+    partial = read(spark, target).count()
     pq.write_table(second, os.path.join(landing, "web_events-2.parquet"))
-    streams.stream_checked_events(spark, landing, target, cp)
-    streams.stream_checked_events(spark, landing, target, cp)
-    got = streams.read_ingested_events(spark, target)
+    streams.stream_checked_events(spark, landing, target, cp, dedup=dedup)
+    streams.stream_checked_events(spark, landing, target, cp, dedup=dedup)
+    got = read(spark, target)
     events = read_table(spark, SOURCE, "web_events")
     pages = read_table(spark, SOURCE, "page_hierarchy").select("page_id")
     types = read_table(spark, SOURCE, "event_identifier").select("event_type")
@@ -112,3 +119,32 @@ def test_running_counts_continuous_then_catch_up(spark, scratch_dir):
     want_types = events.dropDuplicates(["visit_id", "sequence_number"]).groupBy("event_type").count()
     assert _rows(spark.read.parquet(by_type["target"])) == _rows(want_types)
     assert _rows(spark.read.parquet(by_month["target"])) == _rows(clickstream.visits_by_month(events))
+
+
+def test_table_mode_replayed_batch_adds_nothing(spark, scratch_dir):
+    """A micro-batch run twice, as after a failure between writing and
+    committing, leaves the table unchanged."""
+    landing, first, _ = _landing(scratch_dir)
+    target = os.path.join(scratch_dir, "events")
+    pages = read_table(spark, SOURCE, "page_hierarchy")
+    names = read_table(spark, SOURCE, "event_identifier")
+    write = streams._append_unseen(target, pages, names)
+    pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
+    batch = spark.read.schema(SCHEMAS["web_events"]).parquet(os.path.join(landing, "web_events-1.parquet"))
+    write(batch, 0)
+    once = _rows(streams.read_table_ingested_events(spark, target))
+    write(batch, 0)
+    assert _rows(streams.read_table_ingested_events(spark, target)) == once
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_table_mode_matches_sql(spark, scratch_dir, dataset):
+    from custlytics.plans import report_sql
+    from tests.compare import assert_matches
+
+    data_dir = os.path.join(data_root(), dataset)
+    target = streams.stream_checked_events(
+        spark, data_dir, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"), dedup="table"
+    )
+    got = streams.read_table_ingested_events(spark, target)
+    assert_matches(got, data_dir, report_sql("ingest_web_events_stream"))
