@@ -179,3 +179,16 @@ def upsert_users(spark: SparkSession, data_dir: str, table: str | None = None) -
     """Merge the ``users`` rows of ``data_dir`` into the site users table."""
     table = table or output_path(spark, data_dir, "site_users")
     return merge_users(spark, read_table(spark, data_dir, "users"), table)
+
+
+def compact_users(spark: SparkSession, table: str, target: str) -> DataFrame:
+    """Write the users table at ``table`` as a single batch into a new table at ``target``.
+
+    Reading a table merged from many batches aggregates all of them; the
+    compacted copy holds one row per (user, cookie).  Nothing at ``table`` is
+    touched: once readers use ``target``, the old folder can be retired.
+    Further merges into ``target`` work as usual.
+    """
+    merged = read_users_table(spark, table)
+    merged.write.mode("overwrite").parquet(f"{target}/batch={_batch_name(merged)}")
+    return read_users_table(spark, target)

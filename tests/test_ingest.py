@@ -97,3 +97,15 @@ def test_each_bad_row_gets_its_reason(spark):
         4: (None, "unknown_type"), 5: ("purchase", "missing_amount"),
         6: ("withdrawal", "non_positive_amount"), 7: ("withdrawal", None),
     }
+
+
+def test_users_compaction_keeps_the_table(spark, scratch_dir):
+    users = read_table(spark, ODD, "users")
+    table = os.path.join(scratch_dir, "users")
+    ingest.merge_users(spark, users.where(F.col("user_id") % 3 == 0), table)
+    ingest.merge_users(spark, users.where(F.col("user_id") % 3 != 0), table)
+    merged = _rows(ingest.read_users_table(spark, table))
+    compacted = ingest.compact_users(spark, table, os.path.join(scratch_dir, "compact"))
+    assert _rows(compacted) == merged
+    assert len([p for p in os.listdir(os.path.join(scratch_dir, "compact")) if p.startswith("batch=")]) == 1
+    assert _rows(ingest.read_users_table(spark, table)) == merged
