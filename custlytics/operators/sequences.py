@@ -178,12 +178,19 @@ def state_paths(
     df: DataFrame, entity: str, order: Sequence[str], state: str, label: str, sep: str = " > "
 ) -> DataFrame:
     """Per entity, the labels of its states in order joined by ``sep``, with
-    consecutive rows of the same ``state`` collapsed into one."""
-    states = ordered_states(df, entity, order, carry=[label] if label not in order else [])
-    changes = states.where(
-        F.col(f"prev_{state}").isNull() | (F.col(f"prev_{state}") != F.col(state))
-    )
-    steps = F.array_sort(F.collect_list(F.struct("first_step", label)))
-    return changes.groupBy(entity).agg(
-        F.array_join(F.transform(steps, lambda s: s[label]), sep).alias("path")
-    )
+    consecutive rows of the same ``state`` collapsed into one.
+
+    Exact repeats are folded first; each entity's distinct states are then
+    collected, sorted (ascending, nulls last) and cleaned of consecutive
+    repeats inside the array, so no window is needed.  One entity's array
+    holds its distinct states, not its rows.
+    """
+    cols = list(dict.fromkeys([*order, state, label]))
+    states = collapse_copies(df, [entity, *cols])
+    sort_key = [f for c in order for f in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c))]
+    extra = [F.col(c).alias(c) for c in cols if c not in order]
+    history = F.array_sort(F.collect_list(F.struct(*sort_key, *extra)))
+    per_entity = states.groupBy(entity).agg(history.alias("history"))
+    h = F.col("history")
+    changes = F.filter(h, lambda x, i: (i == 0) | ~x[state].eqNullSafe(h[i - 1][state]))
+    return per_entity.select(entity, F.array_join(F.transform(changes, lambda x: x[label]), sep).alias("path"))
