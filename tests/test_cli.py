@@ -21,3 +21,13 @@ def test_run_writes_a_job_result(spark, scratch_dir):
     main(["run", "web_top_pages", os.path.join(data_root(), "sf0.001"), "--out", out])
     rows = spark.read.parquet(out).collect()
     assert 1 <= len(rows) <= 3 and set(rows[0].asDict()) == {"page_id", "page_name", "events"}
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    import os
+
+    from tests.conftest import data_root
+
+    main(["explain", "web_top_pages", os.path.join(data_root(), "sf0.001")])
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "TakeOrderedAndProject" in out
