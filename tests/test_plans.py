@@ -30,6 +30,9 @@ def test_filters_and_columns_reach_the_scan(spark):
     text = plan_text(job("sub_annual_upgrades")(spark, DATA))
     assert "EqualTo(plan_id,3)" in text and "LessThan(start_date,2020-12-31)" in text
     assert "ReadSchema: struct<customer_id:bigint,plan_id:int,start_date:date>" in text
+    # The calendar-year filter is a date range, so it reaches the scan.
+    text = plan_text(job("sub_downgrades")(spark, DATA))
+    assert "GreaterThanOrEqual(start_date,2020-01-01)" in text and "LessThanOrEqual(start_date,2020-12-31)" in text
     text = plan_text(job("web_top_viewed_pages")(spark, DATA))
     assert "EqualTo(event_type,1)" in text
     assert "ReadSchema: struct<page_id:int,event_type:int>" in text
