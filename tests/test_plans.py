@@ -19,6 +19,17 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df):
+    """The formatted explain output, which lists pushed filters in full."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_plan_is_jvm_only(spark, name):
     text = plan_text(job(name)(spark, DATA))
@@ -31,7 +42,7 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "EqualTo(plan_id,3)" in text and "LessThan(start_date,2020-12-31)" in text
     assert "ReadSchema: struct<customer_id:bigint,plan_id:int,start_date:date>" in text
     # The calendar-year filter is a date range, so it reaches the scan.
-    text = plan_text(job("sub_downgrades")(spark, DATA))
+    text = formatted_plan(job("sub_downgrades")(spark, DATA))
     assert "GreaterThanOrEqual(start_date,2020-01-01)" in text and "LessThanOrEqual(start_date,2020-12-31)" in text
     text = plan_text(job("web_top_viewed_pages")(spark, DATA))
     assert "EqualTo(event_type,1)" in text
