@@ -72,14 +72,16 @@ def visits_by_month(events: DataFrame) -> DataFrame:
     )
 
 
-def visits_by_month_approx(events: DataFrame, lg_config_k: int = 18) -> DataFrame:
+def visits_by_month_approx(events: DataFrame, lg_config_k: int = 17) -> DataFrame:
     """Estimated distinct visits per month of year, from HyperLogLog sketches.
 
     Each task builds one compact sketch per month and only the sketches are
     shuffled and merged, so the cost stays flat however many visits there
-    are.  With ``lg_config_k=18`` the relative standard error is about 0.2%,
-    far inside a 2% error budget; small counts are close to exact.  Months
-    are exact: they are the grouping keys.
+    are.  ``lg_config_k=17`` caps a sketch at 64 KB and gives a relative
+    standard error of about 0.3%, so a 2% error budget sits at about seven
+    standard errors; small counts are close to exact.  Each step of
+    ``lg_config_k`` halves or doubles both the sketch and the error's square.
+    Months are exact: they are the grouping keys.
     """
     sketch = F.hll_sketch_agg("visit_id", lg_config_k)
     return (
