@@ -77,7 +77,7 @@ def visits_by_month_approx(events: DataFrame, lg_config_k: int = 17) -> DataFram
 
     Each task builds one compact sketch per month and only the sketches are
     shuffled and merged, so the cost stays flat however many visits there
-    are.  ``lg_config_k=17`` caps a sketch at 64 KB and gives a relative
+    are.  ``lg_config_k=17`` caps a sketch at 128 KB and gives a relative
     standard error of about 0.3%, so a 2% error budget sits at about seven
     standard errors; small counts are close to exact.  Each step of
     ``lg_config_k`` halves or doubles both the sketch and the error's square.
