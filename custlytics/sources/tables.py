@@ -13,6 +13,7 @@ from custlytics.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

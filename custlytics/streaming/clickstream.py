@@ -22,14 +22,19 @@ EVENT_KEY = ["visit_id", "sequence_number"]
 EVENT_COLUMNS = ("visit_id", "sequence_number", "cookie_id", "page_id", "event_type", "event_time")
 
 
-def _locations(spark: SparkSession, data_dir: str, name: str, target: str | None, checkpoint: str | None):
+def _locations(
+    spark: SparkSession, data_dir: str, name: str, target: str | None, checkpoint: str | None
+) -> tuple[str, str]:
+    """Output table and checkpoint of a streaming job, defaulting to versioned
+    folders for this source under the shared checkpoint folder."""
     versioned = f"{name}-v{LOGIC_VERSION}"
     target = target or output_path(spark, data_dir, versioned)
     checkpoint = checkpoint or output_path(spark, data_dir, f"_checkpoints/{versioned}")
     return target, checkpoint
 
 
-def _run_to_end(query) -> None:
+def _run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query with an ``availableNow`` trigger; raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
