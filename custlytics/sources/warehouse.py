@@ -9,6 +9,8 @@ overwrite each other and a rerun over the same input replaces its own output.
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,15 @@ def shared_root(spark: SparkSession) -> str:
 
     Read from the session's configuration, which also works over Spark
     Connect; a folder set at run time with ``SparkContext.setCheckpointDir``
-    is used when the configuration has none.
+    is used when the configuration has none.  Only a session that runs in one
+    process may leave both out: its tables then go to a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root and not is_remote():
-        root = spark.sparkContext.getCheckpointDir()
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir() and re.fullmatch(r"local(\[.*\])?", sc.master):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="custlytics-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
