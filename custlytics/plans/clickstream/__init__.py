@@ -12,7 +12,7 @@ once, pruned to the columns it needs.  Per-visit work is aggregation that
 combines map-side; the funnels carry a visit's purchase flag to its
 products through a window over a few aggregated rows per visit; only the
 visit summary joins two tables that grow with the data (visits to cookie
-owners), leaving a skewed cookie to adaptive execution.
+owners), and salts that join because one cookie may have very many visits.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
 from custlytics.sources.tables import read_table
 
-EVENT_KEY = ("visit_id", "sequence_number")
+#: Tasks that share the visits of one cookie.
+COOKIE_SALTS = 32
 
 
 def product_pages(pages: DataFrame) -> DataFrame:
@@ -72,21 +73,23 @@ def visits_by_month(events: DataFrame) -> DataFrame:
     )
 
 
-def visits_by_month_approx(events: DataFrame, lg_config_k: int = 17) -> DataFrame:
+def visits_by_month_approx(events: DataFrame, parts: int = 32, lg_config_k: int = 12) -> DataFrame:
     """Estimated distinct visits per month of year, from HyperLogLog sketches.
 
-    Each task builds one compact sketch per month and only the sketches are
-    shuffled and merged, so the cost stays flat however many visits there
-    are.  ``lg_config_k=17`` caps a sketch at 128 KB and gives a relative
-    standard error of about 0.3%, so a 2% error budget sits at about seven
-    standard errors; small counts are close to exact.  Each step of
-    ``lg_config_k`` halves or doubles both the sketch and the error's square.
-    Months are exact: they are the grouping keys.
+    Visits are dealt into ``parts`` by a hash, so the estimates of a month's
+    parts add up, and no month's sketches all meet in one task.  A sketch takes
+    4 KB; the sum over 32 has a relative standard error of about 0.3%.  Months
+    are exact: they are grouping keys.
     """
     sketch = F.hll_sketch_agg("visit_id", lg_config_k)
     return (
-        events.groupBy(F.month("event_time").alias("month_number"))
-        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("visits_estimate"))
+        events.groupBy(
+            F.month("event_time").alias("month_number"),
+            F.pmod(F.xxhash64("visit_id"), F.lit(parts)).alias("part"),
+        )
+        .agg(F.hll_sketch_estimate(sketch).alias("visits"))
+        .groupBy("month_number")
+        .agg(F.sum("visits").cast("double").alias("visits_estimate"))
         .orderBy(F.asc_nulls_last("month_number"))
     )
 
@@ -147,20 +150,26 @@ def checkout_abandonment(events: DataFrame, pages: DataFrame) -> DataFrame:
 def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
     """One row per visit with its user, time span and event counts, each event once.
 
-    Three aggregations, each combining map-side: copies of an event fold on
-    the event key (the key spreads even a very long visit over many tasks),
-    events then fold per (visit, cookie), and only those few rows per visit
-    meet the final step, whose smallest-cookie choice needs a sort-based
-    aggregate.  Copies of an event are exact, so the cookie can ride along
-    in the event key.
+    Events are shuffled once, by visit and thousands of its events, so that
+    even a very long visit is spread over many tasks: there copies fold on the
+    event key and events on (visit, cookie).  Only those few rows per visit go
+    on to the last step, whose smallest-cookie choice needs a sort-based
+    aggregate.  Copies of an event are exact, so the cookie can ride along in
+    the event key.
     """
     t = F.col("event_type")
-    distinct_events = events.groupBy(*EVENT_KEY, "cookie_id").agg(
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.max("event_type").alias("event_type"),
+    stretch = F.floor(F.col("sequence_number") / 1000).alias("stretch")
+    distinct_events = (
+        events.select("*", stretch)
+        .repartition("visit_id", "stretch")
+        .groupBy("visit_id", "stretch", "sequence_number", "cookie_id")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.max("event_type").alias("event_type"),
+        )
     )
-    per_cookie = distinct_events.groupBy("visit_id", "cookie_id").agg(
+    per_cookie = distinct_events.groupBy("visit_id", "stretch", "cookie_id").agg(
         F.min("first_time").alias("visit_start"),
         F.max("last_time").alias("visit_end"),
         F.count(F.lit(1)).alias("events"),
@@ -181,7 +190,13 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
     cookie_owner = users.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(
         F.min("user_id").alias("user_id")
     )
-    return visits.join(cookie_owner, "cookie_id", "left").select(
+    # A crawler's one cookie may have a tenth of all visits: they are dealt over
+    # the salts, and each owner is there once per salt.
+    salted = visits.withColumn("salt", F.pmod(F.xxhash64("visit_id"), F.lit(COOKIE_SALTS)))
+    owners = cookie_owner.withColumn(
+        "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COOKIE_SALTS - 1).cast("long")))
+    )
+    return salted.join(owners, ["cookie_id", "salt"], "left").select(
         "visit_id",
         "cookie_id",
         "user_id",
@@ -235,17 +250,19 @@ def category_funnel(events: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def product_conversion(events: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per product: views, cart adds and purchases with the view-to-cart and
-    cart-to-purchase rates in percent (2 places), by the one-add rule."""
-    f = product_funnel(events, pages)
+    """Per product: cart adds per hundred views, and the percentage of visits
+    with the product in the cart that bought it (2 places each)."""
+    f = funnel(events, product_pages(pages), ["product_id", "product_name", "product_category"], any_add=True)
+    carts = F.col("abandoned") + F.col("purchases")
     return f.select(
         "product_name",
         "product_category",
         "views",
         "cart_adds",
+        carts.alias("cart_visits"),
         "purchases",
         round_percent(F.col("cart_adds"), F.col("views"), 2).alias("view_to_cart_pct"),
-        round_percent(F.col("purchases"), F.col("cart_adds"), 2).alias("cart_to_purchase_pct"),
+        round_percent(F.col("purchases"), carts, 2).alias("cart_to_purchase_pct"),
     )
 
 

@@ -9,16 +9,17 @@ WITH pairs AS (
 pv AS (SELECT DISTINCT visit_id FROM web_events WHERE event_type = 3),
 f AS (
     SELECT product_name, product_category, sum(v) AS views, sum(a) AS cart_adds,
-           count(*) FILTER (WHERE a = 1 AND pv.visit_id IS NOT NULL) AS purchases
+           count(*) FILTER (WHERE a > 0) AS cart_visits,
+           count(*) FILTER (WHERE a > 0 AND pv.visit_id IS NOT NULL) AS purchases
     FROM pairs LEFT JOIN pv ON pairs.visit_id = pv.visit_id
     GROUP BY product_id, product_name, product_category
 )
 SELECT product_name, product_category, views::BIGINT AS views, cart_adds::BIGINT AS cart_adds,
-       purchases::BIGINT AS purchases,
+       cart_visits::BIGINT AS cart_visits, purchases::BIGINT AS purchases,
        CASE WHEN views <> 0
             THEN ((2 * 100 * cart_adds::HUGEINT * 100 + views) // (2 * views))::DOUBLE / 100 END
            AS view_to_cart_pct,
-       CASE WHEN cart_adds <> 0
-            THEN ((2 * 100 * purchases::HUGEINT * 100 + cart_adds) // (2 * cart_adds))::DOUBLE / 100 END
+       CASE WHEN cart_visits <> 0
+            THEN ((2 * 100 * purchases::HUGEINT * 100 + cart_visits) // (2 * cart_visits))::DOUBLE / 100 END
            AS cart_to_purchase_pct
 FROM f

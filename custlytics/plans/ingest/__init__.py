@@ -18,12 +18,14 @@ from custlytics.operators.quality import missing_from, null_check, with_reason
 from custlytics.operators.tables import read_clean, read_quarantine, write_checked
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_table
-from custlytics.sources.warehouse import output_path
+from custlytics.sources.warehouse import output_path, read_written
 
 NODE_COLUMNS = ("customer_id", "region_id", "node_id", "start_date", "end_date")
 SUBSCRIPTION_COLUMNS = ("customer_id", "plan_id", "start_date")
 LEDGER_COLUMNS = ("customer_id", "txn_date", "txn_type", "txn_amount")
 USER_COLUMNS = ("user_id", "cookie_id", "start_date")
+#: Parts of the users table, each rewritten whole by a merge that touches it.
+USER_PARTS = 64
 
 
 def _schema(table: str, columns) -> T.StructType:
@@ -138,57 +140,44 @@ def user_cookie_batch(users: DataFrame) -> DataFrame:
     )
 
 
-def merged_users(batches: DataFrame) -> DataFrame:
-    """The users table: the earliest start per (user, cookie) over all merged batches.
-
-    ``min`` is commutative, associative and idempotent, so the table is the
-    same whatever the order, split or repetition of the batches.
-    """
-    return batches.groupBy("user_id", "cookie_id").agg(F.min("start_date").alias("start_date"))
-
-
-def _batch_name(batch: DataFrame) -> str:
-    """A name derived from the batch's content, independent of row order."""
-    digest = batch.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.xxhash64(*USER_COLUMNS).cast("decimal(38,0)")), F.lit(0)).alias("h"),
-    ).first()
-    return f"{digest['n']}-{int(digest['h']) & 0xFFFFFFFFFFFFFFFF:016x}"
+def read_users_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the users table stored at ``table``: one row per (user, cookie)."""
+    return read_written(spark, table, _users_schema()).select(*USER_COLUMNS)
 
 
-def read_users_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read the merged users table stored at ``table``."""
-    schema = T.StructType([*_schema("users", USER_COLUMNS).fields, T.StructField("batch", T.StringType())])
-    return merged_users(spark.read.schema(schema).parquet(table))
+def _users_schema() -> T.StructType:
+    return T.StructType([*_schema("users", USER_COLUMNS).fields, T.StructField("part", T.IntegerType())])
 
 
 def merge_users(spark: SparkSession, users: DataFrame, table: str) -> DataFrame:
     """Merge a batch of user rows into the users table at ``table``.
 
-    The reduced batch is stored under a folder named by its content, so
-    merging the same batch again rewrites the same folder and changes
-    nothing, and a merge that failed half way is repaired by running it
-    again.  The table reads as :func:`merged_users` over all stored batches.
+    The table is kept in parts by a hash of the user.  A merge rewrites the
+    parts that its batch touches with the earliest start per (user, cookie),
+    stored rows included, and leaves the others alone.  New files take the
+    place of old ones only when all are written, so a merge that fails leaves
+    the table as it was, and merging a batch again changes nothing.
     """
-    batch = user_cookie_batch(users)
-    batch.write.mode("overwrite").parquet(f"{table}/batch={_batch_name(batch)}")
+    part = F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int")
+    batch = user_cookie_batch(users).withColumn("part", part)
+    stored = read_written(spark, table, _users_schema())
+    touched = stored.join(batch.select("part").distinct(), "part", "left_semi")
+    merged = (
+        batch.unionByName(touched)
+        .groupBy("part", "user_id", "cookie_id")
+        .agg(F.min("start_date").alias("start_date"))
+    )
+    (
+        merged.repartition("part")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("part")
+        .parquet(table)
+    )
     return read_users_table(spark, table)
 
 
 def upsert_users(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge the ``users`` rows of ``data_dir`` into the site users table."""
-    table = table or output_path(spark, data_dir, "site_users")
+    table = table or output_path(spark, data_dir, "site_users_by_part")
     return merge_users(spark, read_table(spark, data_dir, "users"), table)
-
-
-def compact_users(spark: SparkSession, table: str, target: str) -> DataFrame:
-    """Write the users table at ``table`` as a single batch into a new table at ``target``.
-
-    Reading a table merged from many batches aggregates all of them; the
-    compacted copy holds one row per (user, cookie).  Nothing at ``table`` is
-    touched: once readers use ``target``, the old folder can be retired.
-    Further merges into ``target`` work as usual.
-    """
-    merged = read_users_table(spark, table)
-    merged.write.mode("overwrite").parquet(f"{target}/batch={_batch_name(merged)}")
-    return read_users_table(spark, target)

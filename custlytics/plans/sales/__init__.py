@@ -158,12 +158,15 @@ def impact_by_dimension(
     """Sales change around the change week for every value of every business
     dimension, most negative first.
 
-    Each row of the year is repeated once per dimension as a (dimension,
-    value) pair, so one scan and one partially aggregated ``groupBy`` cover
-    all dimensions.
+    Sales are summed per week and combination of all dimensions first; only
+    those few groups are repeated once per dimension as (dimension, value).
     """
     lo, hi = weeks[0][0], weeks[1][1]
-    rows = clean.where((F.col("calendar_year") == year) & F.col("week_number").between(lo, hi))
+    rows = (
+        clean.where((F.col("calendar_year") == year) & F.col("week_number").between(lo, hi))
+        .groupBy(*dimensions, "week_number")
+        .agg(F.sum("sales").alias("sales"))
+    )
     pairs = F.array(
         *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions]
     )

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from custlytics.sources.schemas import SCHEMAS
 
 
+#: Files that one micro-batch of a stream takes at most.
+FILES_PER_BATCH = 1000
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -28,16 +32,15 @@ def read_stream(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a table as a stream: every ``<name>*.parquet`` file landing in ``data_dir``.
+    """Read a table as a stream: every file, and every file of a folder, named
+    ``<name>*.parquet`` in ``data_dir``.
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds the size of
-    one micro-batch.
+    one micro-batch, so a backlog is worked off in several.
     """
-    reader = (
+    return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("latestFirst", "false")
+        .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
+        .parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)

@@ -16,7 +16,7 @@ from custlytics.sources.warehouse import output_path, read_written
 # one version of a query, so both live under a folder named with it; a change
 # to a query's logic bumps this and starts fresh state instead of resuming
 # from state the new query cannot read.
-LOGIC_VERSION = 1
+LOGIC_VERSION = 2
 
 EVENT_KEY = ["visit_id", "sequence_number"]
 EVENT_COLUMNS = ("visit_id", "sequence_number", "cookie_id", "page_id", "event_type", "event_time")
@@ -109,8 +109,6 @@ def _append_unseen(target: str, pages: DataFrame, event_names: DataFrame):
         # collecting them is bounded; they prune the stored table to the
         # partitions this batch can collide with.
         days = [r.event_date for r in events.select("event_date").distinct().collect()]
-        if not days:
-            return
         day = F.col("event_date")
         on_days = day.isin([d for d in days if d is not None])
         if None in days:
@@ -295,15 +293,25 @@ def start_visits_by_month(spark: SparkSession, data_dir: str, every: str = "1 mi
 # ---------------------------------------------------------------- jobs
 
 
+def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the events ingestion to the end of its input; return all stored events.
+
+    The table is its own de-duplication state, so no streaming state grows
+    with the number of events.
+    """
+    target = stream_checked_events(spark, data_dir, dedup="table")
+    return spark.read.schema(_table_schema()).parquet(target)
+
+
 def ingest_web_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the events ingestion stream to the end of its input; return the clean events."""
-    return read_ingested_events(spark, stream_checked_events(spark, data_dir))
+    return _ingested(spark, data_dir).where(F.col("status") == CLEAN).select(*EVENT_COLUMNS)
 
 
 def web_events_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the running event-type count to the end of its input; return the counts."""
-    schema = T.StructType([SCHEMAS["web_events"]["event_type"], T.StructField("events", T.LongType())])
-    return read_written(spark, events_by_type_stream(spark, data_dir), schema).select("event_type", "events")
+    """Run the events ingestion to the end of its input and count what it has
+    stored, quarantined events included, per event type."""
+    return _ingested(spark, data_dir).groupBy("event_type").agg(F.count(F.lit(1)).alias("events"))
 
 
 def web_visits_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,5 +319,5 @@ def web_visits_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("month_number", T.IntegerType()), T.StructField("visits", T.LongType())]
     )
-    out = read_written(spark, visits_by_month_stream(spark, data_dir), schema)
+    out = spark.read.schema(schema).parquet(visits_by_month_stream(spark, data_dir))
     return out.select("month_number", "visits").orderBy(F.asc_nulls_last("month_number"))

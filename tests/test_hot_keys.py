@@ -30,7 +30,7 @@ def hot_dir(tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("hot"))
     odd = os.path.join(data_root(), "odd")
     for t in TABLES:
-        shutil.copy(os.path.join(odd, f"{t}.parquet"), folder)
+        shutil.copyfile(os.path.join(odd, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     # The extra rows are made up for the test.
     d0 = dt.date(2020, 1, 1)
     n = 6000

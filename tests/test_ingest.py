@@ -99,13 +99,24 @@ def test_each_bad_row_gets_its_reason(spark):
     }
 
 
-def test_users_compaction_keeps_the_table(spark, scratch_dir):
+def test_users_table_has_one_row_per_pair_after_overlapping_merges(spark, scratch_dir):
     users = read_table(spark, ODD, "users")
     table = os.path.join(scratch_dir, "users")
-    ingest.merge_users(spark, users.where(F.col("user_id") % 3 == 0), table)
-    ingest.merge_users(spark, users.where(F.col("user_id") % 3 != 0), table)
-    merged = _rows(ingest.read_users_table(spark, table))
-    compacted = ingest.compact_users(spark, table, os.path.join(scratch_dir, "compact"))
-    assert _rows(compacted) == merged
-    assert len([p for p in os.listdir(os.path.join(scratch_dir, "compact")) if p.startswith("batch=")]) == 1
-    assert _rows(ingest.read_users_table(spark, table)) == merged
+    ingest.merge_users(spark, users.where(F.col("user_id") % 3 < 2), table)
+    ingest.merge_users(spark, users.where(F.col("user_id") % 3 > 0), table)
+    stored = spark.read.parquet(table).select("user_id", "cookie_id", "start_date")
+    want = (
+        users.where("cookie_id is not null").groupBy("user_id", "cookie_id").agg(F.min("start_date"))
+    )
+    assert _rows(stored) == _rows(want)
+
+
+def test_users_merge_leaves_other_parts_alone(spark, scratch_dir):
+    users = read_table(spark, ODD, "users").where("cookie_id is not null")
+    table = os.path.join(scratch_dir, "users")
+    ingest.merge_users(spark, users, table)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    before = files()
+    one_user = users.select("user_id").first().user_id
+    ingest.merge_users(spark, users.where(F.col("user_id") == one_user), table)
+    assert len(before - files()) == 1

@@ -148,3 +148,25 @@ def test_table_mode_matches_sql(spark, scratch_dir, dataset):
     )
     got = streams.read_table_ingested_events(spark, target)
     assert_matches(got, data_dir, report_sql("ingest_web_events_stream"))
+
+
+def test_table_stored_as_folder(spark, scratch_dir):
+    """A table that is a folder of part files streams like a single file, also
+    when more files arrive beside it."""
+    landing, first, second = _landing(scratch_dir)
+    folder = os.path.join(landing, "web_events.parquet")
+    os.makedirs(folder)
+    half = first.num_rows // 2
+    pq.write_table(first.slice(0, half), os.path.join(folder, "part-00000.parquet"))
+    pq.write_table(first.slice(half), os.path.join(folder, "part-00001.parquet"))
+    for arrived in (None, second):
+        if arrived is not None:
+            pq.write_table(arrived, os.path.join(folder, "part-00002.parquet"))
+        events = spark.read.schema(SCHEMAS["web_events"]).parquet(folder)
+        distinct = events.dropDuplicates(["visit_id", "sequence_number"])
+        by_type = streams.web_events_by_type_stream(spark, landing)
+        assert _rows(by_type) == _rows(distinct.groupBy("event_type").count())
+        by_month = streams.web_visits_by_month_stream(spark, landing)
+        assert _rows(by_month) == _rows(clickstream.visits_by_month(events))
+        clean = streams.ingest_web_events_stream(spark, landing)
+        assert 0 < clean.count() <= distinct.count()
