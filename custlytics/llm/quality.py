@@ -155,7 +155,8 @@ def js_distance(one: Column, other: Column) -> Column:
         return (part(p) + part(q)) / 2
 
     terms = F.zip_with(share(one), share(other), term)
-    return F.sqrt(F.greatest(total(terms), F.lit(0.0)))
+    # Rounding may leave equal histograms a little below 0.
+    return let(total(terms), lambda t: F.when(t <= 0, 0.0).otherwise(F.sqrt(t)))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
