@@ -165,3 +165,45 @@ def test_clickstream(spark, data_dir):
     assert rows(spark, "web_product_funnel", data_dir) == [("Green Tea", "Tea", 2, 4, 1, 1)]
     assert rows(spark, "web_product_funnel_any_add", data_dir) == [("Green Tea", "Tea", 2, 4, 1, 2)]
     assert rows(spark, "web_category_funnel", data_dir) == [("Tea", 2, 4, 1, 1)]
+    assert rows(spark, "web_product_conversion", data_dir) == [
+        # Three visits put it in the cart, two of them bought.
+        ("Green Tea", "Tea", 2, 4, 3, 2, 200.0, 66.67)
+    ]
+    assert rows(spark, "web_events_by_type", data_dir) == [(1, 4), (2, 4), (3, 2)]
+    assert rows(spark, "web_visits_by_month", data_dir) == [(1, 3)]
+    assert rows(spark, "web_category_activity", data_dir) == [("Tea", 2, 4)]
+    assert rows(spark, "web_top_viewed_pages", data_dir, ordered=True) == [
+        (3, "Green Tea", 2), (12, "Checkout", 2)
+    ]
+
+
+def test_totals_and_shares(spark, data_dir):
+    assert rows(spark, "bank_nodes_by_region", data_dir) == [("Highlands", 2)]
+    assert rows(spark, "bank_totals_by_type", data_dir) == [
+        ("deposit", 4, 256), ("purchase", 1, 30), ("withdrawal", 3, 220)
+    ]
+    assert rows(spark, "sales_transactions_by_year", data_dir) == [(2020, 203)]
+    assert rows(spark, "sub_plan_starts_after", data_dir) == [(3, "annual", 1)]
+    assert {r[-2] for r in rows(spark, "sub_plan_after_trial", data_dir)} == {1}
+
+
+def test_users_and_visits(spark, tmp_path):
+    """Made-up users: one row is stored twice, one has no cookie, and two users
+    share a cookie.  One event arrives twice and its cookie has two owners."""
+    t = dt.datetime(2020, 1, 1)
+    users = pa.schema([("user_id", pa.int64()), ("cookie_id", pa.string()), ("start_date", pa.timestamp("us"))])
+    owners = [(1, "x"), (1, "x"), (1, None), (2, "x"), (2, "y")]
+    _write(tmp_path, "users", [{"user_id": u, "cookie_id": c, "start_date": t} for u, c in owners], users)
+    minute = lambda m: dt.datetime(2020, 1, 31, 23, m)
+    events = [
+        ("v", "x", 1, 1, 1, minute(1)), ("v", "x", 1, 1, 1, minute(1)), ("v", "x", 3, 2, 2, minute(9)),
+        ("w", "z", None, None, 1, minute(5)),
+    ]
+    _write(tmp_path, "web_events", [dict(zip(EVENTS.names, r)) for r in events], EVENTS)
+    folder = str(tmp_path)
+    assert rows(spark, "web_user_count", folder) == [(2,)]
+    assert rows(spark, "web_cookies_per_user", folder) == [(2,)]
+    assert rows(spark, "web_visit_summary", folder) == [
+        ("v", "x", 1, minute(1), minute(9), 2, 1, 1, 0, 0, False),
+        ("w", "z", None, minute(5), minute(5), 1, 0, 0, 0, 0, False),
+    ]
