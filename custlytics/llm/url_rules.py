@@ -54,14 +54,17 @@ def host_key(host: Column) -> Column:
 
 
 def _range_bounds(urls: DataFrame) -> list[str]:
-    """Keys that cut the URLs into ranges of about equal size, from a sample of
-    bounded size.  Where they fall decides who works on what, never a verdict."""
+    """Keys that cut the URLs into ranges of about equal size.
+
+    They come from a sample of about SAMPLED_PER_RANGE keys for each range.
+    Where they fall decides which task judges a URL, never the verdict.
+    """
     partitions = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(partitions, MOST_RANGES)
     if ranges < 2:
         return []
-    sample = urls.select("key").orderBy(F.rand(3)).limit(SAMPLED_PER_RANGE * ranges)
-    keys = sorted(row.key for row in sample.collect())
+    share = min(1.0, SAMPLED_PER_RANGE * ranges / max(1, urls.count()))
+    keys = sorted(row.key for row in urls.select("key").sample(share, seed=3).collect())
     return sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
 
 
