@@ -207,6 +207,36 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def campaign_funnel(campaigns: DataFrame, events: DataFrame) -> DataFrame:
+    """Visits that began during each campaign, with their cart adds and purchases.
+
+    Visits are counted per first day before they meet the campaigns, so a visit
+    is never repeated for campaigns that overlap.
+    """
+    t = F.col("event_type")
+    distinct_events = events.groupBy("visit_id", "sequence_number").agg(
+        F.min("event_time").alias("event_time"), F.max("event_type").alias("event_type")
+    )
+    visits = distinct_events.groupBy("visit_id").agg(
+        F.to_date(F.min("event_time")).alias("day"),
+        F.count_if(t == CART_ADD).alias("cart_adds"),
+        F.max(F.when(t == PURCHASE_EVENT, 1).otherwise(0)).alias("purchased"),
+    )
+    days = visits.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.sum("cart_adds").alias("cart_adds"),
+        F.sum("purchased").alias("purchases"),
+    )
+    window = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    campaign = ["campaign_id", "campaign_name", "start_date", "end_date"]
+    return (
+        campaigns.select(*campaign, F.explode_outer(window).alias("day"))
+        .join(days, "day", "left")
+        .groupBy(*campaign)
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("visits", "cart_adds", "purchases")])
+    )
+
+
 # ---------------------------------------------------------------- pages and products
 
 
@@ -354,3 +384,8 @@ def web_category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: views, cart adds and purchases with view-to-cart and cart-to-purchase rates."""
     return product_conversion(_events(spark, data_dir), _pages(spark, data_dir))
+
+
+def web_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, cart adds and purchases during each marketing campaign."""
+    return campaign_funnel(read_table(spark, data_dir, "campaign_identifier"), _events(spark, data_dir))

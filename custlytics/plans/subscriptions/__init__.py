@@ -291,6 +291,63 @@ def plan_mix_by_month_end(subscriptions: DataFrame, plans: DataFrame, year: int
     )
 
 
+def monthly_revenue(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Customers and recurring revenue per plan at each month end, from the first
+    to the last month with a plan change.  An annual price counts a twelfth a
+    month; plans without a price, such as churn, have no rows.
+
+    A customer's last plan of a month adds one to that plan from there on and
+    takes one from the plan before, so customers aren't repeated for every
+    month; the running sums see one row per plan and month.
+    """
+    known = subscriptions.join(_plan_names(plans), "plan_id", "left_semi").where(_date().isNotNull())
+    latest = known.groupBy("customer_id", F.last_day("start_date").alias("month_end")).agg(
+        F.max(date_rank_key(F.col("start_date"), F.col("plan_id"))).alias("k")
+    )
+    by_month = Window.partitionBy("customer_id").orderBy("month_end")
+    plan = key_tie(F.col("k"))
+    steps = latest.select("month_end", plan.alias("now"), F.lag(plan).over(by_month).alias("before"))
+    changes = (
+        steps.select(
+            "month_end",
+            F.inline(
+                F.array(
+                    F.struct(F.col("now").alias("plan_id"), F.lit(1).alias("change")),
+                    F.struct(F.col("before").alias("plan_id"), F.lit(-1).alias("change")),
+                )
+            ),
+        )
+        .where("plan_id is not null")
+        .groupBy("plan_id", "month_end")
+        .agg(F.sum("change").alias("change"))
+    )
+    of_plan = Window.partitionBy("plan_id").orderBy("month_end")
+    last_month = changes.agg(F.max("month_end")).scalar()
+    until = F.coalesce(F.add_months(F.lead("month_end").over(of_plan), -1), last_month)
+    counts = changes.select(
+        "plan_id",
+        F.trunc("month_end", "month").alias("first"),
+        F.last_day(until).alias("until"),
+        F.sum("change").over(of_plan).alias("customers"),
+    ).where("customers > 0")
+    months = F.sequence(F.col("first"), F.col("until"), F.expr("interval 1 month"))
+    revenue = F.when(
+        F.col("plan_id") == ANNUAL,
+        F.round(F.col("customers") * F.col("price") / F.lit(12).cast("decimal(2,0)"), 2),
+    ).otherwise(F.col("customers") * F.col("price"))
+    return (
+        counts.withColumn("month", F.explode(months))
+        .join(plans.where("price is not null"), "plan_id")
+        .select(
+            F.last_day("month").alias("month_end"),
+            F.col("plan_id").cast("int").alias("plan_id"),
+            "plan_name",
+            "customers",
+            revenue.cast("decimal(18,2)").alias("revenue"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -383,3 +440,8 @@ def sub_plan_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_plan_mix_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by plan in force at each month end of 2020."""
     return plan_mix_by_month_end(*_inputs(spark, data_dir))
+
+
+def sub_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly recurring revenue per plan."""
+    return monthly_revenue(*_inputs(spark, data_dir))

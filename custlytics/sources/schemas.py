@@ -49,6 +49,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("event_time", TIMESTAMP),
     ),
     "event_identifier": _schema(("event_type", INT), ("event_name", STRING)),
+    "campaign_identifier": _schema(
+        ("campaign_id", LONG),
+        ("products", T.ArrayType(INT)),
+        ("campaign_name", STRING),
+        ("start_date", DATE),
+        ("end_date", DATE),
+    ),
     "page_hierarchy": _schema(
         ("page_id", INT), ("page_name", STRING), ("product_category", STRING), ("product_id", INT)
     ),

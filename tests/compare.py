@@ -15,6 +15,7 @@ TABLES = (
     "regions",
     "event_identifier",
     "page_hierarchy",
+    "campaign_identifier",
     "subscriptions",
     "customer_nodes",
     "customer_transactions",
