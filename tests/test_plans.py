@@ -54,6 +54,7 @@ SORT_AGGREGATE_ALLOWED = {"web_visit_summary"}
 # Per-customer histories, per-visit purchase flags and shares within groups.
 WINDOW_ALLOWED = {
     "sub_churn_after_trial", "sub_downgrades", "sub_plan_after_trial", "sub_plan_mix_by_month_end",
+    "sub_monthly_revenue",
     "sub_plan_transitions", "sales_platform_share", "web_product_funnel",
     "web_product_funnel_any_add", "web_category_funnel", "web_product_conversion",
 }
