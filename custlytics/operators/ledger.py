@@ -13,6 +13,11 @@ from custlytics.functions.codes import DEBIT_TYPES
 from custlytics.functions.numeric import round_percent
 
 
+def normalise_txn_type(txn_type: Column) -> Column:
+    """Transaction type without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(txn_type, r"^\s+|\s+$", ""))
+
+
 def signed_amount(txn_type: Column, amount: Column, debit_types: Sequence[str] = DEBIT_TYPES) -> Column:
     """The amount, negated for types that take money out; any other type,
     including null, counts as money in."""

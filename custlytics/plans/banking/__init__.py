@@ -18,11 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlytics.functions.calendar import month_ends
-from custlytics.functions.codes import DEPOSIT, OPEN_END, PURCHASE, WITHDRAWAL
+from custlytics.functions.calendar import date_array, month_ends
+from custlytics.functions.codes import DEPOSIT, LEDGER_TYPES, OPEN_END, PURCHASE, WITHDRAWAL
 from custlytics.functions.numeric import round_ratio
 from custlytics.operators.averages import per_entity_average
 from custlytics.operators.intervals import closed_dwell
@@ -30,10 +30,12 @@ from custlytics.operators.ledger import (
     active_entities,
     closing_balances,
     month_spine,
+    normalise_txn_type,
     signed_amount,
 )
 from custlytics.operators.ledger import balance_growth as growth_share
 from custlytics.sources.tables import read_table
+from custlytics.sources.warehouse import output_path, read_written
 
 # The four month ends the balance reports cover.
 BALANCE_MONTHS = month_ends(dt.date(2020, 1, 1), 4)
@@ -210,6 +212,101 @@ def balance_growth(ledger: DataFrame, threshold_pct: int = 5) -> DataFrame:
     )
 
 
+def monthly_statements(ledger: DataFrame, ends: list[dt.date] = BALANCE_MONTHS) -> DataFrame:
+    """Monthly statements of every customer with a valid entry, idle months included:
+    opening and closing balance, amounts by type, lowest and mean end-of-day balance.
+
+    ``ends`` are the ends of consecutive months.  Entries fold to one row per
+    customer and day before they meet, days outside the months to one row on
+    either side, so a customer's window holds at most a row per calendar day.
+    Each of these rows starts a stretch of days with one balance, which is
+    split among the months it reaches into.
+    """
+    first, last = ends[0].replace(day=1), ends[-1]
+    before, after = first - dt.timedelta(days=1), last + dt.timedelta(days=1)
+    t = F.col("txn_type")
+    amounts = {"deposits": DEPOSIT, "purchases": PURCHASE, "withdrawals": WITHDRAWAL}
+    valid = ledger.withColumn("txn_type", normalise_txn_type(t)).where(
+        t.isin(*LEDGER_TYPES) & (F.col("txn_amount") > 0)
+    )
+    days = valid.groupBy(
+        "customer_id", F.least(F.greatest("txn_date", F.lit(before)), F.lit(after)).alias("day")
+    ).agg(*[F.sum(F.when(t == kind, F.col("txn_amount")).otherwise(0)).alias(c) for c, kind in amounts.items()])
+    by_day = Window.partitionBy("customer_id").orderBy("day")
+    net = F.col("deposits") - F.col("purchases") - F.col("withdrawals")
+    running = days.select(
+        "*",
+        F.sum(net).over(by_day).alias("balance"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(after)).alias("until"),
+        F.lag("day").over(by_day).isNull().alias("is_first"),
+    )
+    stretch = lambda start, until, balance, *sums: F.struct(
+        start.alias("start"), until.alias("until"), balance.cast("long").alias("balance"),
+        *[value.cast("long").alias(c) for c, value in zip(amounts, sums)],
+    )
+    zero = F.lit(0)
+    # Before a customer's first entry the balance is 0.
+    opening = F.when(F.col("is_first"), stretch(F.lit(before), F.date_sub("day", 1), zero, zero, zero, zero))
+    own = stretch(F.col("day"), F.col("until"), F.col("balance"), *[F.col(c) for c in amounts])
+    stretches = running.select("customer_id", F.inline(F.array_compact(F.array(opening, own))))
+    reached = F.filter(
+        date_array(ends), lambda end: (F.col("start") <= end) & (F.col("until") >= F.trunc(end, "month"))
+    )
+    month_start = F.trunc("month_end", "month")
+    in_month = F.date_diff(F.least("until", "month_end"), F.greatest("start", month_start)) + 1
+    months = (
+        stretches.withColumn("month_end", F.explode(reached))
+        .groupBy("customer_id", "month_end")
+        .agg(
+            *[F.sum(F.when(F.col("start") >= month_start, F.col(c)).otherwise(0)).alias(c) for c in amounts],
+            F.max(F.when(F.col("until") >= F.col("month_end"), F.col("balance"))).alias("closing_balance"),
+            F.min("balance").alias("lowest_balance"),
+            F.sum(F.col("balance") * in_month).alias("balance_days"),
+        )
+    )
+    return months.select(
+        "customer_id",
+        "month_end",
+        (F.col("closing_balance") - net).alias("opening_balance"),
+        *amounts,
+        "closing_balance",
+        "lowest_balance",
+        round_ratio(F.col("balance_days"), F.dayofmonth("month_end"), 2).alias("average_balance"),
+    )
+
+
+def ledger_by_node(ledger: DataFrame, nodes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Entries, customers and amount per node, each entry on the node its customer
+    was on at its date; entries before any stay form a row without a node.
+
+    Entries fold to one row per customer and day and stays to distinct ones;
+    both are then put in one order per customer, where an entry takes the last
+    stay before it.  So no pairs of entries and stays are built, and a customer
+    costs as many rows as days, however busy.
+    """
+    entries = ledger.groupBy("customer_id", F.col("txn_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("entries"), F.sum("txn_amount").alias("amount")
+    )
+    stays = nodes.select("customer_id", F.col("start_date").alias("day"), "node_id", "region_id").distinct()
+    # Stays have no entries, and nulls come first: a day's stays precede its entries.
+    so_far = Window.partitionBy("customer_id").orderBy("day", "entries", "node_id", "region_id")
+    stay = F.when(F.col("entries").isNull(), F.struct("region_id", "node_id"))
+    placed = (
+        entries.unionByName(stays, allowMissingColumns=True)
+        .withColumn("stay", F.last(stay, ignorenulls=True).over(so_far))
+        .where("entries is not null")
+    )
+    per_customer = placed.groupBy("stay.region_id", "stay.node_id", "customer_id").agg(
+        F.sum("entries").alias("entries"), F.sum("amount").alias("amount")
+    )
+    per_node = per_customer.groupBy("region_id", "node_id").agg(
+        F.sum("entries").alias("entries"), F.count(F.lit(1)).alias("customers"), F.sum("amount").alias("amount")
+    )
+    return per_node.join(regions.select("region_id", "region_name"), "region_id", "left").select(
+        "region_id", "node_id", "region_name", "entries", "customers", "amount"
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -301,3 +398,17 @@ def bank_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def bank_reallocation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: distinct closed stays and the median, 80th and 95th percentile of their length in days."""
     return reallocation_percentiles(_nodes(spark, data_dir), _regions(spark, data_dir))
+
+
+def bank_monthly_statements(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every customer's monthly statements for January to April 2020, replacing
+    earlier ones, and read them back."""
+    target = target or output_path(spark, data_dir, "monthly_statements")
+    statements = monthly_statements(_ledger(spark, data_dir))
+    statements.write.mode("overwrite").parquet(target)
+    return read_written(spark, target, statements.schema)
+
+
+def bank_ledger_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, customers and amount by the node each customer was on at the entry's date."""
+    return ledger_by_node(_ledger(spark, data_dir), _nodes(spark, data_dir), _regions(spark, data_dir))

@@ -17,7 +17,7 @@ owners), and salts that join because one cookie may have very many visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.codes import (
@@ -33,6 +33,7 @@ from custlytics.functions.numeric import round_percent, truncated_ratio
 from custlytics.operators.averages import per_entity_average
 from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
+from custlytics.operators.shares import with_share
 from custlytics.sources.tables import read_table
 
 #: Tasks that share the visits of one cookie.
@@ -296,6 +297,115 @@ def product_conversion(events: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def products_bought_together(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Pairs of products bought in one visit, and how much more often than by chance.
+
+    Visits with the same basket are counted together before any pairs are made,
+    so pairs grow with the number of different baskets, not with the visits.
+    """
+    products = product_pages(pages).select(F.col("page_id").alias("product_page"))
+    bought = F.when(F.col("event_type") == CART_ADD, F.col("product_page"))
+    baskets = (
+        events.where(F.col("event_type").isin(CART_ADD, PURCHASE_EVENT))
+        .join(products, F.col("page_id") == F.col("product_page"), "left")
+        .groupBy("visit_id")
+        .agg(
+            F.sort_array(F.collect_set(bought)).alias("basket"),
+            F.bool_or(F.col("event_type") == PURCHASE_EVENT).alias("purchased"),
+        )
+        .where("purchased")
+        .groupBy("basket")
+        .agg(F.count(F.lit(1)).alias("visits"))
+    )
+    # A product paired with itself gives the visits that buy it.
+    later = F.filter("basket", lambda page: page >= F.col("a"))
+    counts = (
+        baskets.select("basket", "visits", F.explode("basket").alias("a"))
+        .select("visits", "a", F.explode(later).alias("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("visits").alias("visits"))
+    )
+    of_product = counts.where("a = b").join(pages, F.col("a") == F.col("page_id"))
+    side = lambda s: of_product.select(
+        F.col("page_id").alias(f"page_id_{s}"), F.col("page_name").alias(f"product_{s}"), F.col("visits").alias(f"n_{s}")
+    )
+    by_chance = F.col("n_a").cast("double") * F.col("n_b")
+    return (
+        counts.where("a < b")
+        .join(side("a"), F.col("a") == F.col("page_id_a"))
+        .join(side("b"), F.col("b") == F.col("page_id_b"))
+        .withColumn("all_visits", baskets.agg(F.sum("visits")).scalar())
+        .select(
+            "page_id_a",
+            "page_id_b",
+            "product_a",
+            "product_b",
+            "visits",
+            (F.col("visits").cast("double") * F.col("all_visits") / by_chance).alias("lift"),
+        )
+    )
+
+
+def page_flow(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Steps from each page to the next one in a visit, entries and exits included.
+
+    A visit is first walked in stretches of a thousand sequence numbers, so a
+    very long one is spread over many tasks; only the ends of the stretches
+    then meet per visit.
+    """
+    names = pages.select("page_id", "page_name")
+    stretch = F.floor(F.col("sequence_number") / 1000).alias("stretch")
+    seen = (
+        events.join(names, "page_id", "left_semi")
+        .select("visit_id", stretch, "sequence_number", "page_id")
+        .repartition("visit_id", "stretch")
+        .distinct()
+    )
+    in_stretch = Window.partitionBy("visit_id", "stretch").orderBy("sequence_number")
+    walked = seen.select(
+        "visit_id",
+        "sequence_number",
+        "page_id",
+        F.lag("page_id").over(in_stretch).alias("before"),
+        F.lead("page_id").over(in_stretch).alias("after"),
+    )
+    inside = walked.where("before != page_id").select(
+        F.col("before").alias("from_page_id"), F.col("page_id").alias("to_page_id")
+    )
+    in_visit = Window.partitionBy("visit_id").orderBy("sequence_number")
+    ends = walked.where("before is null or after is null").select(
+        "page_id",
+        F.col("before").isNull().alias("starts"),
+        F.lag("page_id").over(in_visit).alias("earlier"),
+        F.lead("page_id").over(in_visit).isNull().alias("leaves"),
+    )
+    step = lambda a, b: F.struct(a.alias("from_page_id"), b.alias("to_page_id"))
+    page, none = F.col("page_id"), F.lit(None).cast("int")
+    between = ends.select(
+        F.inline(
+            F.array_compact(
+                F.array(
+                    F.when(F.col("starts") & ~F.col("earlier").eqNullSafe(page), step(F.col("earlier"), page)),
+                    F.when(F.col("leaves"), step(page, none)),
+                )
+            )
+        )
+    )
+    count = lambda steps: steps.groupBy("from_page_id", "to_page_id").agg(F.count(F.lit(1)).alias("steps"))
+    steps = (
+        count(inside)
+        .unionByName(count(between))
+        .groupBy("from_page_id", "to_page_id")
+        .agg(F.sum("steps").alias("steps"))
+    )
+    return (
+        with_share(steps, "steps", within=["from_page_id"], scale=2)
+        .join(names.toDF("from_page_id", "from_page"), "from_page_id", "left")
+        .join(names.toDF("to_page_id", "to_page"), "to_page_id", "left")
+        .select("from_page_id", "to_page_id", "from_page", "to_page", "steps", "pct")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -389,3 +499,13 @@ def web_product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, cart adds and purchases during each marketing campaign."""
     return campaign_funnel(read_table(spark, data_dir, "campaign_identifier"), _events(spark, data_dir))
+
+
+def web_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in one visit, and how much more often than by chance."""
+    return products_bought_together(_events(spark, data_dir), _pages(spark, data_dir))
+
+
+def web_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where visitors go next from every page, entries and exits included."""
+    return page_flow(_events(spark, data_dir), _pages(spark, data_dir))

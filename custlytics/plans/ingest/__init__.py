@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from custlytics.functions.codes import LEDGER_TYPES
+from custlytics.operators.ledger import normalise_txn_type
 from custlytics.operators.quality import missing_from, null_check, with_reason
 from custlytics.operators.tables import read_clean, read_quarantine, write_checked
 from custlytics.sources.schemas import SCHEMAS
@@ -65,11 +66,6 @@ def check_subscriptions(subscriptions: DataFrame, plans: DataFrame) -> DataFrame
     ).select(*SUBSCRIPTION_COLUMNS, "reason")
 
 
-def normalise_txn_type(txn_type: F.Column) -> F.Column:
-    """Transaction type without surrounding white space, in lower case."""
-    return F.lower(F.regexp_replace(txn_type, r"^\s+|\s+$", ""))
-
-
 def check_transactions(ledger: DataFrame) -> DataFrame:
     """Ledger entries with a normalised type, annotated with the first failed
     check: a null date, an unknown type, a missing or a non-positive amount."""

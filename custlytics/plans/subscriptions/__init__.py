@@ -25,6 +25,7 @@ from custlytics.functions.codes import ANNUAL, BASIC_MONTHLY, CHURN, PRO_MONTHLY
 from custlytics.functions.numeric import percent, round_percent, round_ratio
 from custlytics.operators.sequences import (
     date_rank_key,
+    key_date,
     key_tie,
     latest_state,
     ordered_states,
@@ -348,6 +349,117 @@ def monthly_revenue(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per month of first plan change: customers not in churn at the end of that
+    month and of every later one, up to the table's last month.
+
+    A customer counts only in months in which they leave or come back; running
+    sums over one row per cohort and month give the rest.
+    """
+    known = subscriptions.join(_plan_names(plans), "plan_id", "left_semi").where(_date().isNotNull())
+    latest = known.groupBy("customer_id", F.trunc("start_date", "month").alias("month")).agg(
+        F.max(date_rank_key(F.col("start_date"), F.col("plan_id"))).alias("k")
+    )
+    of_customer = Window.partitionBy("customer_id").orderBy("month")
+    stays = F.when(key_tie(F.col("k")) == CHURN, 0).otherwise(1)
+    steps = latest.select(
+        "month",
+        F.first("month").over(of_customer).alias("cohort_month"),
+        (stays - F.coalesce(F.lag(stays).over(of_customer), F.lit(0))).alias("change"),
+    )
+    is_new = F.when(F.col("month") == F.col("cohort_month"), 1).otherwise(0)
+    changes = steps.groupBy("cohort_month", "month").agg(
+        F.sum("change").alias("change"), F.sum(is_new).alias("new")
+    )
+    of_cohort = Window.partitionBy("cohort_month").orderBy("month")
+    last_month = changes.agg(F.max("month")).scalar()
+    since = lambda month: F.months_between(month, "cohort_month").cast("int")
+    until = F.coalesce(since(F.lead("month").over(of_cohort)) - 1, since(last_month))
+    spans = changes.select(
+        "cohort_month",
+        since(F.col("month")).alias("first"),
+        until.alias("until"),
+        F.sum("new").over(of_cohort).alias("cohort_size"),
+        F.sum("change").over(of_cohort).alias("retained"),
+    )
+    return spans.select(
+        "cohort_month",
+        F.explode(F.sequence("first", "until")).alias("months_since"),
+        "cohort_size",
+        "retained",
+        round_percent(F.col("retained"), F.col("cohort_size"), 1).alias("retained_pct"),
+    )
+
+
+def churn_risk(
+    subscriptions: DataFrame,
+    plans: DataFrame,
+    as_of: dt.date = YEAR_END,
+    horizon: int = 3,
+    history: int = 9,
+    prior_customers: int = 20,
+) -> DataFrame:
+    """Chance that each customer on a paid plan churns within ``horizon`` months.
+
+    The risk is how often customers churned who were as long on the same plan
+    at one of the ``history`` month ends that lie ``horizon`` months or more
+    before ``as_of``.  ``prior_customers`` at the overall rate are added to each
+    of these groups, so a small one is near that rate and one never seen has
+    it.  Rows after ``as_of`` are not read.
+    """
+    start = as_of.year * 12 + as_of.month - horizon - history
+    snapshots = [*month_ends(dt.date(start // 12, start % 12 + 1, 1), history), as_of]
+    known = subscriptions.join(_plan_names(plans), "plan_id", "left_semi").where(_date() <= F.lit(as_of))
+    key = date_rank_key(F.col("start_date"), F.col("plan_id"))
+    per_customer = known.groupBy("customer_id").agg(
+        *[F.max(F.when(_date() <= F.lit(s), key)).alias(f"k{i}") for i, s in enumerate(snapshots)],
+        *[
+            F.bool_or(
+                (F.col("plan_id") == CHURN)
+                & (_date() > F.lit(s))
+                & (_date() <= F.last_day(F.add_months(F.lit(s), horizon)))
+            ).alias(f"churned{i}")
+            for i, s in enumerate(snapshots)
+        ],
+    )
+    states = per_customer.select(
+        "customer_id",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(s).alias("snapshot"),
+                        key_tie(F.col(f"k{i}")).alias("plan_id"),
+                        F.floor(F.date_diff(F.lit(s), key_date(F.col(f"k{i}"))) / 30).alias("months"),
+                        F.col(f"churned{i}").cast("int").alias("churned"),
+                    )
+                    for i, s in enumerate(snapshots)
+                ]
+            )
+        ),
+    ).where(F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, ANNUAL))
+    groups = (
+        states.where(F.col("snapshot") < F.lit(as_of))
+        .groupBy("plan_id", "months")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("churned").alias("churned"))
+    )
+    overall = F.coalesce(groups.agg(F.sum("churned") / F.sum("n")).scalar(), F.lit(0.0))
+    seen = lambda c: F.coalesce(F.col(c), F.lit(0))
+    return (
+        states.where(F.col("snapshot") == F.lit(as_of))
+        .select("customer_id", "plan_id", "months")
+        .join(groups, ["plan_id", "months"], "left")
+        .withColumn("overall", overall)
+        .select(
+            "customer_id",
+            "plan_id",
+            ((seen("churned") + prior_customers * F.col("overall")) / (seen("n") + prior_customers)).alias(
+                "churn_risk"
+            ),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -445,3 +557,13 @@ def sub_plan_mix_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly recurring revenue per plan."""
     return monthly_revenue(*_inputs(spark, data_dir))
+
+
+def sub_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort that has not churned, month by month."""
+    return cohort_retention(*_inputs(spark, data_dir))
+
+
+def sub_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated risk of churn in the first quarter of 2021 for every paying customer."""
+    return churn_risk(*_inputs(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from custlytics.operators.quality import CLEAN, missing_from, with_reason, with_status
+from custlytics.plans.clickstream import visit_summary
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
@@ -321,3 +322,9 @@ def web_visits_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = spark.read.schema(schema).parquet(visits_by_month_stream(spark, data_dir))
     return out.select("month_number", "visits").orderBy(F.asc_nulls_last("month_number"))
+
+
+def web_visit_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the events ingestion to the end of its input and summarise every visit
+    over all stored events, quarantined ones included, so late events count."""
+    return visit_summary(_ingested(spark, data_dir), read_table(spark, data_dir, "users"))

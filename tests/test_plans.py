@@ -12,7 +12,8 @@ from custlytics.plans import all_report_sql
 DATA = os.path.join(data_root(), "sf0.001")
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 READ_ONLY = sorted(n for n in all_report_sql() if not n.startswith(("ingest_", "upsert_", "sales_clean"))
-                   and not n.endswith("_stream")) + ["web_visits_by_month_approx", "bank_reallocation_percentiles"]
+                   and not n.endswith("_stream")) + [
+                       "web_visits_by_month_approx", "bank_reallocation_percentiles", "sub_churn_risk"]
 
 
 def plan_text(df):
@@ -54,7 +55,7 @@ SORT_AGGREGATE_ALLOWED = {"web_visit_summary"}
 # Per-customer histories, per-visit purchase flags and shares within groups.
 WINDOW_ALLOWED = {
     "sub_churn_after_trial", "sub_downgrades", "sub_plan_after_trial", "sub_plan_mix_by_month_end",
-    "sub_monthly_revenue",
+    "sub_monthly_revenue", "sub_cohort_retention", "bank_ledger_by_node", "web_page_flow",
     "sub_plan_transitions", "sales_platform_share", "web_product_funnel",
     "web_product_funnel_any_add", "web_category_funnel", "web_product_conversion",
 }
