@@ -14,6 +14,8 @@ than its size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +65,31 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return computed(text)
 
 
+def quarter_counts(values: np.ndarray) -> np.ndarray:
+    """Population counts of the four quarters of each fingerprint."""
+    return np.bitwise_count(values.astype("<u8").view("<u2").reshape(-1, 4)).astype(np.int8)
+
+
+def near_pairs(one: np.ndarray, other: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``one`` and ``other`` of fingerprints up to ``max_bits`` apart, in batches.
+
+    Inside a tile the population counts of the fingerprints' quarters make
+    smaller tiles.  Two of them are skipped if their counts differ by more than
+    ``max_bits`` in all, as each differing bit changes one count by one.
+    """
+    cells, cell = np.unique(quarter_counts(one), axis=0, return_inverse=True)
+    other_cells, other_cell = np.unique(quarter_counts(other), axis=0, return_inverse=True)
+    in_order = np.argsort(cell, kind="stable")
+    for counts, rows in zip(cells, np.split(in_order, np.cumsum(np.bincount(cell))[:-1])):
+        near = np.abs(other_cells - counts).sum(axis=1) <= max_bits
+        columns = np.flatnonzero(near[other_cell])
+        step = max(1, BLOCK_PAIRS // max(1, len(columns)))
+        for at in range(0, len(rows), step):
+            block = one[rows[at : at + step], None] ^ other[columns]
+            a, b = np.nonzero(np.bitwise_count(block) <= max_bits)
+            yield rows[a + at], columns[b]
+
+
 def tile_links(one: np.ndarray, other: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Link what differs in ``max_bits`` at most between two tiles.
 
@@ -71,11 +98,8 @@ def tile_links(one: np.ndarray, other: np.ndarray, max_bits: int) -> tuple[np.nd
     """
     nodes = np.concatenate([one, other])
     root = np.arange(len(nodes))
-    rows = max(1, BLOCK_PAIRS // max(1, len(other)))
-    for at in range(0, len(one), rows):
-        block = one[at : at + rows, None] ^ other[None, :]
-        a, b = np.nonzero(np.bitwise_count(block) <= max_bits)
-        a, b = a + at, b + len(one)
+    for a, b in near_pairs(one, other, max_bits):
+        b = b + len(one)
         while True:
             a_root, b_root = root[a], root[b]
             apart = a_root != b_root

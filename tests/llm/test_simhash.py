@@ -2,7 +2,7 @@ import numpy as np
 import xxhash
 
 from custlytics.llm.components import connected_components
-from custlytics.llm.simhash import near_duplicates, near_links, one_of_each_group, tile_links
+from custlytics.llm.simhash import near_duplicates, near_links, near_pairs, one_of_each_group, tile_links
 from tests.llm.helpers import LOWER, WORDS, no_documents, odd_documents
 
 
@@ -72,3 +72,14 @@ def test_components_of_long_chains(spark):
     edges = spark.range(n).selectExpr("id * 7919 % 1009 as a", "(id + 1) * 7919 % 1009 as b")
     found = connected_components(edges).collect()
     assert len(found) == n + 1 and len({r.root for r in found}) == 1
+
+
+def test_near_pairs_misses_none():
+    rng = np.random.default_rng(5)
+    one = rng.integers(0, 1 << 64, 300, dtype=np.uint64)
+    flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (4, 300), dtype=np.uint64))
+    other = np.concatenate([one ^ flips, one ^ (flips & np.uint64(0xFFFFFFFF)), one[:5]])
+    found = {(a, b) for rows, columns in near_pairs(one, other, 3) for a, b in zip(rows.tolist(), columns.tolist())}
+    differing = np.bitwise_count(one[:, None] ^ other[None, :])
+    assert found == set(zip(*map(np.ndarray.tolist, np.nonzero(differing <= 3)))) and len(found) > 5
+    assert list(near_pairs(one[:0], other, 3)) == []
