@@ -207,3 +207,60 @@ def test_users_and_visits(spark, tmp_path):
         ("v", "x", 1, minute(1), minute(9), 2, 1, 1, 0, 0, False),
         ("w", "z", None, minute(5), minute(5), 1, 0, 0, 0, 0, False),
     ]
+
+
+def test_statements_and_ledger_by_node(spark, data_dir):
+    statements = [r for r in rows(spark, "bank_monthly_statements", data_dir) if r[0] == 1]
+    # January has 4 days at 0, 15 at 100, 5 at 150 and 7 at 120; March one at 120 and 30 at -80.
+    assert sorted(statements) == [
+        (1, D(2020, 1, 31), 0, 150, 30, 0, 120, 0, 99.68),
+        (1, D(2020, 2, 29), 120, 0, 0, 0, 120, 120, 120.0),
+        (1, D(2020, 3, 31), 120, 0, 0, 200, -80, -80, -73.55),
+        (1, D(2020, 4, 30), -80, 0, 0, 0, -80, -80, -80.0),
+    ]
+    assert rows(spark, "bank_ledger_by_node", data_dir) == [
+        (1, 1, "Highlands", 1, 1, 100), (1, 2, "Highlands", 3, 1, 280), (None, None, None, 4, 2, 126)
+    ]
+
+
+def test_cohorts(spark, data_dir):
+    got = rows(spark, "sub_cohort_retention", data_dir)
+    months = {D(2020, 1, 1): (13, 0), D(2020, 2, 1): (12, 1), D(2020, 12, 1): (2, 1)}
+    assert sorted(got) == [(c, i, 1, r, 100.0 * r) for c, (n, r) in months.items() for i in range(n)]
+
+
+def test_page_flow(spark, data_dir):
+    tea, checkout, done = "Green Tea", "Checkout", "Confirmation"
+    expected = [
+        (None, 3, None, tea, 3, 100.0), (3, 12, tea, checkout, 2, 66.67), (3, 13, tea, done, 1, 33.33),
+        (12, 13, checkout, done, 1, 50.0), (12, None, checkout, None, 1, 50.0), (13, None, done, None, 2, 100.0),
+    ]
+    assert rows(spark, "web_page_flow", data_dir) == sorted(expected, key=repr)
+
+
+def test_long_visit_flows_across_stretches(spark, tmp_path):
+    """A made-up visit of 2,500 events that alternates between two pages, but
+    stays on one where a thousand ends."""
+    page = lambda i: 3 if i in (999, 1000) or i % 2 else 4
+    t = dt.datetime(2020, 1, 1)
+    events = [{"visit_id": "v", "page_id": page(i), "event_type": 1, "sequence_number": i, "event_time": t}
+              for i in range(1, 2501)]
+    _write(tmp_path, "web_events", events, EVENTS)
+    names = [{"page_id": p, "page_name": n, "product_id": p} for p, n in ((3, "Green Tea"), (4, "Cocoa"))]
+    _write(tmp_path, "page_hierarchy", names, PAGES)
+    steps = {r[:2]: r[4] for r in rows(spark, "web_page_flow", str(tmp_path))}
+    # 999, 1000 and 1001 are one stay, which leaves 2,498 pages in the path.
+    assert steps == {(None, 3): 1, (3, 4): 1249, (4, 3): 1248, (4, None): 1}
+
+
+def test_baskets(spark, tmp_path):
+    """Made-up visits: one buys both products, one buys one, one buys neither
+    and one only fills its cart."""
+    visits = {"a": [(3, 2), (4, 2), (3, 2), (13, 3)], "b": [(3, 2), (None, 3)], "c": [(13, 3)], "d": [(3, 2), (4, 2)]}
+    t = dt.datetime(2020, 1, 1)
+    events = [{"visit_id": v, "page_id": p, "event_type": e, "sequence_number": i, "event_time": t}
+              for v, steps in visits.items() for i, (p, e) in enumerate(steps)]
+    _write(tmp_path, "web_events", events, EVENTS)
+    names = [(3, "Green Tea", 1), (4, "Cocoa", 2), (13, "Confirmation", None)]
+    _write(tmp_path, "page_hierarchy", [dict(zip(("page_id", "page_name", "product_id"), r)) for r in names], PAGES)
+    assert rows(spark, "web_products_bought_together", str(tmp_path)) == [(3, 4, "Green Tea", "Cocoa", 1, 1.5)]
