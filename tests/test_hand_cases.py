@@ -146,6 +146,14 @@ def test_sales(spark, data_dir):
     assert ("Retail", 202) in rows(spark, "sales_transactions_by_platform", data_dir)
     assert (2020, "Retail", 75.0, 2) in rows(spark, "sales_transaction_size", data_dir)
     assert rows(spark, "sales_demographic_share", data_dir) == [(2020, 33.5, 49.83, 16.67)]
+    assert rows(spark, "sales_by_region_month", data_dir) == [("NORTH", 6, 500), ("NORTH", 9, 100)]
+    assert rows(spark, "sales_retail_share_by_age", data_dir) == [
+        ("Retirees", "Retail", 299, 59.8), ("Young Adults", "Retail", 201, 40.2)
+    ]
+    assert rows(spark, "sales_retail_share_by_segment", data_dir, ordered=True) == [
+        ("Retirees", "Families", 299, 59.8), ("Young Adults", "Couples", 201, 40.2)
+    ]
+    assert ("region", "NORTH", 98, 48.76) in rows(spark, "sales_impact_by_dimension", data_dir)
     assert rows(spark, "sales_before_after_4w", data_dir) == [(98, 48.76)]
     assert rows(spark, "sales_before_after_12w", data_dir) == [(198, 98.51)]
     assert rows(spark, "sales_before_after_symmetric", data_dir) == [(2020, 98, 48.76)]

@@ -22,7 +22,7 @@ def _landing(scratch_dir):
     the oldest events (late rows)."""
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    for dim in ("page_hierarchy", "event_identifier"):
+    for dim in ("page_hierarchy", "event_identifier", "users"):
         shutil.copy(os.path.join(SOURCE, f"{dim}.parquet"), landing)
     events = pq.read_table(os.path.join(SOURCE, "web_events.parquet")).sort_by("event_time")
     n = events.num_rows
@@ -168,5 +168,7 @@ def test_table_stored_as_folder(spark, scratch_dir):
         assert _rows(by_type) == _rows(distinct.groupBy("event_type").count())
         by_month = streams.web_visits_by_month_stream(spark, landing)
         assert _rows(by_month) == _rows(clickstream.visits_by_month(events))
+        summary = streams.web_visit_summary_stream(spark, landing)
+        assert _rows(summary) == _rows(clickstream.visit_summary(events, read_table(spark, landing, "users")))
         clean = streams.ingest_web_events_stream(spark, landing)
         assert 0 < clean.count() <= distinct.count()
