@@ -1,13 +1,14 @@
 """Finding benchmark passages in documents.
 
-A benchmark item is cut into windows of consecutive words.  A window can only
-occur in a document that has all of its words, so its rarest word is enough to
-find candidates: documents are joined on that one word, the window is laid over the
-document at the matching place, and the words under it are compared in full.
-
-Words are ranked by how often they occur in all documents, which keeps the
-candidates few.  Only benchmark data is ever broadcast, in blocks of a fixed
-number of windows; more windows mean more blocks.
+A benchmark item is cut into windows of consecutive words, and a window into
+shingles of three.  A window can only occur in a document that has all of its
+shingles, so the prefix that the join needs is its rarest one: documents are
+joined on that shingle, the window is laid over the document at the matching
+place, and the words under it are compared in full.
+
+Shingles are ranked by how often they occur in all documents, which keeps the
+candidates few even where every word is frequent.  Only benchmark data is ever
+broadcast, in blocks of a fixed number of windows; more windows mean more blocks.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from custlytics.llm.frames import checkpoint, let, lower_ascii, read_text_table,
 SEPARATOR = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 WINDOW_WORDS = 13
+SHINGLE_WORDS = 3
 BLOCK_WINDOWS = 200_000
 
 
@@ -52,45 +54,63 @@ def item_windows(items: DataFrame, length: int) -> DataFrame:
     )
 
 
-def word_ranks(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often each word of ``vocabulary`` occurs in all documents."""
+def shingles(words: Column, length: int) -> Column:
+    """Hash of the ``length`` words from each word on; the last ones are shorter."""
+
+    def hashed(every: Column) -> Column:
+        following = lambda i: [F.get(every, i + k) for k in range(1, length)]
+        return F.transform(every, lambda word, i: F.xxhash64(word, *following(i)))
+
+    return let(words, hashed)
+
+
+def shingle_ranks(docs: DataFrame, vocabulary: DataFrame, length: int) -> DataFrame:
+    """How often each shingle of ``vocabulary`` occurs in all documents."""
     seen = (
-        docs.select(F.explode(pieces_of(F.col("text"))).alias("word"))
-        .join(F.broadcast(vocabulary), "word")
-        .groupBy("word")
+        docs.select(F.explode(shingles(pieces_of(F.col("text")), length)).alias("shingle"))
+        .join(F.broadcast(vocabulary), "shingle")
+        .groupBy("shingle")
         .count()
     )
-    return vocabulary.join(seen, "word", "left").na.fill(0, ["count"])
+    return vocabulary.join(seen, "shingle", "left").na.fill(0, ["count"])
 
 
-def with_rarest_word(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """Add to each window its rarest word and that word's place in it."""
-    places = windows.select("window_id", F.posexplode("window").alias("place", "word"))
-    ranks = word_ranks(docs, places.select("word").distinct())
+def with_rarest_shingle(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+    """Add to each window its rarest shingle and that shingle's place in it."""
+    places = (
+        windows.select(
+            "window_id",
+            F.size("window").alias("n"),
+            F.posexplode(shingles(F.col("window"), length)).alias("place", "shingle"),
+        )
+        .where(F.col("place") + length <= F.col("n"))
+        .drop("n")
+    )
+    ranks = shingle_ranks(docs, places.select("shingle").distinct(), length)
     rarest = (
-        places.join(ranks, "word")
+        places.join(ranks, "shingle")
         .groupBy("window_id")
-        .agg(F.min(F.struct("count", "word", "place")).alias("rarest"))
+        .agg(F.min(F.struct("count", "shingle", "place")).alias("rarest"))
     )
     return windows.join(rarest, "window_id").select(
-        "window_id", "window", "rarest.word", "rarest.place"
+        "window_id", "window", "rarest.shingle", "rarest.place"
     )
 
 
-def window_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def window_hits(docs: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
     """Where the windows occur: doc_id, text_hash, start, length, window_id.
 
-    Words travel alone to the join; the document's text comes back only for
+    Shingles travel alone to the join; the document's text comes back only for
     candidates, from which the words under each window are cut and compared.
     """
     text_hash = F.xxhash64("text").alias("text_hash")
-    words = docs.select("doc_id", text_hash, pieces_of(F.col("text")).alias("words"))
-    places = words.select(
-        "doc_id", "text_hash", F.size("words").alias("n"), F.posexplode("words").alias("at", "word")
+    hashes = shingles(pieces_of(F.col("text")), shingle_words).alias("hashes")
+    places = docs.select("doc_id", text_hash, hashes).select(
+        "doc_id", "text_hash", F.size("hashes").alias("n"), F.posexplode("hashes").alias("at", "shingle")
     )
     start, length = F.col("at") - F.col("place"), F.size("window")
     candidates = (
-        places.join(F.broadcast(windows), "word")
+        places.join(F.broadcast(windows), "shingle")
         .where((start >= 0) & (start + length <= F.col("n")))
         .groupBy(F.col("doc_id").alias("in_id"), F.col("text_hash").alias("in_hash"))
         .agg(
@@ -143,18 +163,20 @@ def benchmark_overlap(
     doc_id, text_hash, n_hit (words inside an item's window) and items (sorted
     ids, as strings) for the documents that have any.  Null and empty texts
     have no words and no hits.  Rows that repeat both doc_id and text give one
-    row; items that repeat count by id.
+    row; items that repeat count by id, and those without an id give hits alone.
     """
     windows = checkpoint(
         item_windows(items, length).withColumn("window_id", F.xxhash64("window"))
     )
-    n_blocks = max(1, -(-windows.count() // block))
-    blocks = [
-        windows.where(F.pmod("window_id", F.lit(n_blocks)) == i) for i in range(n_blocks)
-    ]
-    found = [
-        window_hits(docs, checkpoint(with_rarest_word(docs, part.drop("items")))) for part in blocks
-    ]
+    # Windows of fewer words than a shingle are shingles of their own length.
+    shingle_words = F.least(F.size("window"), F.lit(SHINGLE_WORDS))
+    found = []
+    for n_words, n_windows in windows.groupBy(shingle_words).count().collect() or [(1, 1)]:
+        n_blocks = -(-n_windows // block)
+        for i in range(n_blocks):
+            part = windows.where((shingle_words == n_words) & (F.pmod("window_id", F.lit(n_blocks)) == i))
+            chosen = checkpoint(with_rarest_shingle(docs, part.drop("items"), n_words))
+            found.append(window_hits(docs, chosen, n_words))
     hits = checkpoint(reduce(DataFrame.unionByName, found))
     items_found = (
         hits.select("doc_id", "text_hash", "window_id")
@@ -167,7 +189,7 @@ def benchmark_overlap(
         F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), "items"
     )
     same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash"))
-    return covered_words(hits).join(other, same).select("doc_id", "text_hash", "n_hit", "items")
+    return covered_words(hits).join(other, same, "left").select("doc_id", "text_hash", "n_hit", "items")
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def test_equals_brute_force(spark, block):
     assert got == {w for w in want if w[1]}
 
 
+def test_items_without_id_give_hits_alone(spark):
+    items = spark.createDataFrame([(None, PROSE)], "item_id long, text string")
+    found = benchmark_overlap(odd_documents(spark), items).where("doc_id = 1").first()
+    assert (found.n_hit, found["items"]) == (len(words(PROSE)), None)
+
+
 def test_verdicts_and_filter(spark):
     docs, items = odd_documents(spark), spark.createDataFrame(ITEMS, "item_id long, text string")
     judged = contamination(docs, items).collect()
