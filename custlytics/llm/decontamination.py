@@ -104,9 +104,17 @@ def window_hits(docs: DataFrame, windows: DataFrame, shingle_words: int) -> Data
     candidates, from which the words under each window are cut and compared.
     """
     text_hash = F.xxhash64("text").alias("text_hash")
-    hashes = shingles(pieces_of(F.col("text")), shingle_words).alias("hashes")
-    places = docs.select("doc_id", text_hash, hashes).select(
-        "doc_id", "text_hash", F.size("hashes").alias("n"), F.posexplode("hashes").alias("at", "shingle")
+
+    def placed(hashes: Column) -> Column:
+        place = lambda shingle, at: F.struct(
+            shingle.alias("shingle"), at.alias("at"), F.size(hashes).alias("n")
+        )
+        return F.transform(hashes, place)
+
+    # Unpacked from the expression itself: given a column, Spark would also test
+    # whether it is empty, and compute it twice.
+    places = docs.select("doc_id", text_hash, "text").select(
+        "doc_id", "text_hash", F.inline(let(shingles(pieces_of(F.col("text")), shingle_words), placed))
     )
     start, length = F.col("at") - F.col("place"), F.size("window")
     candidates = (
