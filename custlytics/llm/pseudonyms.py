@@ -5,6 +5,10 @@ is replaced by another value of the same format.  The replacement is a keyed
 permutation of the format's values, a Feistel network, so one value has the
 same pseudonym in every document and two values never share one; without the
 key it can't be undone.  Everything else in the text stays as it is.
+
+Numbers and words beside a value can look like parts of it.  So a value is
+looked for at every place where one may start, and if the longest reading there
+fails its check, shorter ones are tried.
 """
 
 from __future__ import annotations
@@ -29,11 +33,22 @@ FORMATS = {
     "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[A-Za-z0-9])",
     "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-    r"|[0-9]{2}([./-])[0-9]{2}\1[0-9]{4}(?![0-9])",
+    r"|[0-9]{2}(?<mark>[./-])[0-9]{2}\k<mark>[0-9]{4}(?![0-9])",
 }
 #: Values start where no longer value can have started.
 START = r"(?<![A-Za-z0-9._%+-])"
-ANY_VALUE = START + "(?:" + "|".join(FORMATS.values()) + ")"
+#: Matches the empty string before each value; group 1 is its longest reading.
+ANY_VALUE = START + "(?=(" + "|".join(FORMATS.values()) + "))"
+#: A value holds this many places where one may start at most: the groups of an account number.
+MOST_STARTS = 9
+#: Characters of an account number by country.
+IBAN_LENGTHS = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 "
+    "EE20 EG29 ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 "
+    "IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 "
+    "NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 "
+    "SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+)
 
 
 def permute(left: Column, right: Column, high: Column, low: Column, key: str, kind: str) -> Column:
@@ -106,14 +121,19 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def new_card(value: Column, key: str) -> Column:
-    """Another card number of the same length and first digit, with its own check digit."""
+    """Another card number of the same length and first digit, with its own check digit.
+
+    Four groups of four digits that are valid alone are a card with its
+    security code behind it, not a card of 19 digits.
+    """
 
     def permuted(digits: Column) -> Column:
         middle = permute_text(digits.substr(F.lit(2), F.length(digits) - 2), 10, key, "card")
         payload = F.concat(digits.substr(1, 1), middle)
         check = lambda p: (10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10
         number = let(payload, lambda p: F.concat(p, check(p).cast("string")))
-        return F.when(luhn_sum(digits) % 10 == 0, refill(value, "[0-9]", number))
+        with_code = value.rlike("^[0-9]{4}[ -].*[ -][0-9]{3}$") & (luhn_sum(digits.substr(1, 16)) % 10 == 0)
+        return F.when((luhn_sum(digits) % 10 == 0) & ~with_code, refill(value, "[0-9]", number))
 
     return let(digits_of(value), permuted)
 
@@ -132,7 +152,10 @@ def iban_remainder(bban: Column, country: Column, check: Column) -> Column:
 
 
 def new_iban(value: Column, key: str) -> Column:
-    """Another account of the same country and layout, with its own check digits."""
+    """Another account of the same country and layout, with its own check digits.
+
+    The number must have its country's length; unlisted countries may have any.
+    """
 
     def permuted(plain: Column) -> Column:
         country, check, bban = plain.substr(1, 2), plain.substr(3, 2), plain.substr(5, 99)
@@ -142,7 +165,9 @@ def new_iban(value: Column, key: str) -> Column:
             proof = F.lpad((98 - iban_remainder(new, country, F.lit("00"))).cast("string"), 2, "0")
             return refill(value, "[A-Z0-9]", F.concat(country, proof, new))
 
-        valid = iban_remainder(bban, country, check) == 1
+        lengths = F.lit(IBAN_LENGTHS)
+        whole = lengths.contains(F.concat(country, F.length(plain))) | ~lengths.contains(country)
+        valid = whole & (iban_remainder(bban, country, check) == 1)
         return F.when(valid, let(refill(bban, "[0-9]", digits), written))
 
     return let(F.replace(value, F.lit(" "), F.lit("")), permuted)
@@ -251,24 +276,87 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def valid_reading(longest: Column, key: str) -> Column:
+    """Struct of the longest valid value that ``longest`` starts with, as
+    ``old``, and its pseudonym ``new``, which is null if there is none."""
+
+    def shorter(parts: Column) -> Column:
+        return F.transform(
+            F.sequence(F.size(parts), F.lit(1)), lambda n: F.array_join(F.slice(parts, 1, n), "")
+        )
+
+    def tried(best: Column, value: Column) -> Column:
+        reading = F.struct(value.alias("old"), pseudonym(value, key).alias("new"))
+        return F.when(best["new"].isNull(), reading).otherwise(best)
+
+    none = F.struct(F.lit("").alias("old"), F.lit(None).cast("string").alias("new"))
+    return F.aggregate(let(F.split(longest, "(?=[ -])", -1), shorter), none, tried)
+
+
+def first_of_overlapping(spans: Column) -> Column:
+    """For each place where a value may start, whether it is outside the values before.
+
+    ``spans`` has the number of places that each place's value takes up, itself
+    included.  Written as one digit each, a pattern steps over them in order.
+    """
+    step = "|".join(f"{n}.{{{n - 1}}}" for n in range(1, MOST_STARTS + 1))
+    steps = F.regexp_extract_all(F.array_join(spans.cast("array<string>"), ""), F.lit(step), F.lit(0))
+    flags = F.array_join(F.transform(steps, lambda s: F.rpad(F.lit("1"), F.length(s), "0")), "")
+    return F.transform(F.regexp_extract_all(flags, F.lit("."), F.lit(0)), lambda flag: flag == "1")
+
+
 def pseudonymised(text: Column, key: str) -> Column:
     """Struct of the text with pseudonyms and the number of values replaced."""
 
-    def spliced(found: Column) -> Column:
-        new = F.transform(found, lambda value: pseudonym(value, key))
+    def spliced(pieces: Column) -> Column:
+        """``pieces`` has what is before the first place, then the text from each place to the next."""
+
+        def written(longest: Column, place: Column) -> Column:
+            """The text from this place on, up to a place after its value."""
+
+            def replaced(found: Column) -> Column:
+                def extended(span: Column, n: Column) -> Column:
+                    more = F.struct(
+                        F.concat(span["text"], F.get(pieces, place + n)).alias("text"), n.alias("places")
+                    )
+                    inside = found["new"].isNotNull() & (F.length(span["text"]) < F.length(found["old"]))
+                    return F.when(inside, more).otherwise(span)
+
+                own = F.struct(F.get(pieces, place + 1).alias("text"), F.lit(1).alias("places"))
+                further = F.array(*[F.lit(n) for n in range(2, MOST_STARTS + 1)])
 
-        def joined(names: Column) -> Column:
-            kept = F.zip_with(names, found, lambda name, value: F.coalesce(name, value))
-            between = F.split(text, ANY_VALUE, -1)
-            pieces = F.zip_with(between, kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-            count = F.size(F.filter(names, lambda name: name.isNotNull())).cast("long")
-            return F.struct(F.array_join(pieces, "").alias("text"), count.alias("replaced"))
+                def changed(span: Column) -> Column:
+                    rest = span["text"].substr(F.length(found["old"]) + 1, F.length(span["text"]))
+                    return F.struct(
+                        F.coalesce(F.concat(found["new"], rest), span["text"]).alias("text"),
+                        span["places"].alias("places"),
+                        found["new"].isNotNull().cast("long").alias("replaced"),
+                    )
+
+                return let(F.aggregate(further, own, extended), changed)
+
+            return let(valid_reading(longest, key), replaced)
+
+        def joined(places: Column) -> Column:
+            taken = F.zip_with(
+                places, first_of_overlapping(places["places"]), lambda p, first: F.when(first, p)
+            )
+            return let(F.filter(taken, lambda p: p.isNotNull()), summed)
+
+        def summed(taken: Column) -> Column:
+            count = F.aggregate(taken["replaced"], F.lit(0).cast("long"), lambda n, one: n + one)
+            before = pieces[0].substr(F.lit(2), F.length(pieces[0]))
+            return F.struct(
+                F.concat(before, F.array_join(taken["text"], "")).alias("text"), count.alias("replaced")
+            )
 
-        return let(new, joined)
+        longest = F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(1))
+        return let(F.transform(longest, written), joined)
 
-    found = F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0))
+    # The space makes a piece before a value at the very start, which split would leave out.
+    pieces = F.split(F.concat(F.lit(" "), text), ANY_VALUE, -1)
     unchanged = F.struct(text.alias("text"), F.lit(0).cast("long").alias("replaced"))
-    return F.when(text.rlike(ANY_VALUE), let(found, spliced)).otherwise(unchanged)
+    return F.when(text.rlike(ANY_VALUE), let(pieces, spliced)).otherwise(unchanged)
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

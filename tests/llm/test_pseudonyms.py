@@ -45,6 +45,25 @@ def test_invalid_values_stay(spark):
     assert replaced(spark, INVALID) == INVALID
 
 
+def test_values_are_found_beside_numbers_and_words(spark):
+    # All values are made up for the test.
+    card, phone, ssn = "4111 1111 1111 1111", "+49 1512 3456 7890", "123-45-6789"
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034"]
+    cases = [(card, "", after) for after in (" 123", " 003", "-123", " 1234", " 12/27")]
+    cases += [(card, before, "") for before in ("2027 ", "AB12 ", "1234 5678 ")]
+    cases += [(a, "", after) for a in accounts for after in (" EUR", " BIC", " EURO", " COBADEFFXXX", " 12", " EUR 2027")]
+    cases += [(phone, "", " 1234"), (phone, "", " 1234 5678")]
+    alone = dict(zip([card, phone, ssn, *accounts], replaced(spark, [card, phone, ssn, *accounts])))
+    assert all(new != old for old, new in alone.items())
+    got = replaced(spark, [before + value + after for value, before, after in cases])
+    assert got == [before + alone[value] + after for value, before, after in cases]
+    several = [f"{card} {ssn}", f"{accounts[0]} {accounts[2]} {card} 123, {phone} {card}"]
+    for text, new in zip(several, replaced(spark, several)):
+        for old in alone:
+            text = text.replace(old, alone[old])
+        assert new == text
+
+
 @pytest.mark.parametrize("high, low", [(1, 10), (189, 7), (32, 33)])
 def test_permutation(spark, high, low):
     n = F.col("id")
