@@ -152,6 +152,22 @@ def near_links(prints: DataFrame, max_bits: int, tile_rows: int = TILE_ROWS) ->
     return tiled.groupBy("pair").applyInPandas(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
+    """doc_id, the columns ``more``, fingerprint, root and component_id of each
+    row; root is a fingerprint that only one group has."""
+    prints = checkpoint(
+        docs.select("doc_id", *more, fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    )
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(near_links(distinct, max_bits))
+    rooted = distinct.join(
+        roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
+    ).withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    classes = rooted.join(groups, "root").select("fingerprint", "root", "component_id")
+    return prints.join(classes, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -163,38 +179,53 @@ def near_duplicates(
     Rows that repeat are in one group; a null doc_id never names a group unless
     all of its ids are null; an empty table gives no rows.
     """
-    prints = checkpoint(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_links(distinct, max_bits))
-    rooted = distinct.join(
-        roots.select(F.col("node").alias("fingerprint"), "root"), "fingerprint", "left"
-    ).withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one
-    with the smallest doc_id.  No column changes."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    by_id = checkpoint(
-        found.groupBy("doc_id").agg(
-            F.count("*").alias("n"),
-            F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays"),
-        )
+    with the smallest doc_id.  No column changes.
+
+    Ids may be null or repeat: a group without ids keeps a document too, and
+    different texts of one id stay if they are in different groups.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    found = checkpoint(
+        _grouped(docs, shingle_words, max_bits, text_hash).select("doc_id", "text_hash", "root", "component_id")
+    )
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    goes = found.where(~is_first).select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
+    # Groups in which several rows have the smallest id: the text with the smallest hash stays, once.
+    shared = checkpoint(
+        found.where(is_first)
+        .groupBy("root")
+        .agg(F.count("*").alias("n"), F.min("text_hash").alias("kept_hash"))
+        .where("n > 1")
+        .select(F.col("root").alias("shared_root"), "kept_hash")
     )
-    goes = by_id.where("not stays").select(F.col("doc_id").alias("gone_id"))
-    left = docs.join(goes, docs["doc_id"].eqNullSafe(goes["gone_id"]), "left_anti")
-    repeated = by_id.where("stays and n > 1").select(F.col("doc_id").alias("repeated_id"))
-    if repeated.isEmpty():
+    any_shared = not shared.isEmpty()
+    if any_shared:
+        rivals = checkpoint(
+            found.where(is_first)
+            .join(shared, F.col("root") == F.col("shared_root"))
+            .select("doc_id", "text_hash", (F.col("text_hash") == F.col("kept_hash")).alias("stays"))
+            .distinct()
+        )
+        goes = goes.union(rivals.where("not stays").select("doc_id", "text_hash"))
+    is_gone = docs["doc_id"].eqNullSafe(goes["gone_id"]) & (F.xxhash64(docs["text"]) == goes["gone_hash"])
+    left = docs.join(goes, is_gone, "left_anti")
+    if not any_shared:
         return left
-    # Ids that several rows share: one row of each stays.
-    is_repeated = left["doc_id"].eqNullSafe(repeated["repeated_id"])
+    repeated = rivals.where("stays").select(
+        F.col("doc_id").alias("repeated_id"), F.col("text_hash").alias("repeated_hash")
+    )
+    is_repeated = left["doc_id"].eqNullSafe(repeated["repeated_id"]) & (
+        F.xxhash64(left["text"]) == repeated["repeated_hash"]
+    )
     return left.join(repeated, is_repeated, "left_anti").unionByName(
-        left.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id"])
+        left.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "text"])
     )
 
 

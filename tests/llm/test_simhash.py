@@ -40,11 +40,21 @@ def test_odd_rows(spark):
     )
     left = one_of_each_group(docs)
     assert left.columns == docs.columns
-    kept = [r.doc_id for r in left.collect()]
-    assert len(kept) == len(set(kept)) and set(kept) == set(ids.values())
+    root_of = {(t.doc_id, t.text): root for t, root in zip(texts, roots)}
+    kept = [(root_of[r.doc_id, r.text], r.doc_id) for r in left.collect()]
+    assert sorted(kept, key=repr) == sorted(ids.items(), key=repr)
     assert near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_one_stays_of_near_texts_with_one_id(spark):
+    text = " ".join(f"word{i}" for i in range(3000))
+    docs = [(i, t) for i in (None, 5) for t in (text, text + " more", text, "short")]
+    for some in (docs, docs[:4], docs[4:]):
+        left = one_of_each_group(spark.createDataFrame(some, "doc_id long, text string")).collect()
+        assert sorted(r.text[:5] for r in left) == ["short", "word0"]
+        assert {r.doc_id for r in left} == {some[-1][0]}
+
+
 def test_tiles_find_all_groups(spark):
     rng = np.random.default_rng(1)
     seeds = rng.integers(0, 1 << 63, 40)
