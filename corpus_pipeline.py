@@ -27,9 +27,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as empty ones."""
-    found = language_of(F.col("text"), learn_prototypes(docs))
-    return docs.where(found["lang"] != UNKNOWN)
+    """Drop documents in which no language can be told, such as empty ones.
+
+    If no document is labelled, there are no languages to tell apart, and all
+    texts with a letter stay.
+    """
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_of(F.col("text"), prototypes)["lang"] != UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

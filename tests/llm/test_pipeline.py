@@ -1,8 +1,10 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_root
-from tests.llm.helpers import no_documents, odd_documents
+from tests.llm.helpers import no_documents, odd_documents, rows
 
 
 def test_stages_take_effect_and_keep_columns(spark, scratch_dir):
@@ -20,6 +22,12 @@ def test_stages_take_effect_and_keep_columns(spark, scratch_dir):
     assert kept and not kept & {2, 4, 5, 6}
 
 
+def test_documents_without_labels_stay(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows(kept) == rows(docs.where("trim(BOTH ' \t\n' FROM text) != ''"))
+
+
 def test_run(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     mixed = corpus_pipeline.run(spark, data_dir)
