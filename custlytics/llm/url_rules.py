@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from custlytics.llm.frames import lower_ascii, read_text_table
 
@@ -124,7 +125,10 @@ def judge_urls(
     )
     urls = urls.withColumn("key", spread)
     bounds = _range_bounds(urls)
-    page_id = urls.schema["page_id"].dataType.simpleString()
+    id_type = urls.schema["page_id"].dataType
+    # pandas would read whole numbers beside nulls as floats, which round large ids.
+    page_id = "string" if isinstance(id_type, IntegralType) else id_type.simpleString()
+    urls = urls.withColumn("page_id", F.col("page_id").cast(page_id))
     columns = ["part", "key", "is_url", "page_id", "host", "path", "rule", "verdict"]
     none = F.lit(None).cast("string")
     key = F.when(F.col("host") == "", "").otherwise(host_key(F.col("host")))
@@ -152,7 +156,7 @@ def judge_urls(
         .sortWithinPartitions("part", "key", "is_url", "path", "verdict")
         .mapInPandas(_sweep, f"page_id {page_id}, host string, path string, rule string, verdict string")
     )
-    return judged.fillna(default, ["verdict"])
+    return judged.withColumn("page_id", F.col("page_id").cast(id_type)).fillna(default, ["verdict"])
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

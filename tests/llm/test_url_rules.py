@@ -32,3 +32,12 @@ def test_equals_brute_force(spark):
     assert got == {i: judge(url) for i, url in enumerate(URLS * 40)}
     assert judge_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in judge_urls(pages, rules.limit(0), "block").collect()} == {"block"}
+
+
+def test_large_ids_stay_exact(spark):
+    ids = [None, *range(2**63 - 40, 2**63), *range(-(2**63), 40 - 2**63)]
+    pages = spark.createDataFrame([(i, "http://example.net/en/") for i in ids], "page_id long, url string")
+    rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
+    judged = judge_urls(pages, rules)
+    assert judged.schema["page_id"].dataType == pages.schema["page_id"].dataType
+    assert sorted((r.page_id for r in judged.collect()), key=repr) == sorted(ids, key=repr)
