@@ -40,11 +40,14 @@ def prose_weight(text: Column) -> Column:
 def sampling_key(doc_id: Column, weight: Column, seed: int) -> Column:
     """The document's exponential key as a whole number of KEY_BITS bits.
 
-    With u uniform from a hash of the id, -ln(u) / weight is exponential; its
-    distribution function at weight 1 spreads the keys evenly over the range.
+    With u uniform from a hash of the id, x = -ln(u) / weight is exponential.
+    x / (1 + x) keeps the order and spreads the keys of small and large weights
+    alike: for weights from 0.1 to 1 no part of the range has more than about
+    six times its share.
     """
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 11) + 1) / float(1 << 53)
-    return F.floor((1 - F.pow(u, 1 / weight)) * float((1 << KEY_BITS) - 1)).cast("long")
+    x = -F.ln(u) / weight
+    return F.floor(x / (1 + x) * float((1 << KEY_BITS) - 1)).cast("long")
 
 
 def cycled_weight(weights: Sequence[float]) -> Column:

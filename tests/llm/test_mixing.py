@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from custlytics.llm.mixing import mix_sources, mixed_documents
+from custlytics.llm.mixing import KEY_BITS, mix_sources, mixed_documents, sampling_key
 from tests.llm.helpers import WORDS, no_documents, odd_documents, rows
 
 
@@ -43,6 +43,15 @@ def test_sources_come_near_their_targets(spark):
     assert rows(mix_sources(docs.repartition(5))) == sorted(map(tuple, mix), key=repr)
 
 
+def test_keys_are_spread_for_all_weights(spark):
+    for weight in (0.1, 0.4, 1.0):
+        keys = spark.range(200_000).select(sampling_key(F.col("id"), F.lit(weight), 17).alias("key"))
+        assert keys.distinct().count() > 199_990
+        # Ranges of 1/65,536 with 3 keys on average.
+        largest = keys.groupBy(F.shiftright("key", KEY_BITS - 16)).count().agg(F.max("count")).first()[0]
+        assert largest < 60
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     mix = mix_sources(docs).collect()
