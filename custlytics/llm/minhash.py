@@ -8,7 +8,7 @@ share a bucket, which sets of the wanted similarity miss with a chance of one in
 a hundred million.
 
 A bucket makes not all pairs but a star: each member is compared with one hub, on
-the full sets.  (In a bucket of a few, each is a hub.)  The hub is the member that
+the full sets.  (Where only a few lie outside a bucket's largest group, each of them is a hub.)  The hub is the member that
 shares most buckets with others, so the original of many near copies is found
 before its copies.  Two members that both link with the hub are in one group.  A
 member that doesn't may still link with another one, but only if the two differ
@@ -34,8 +34,9 @@ MIN_PERCENT = 85
 BANDS, BAND_BINS = 42, 6
 BINS = BANDS * BAND_BINS
 SEED = 42
-#: Members of a bucket in which each is a hub.
-FEW = 8
+#: Members outside a bucket's largest group, up to which each of them is a hub in
+#: the first turn.  It doubles with each turn, so the turns are few.
+FEW = 32
 
 UPPER_TO_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
@@ -221,17 +222,27 @@ def differing_shingles(stars: DataFrame, min_percent: int) -> DataFrame:
 def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """set_id and root (one per group) of all ``sets``; groups are linked by pairs
     of similar sets that share a bucket of ``members`` (bucket, set_id)."""
-    links = None
+    links, most_hubs = None, FEW
     members = store(ranked(members).withColumn("root", F.col("set_id")))
     while True:
-        hubs = members.groupBy("bucket").agg(F.count("*").alias("size"), F.max("rank").alias("first"))
+        parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max("rank").alias("first"))
+        hubs = parts.groupBy("bucket").agg(
+            (F.sum("n") - F.max("n")).alias("outside"),
+            F.max(F.struct("n", "root"))["root"].alias("main"),
+            F.max("first").alias("first"),
+        )
         inside = members.join(hubs, "bucket")
-        few = inside.where(F.col("size") <= FEW).select("bucket", "set_id", "root")
-        others = few.toDF("bucket", "hub", "hub_root")
-        pairs = few.join(others, "bucket").where("hub < set_id and hub_root != root").select("hub", "set_id")
+        few = inside.where(F.col("outside") <= most_hubs)
+        outside = few.where("root != main").select("bucket", F.col("set_id").alias("hub"), F.col("root").alias("hub_root"))
+        pairs = (
+            few.select("bucket", "set_id", "root", "main")
+            .join(outside, "bucket")
+            .where("hub_root != root and (root = main or hub < set_id)")
+            .select(F.least("hub", "set_id").alias("hub"), F.greatest("hub", "set_id").alias("set_id"))
+        )
         # What one hub is compared with makes one bucket from now on.  All of it
         # ranks below the hub, so the hubs to come do too, and the turns end.
-        stars = inside.where((F.col("size") > FEW) & (F.col("rank") < F.col("first")))
+        stars = inside.where((F.col("outside") > most_hubs) & (F.col("rank") < F.col("first")))
         stars = store(stars.select(F.col("first.set_id").alias("hub"), "set_id", "rank").distinct())
         pairs = with_sets(pairs.union(stars.select("hub", "set_id")).distinct(), sets)
         found = pairs.where(similar(F.col("hub_shingles"), F.col("shingles"), min_percent)).select("hub", "set_id")
@@ -240,6 +251,7 @@ def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataF
         left = store(only_open(stars.withColumn("bucket", F.col("hub")).join(roots, "set_id")))
         if left.isEmpty():
             return roots
+        most_hubs *= 2
         members = store(only_open(differing_shingles(with_sets(left, sets), min_percent)))
 
 
