@@ -19,6 +19,7 @@ JOB_MODULES = (
     "custlytics.plans.clickstream",
     "custlytics.plans.ingest",
     "custlytics.streaming.clickstream",
+    "custlytics.streaming.daily",
 )
 PREFIXES = ("sub_", "bank_", "sales_", "web_", "ingest_", "upsert_")
 

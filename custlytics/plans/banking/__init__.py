@@ -10,8 +10,7 @@ else, including a null or misspelled type, counts as money in.
 At scale: every ledger report is one aggregation per customer (or per
 customer and month) that combines map-side, including the closing balances,
 which need neither a calendar join nor a window; node reports fold repeated
-stays with ``distinct`` before summing, and the percentiles keep a bounded
-sketch per region.
+stays with ``distinct`` before summing.
 """
 
 from __future__ import annotations
@@ -103,29 +102,70 @@ def reallocation_days(nodes: DataFrame, open_end: dt.date = OPEN_END) -> DataFra
 def reallocation_percentiles(
     nodes: DataFrame,
     regions: DataFrame,
-    percentages: tuple[float, ...] = (0.5, 0.8, 0.95),
-    accuracy: int = 10_000,
+    percentages: tuple[int, ...] = (50, 80, 95),
     open_end: dt.date = OPEN_END,
 ) -> DataFrame:
     """Per region: distinct closed stays and the median, 80th and 95th
-    percentile of their length in days.
+    percentile of their length in days, by nearest rank.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per region, so a
-    region holding most stays never has its values gathered in one place;
-    each percentile is a stay length whose rank is within
-    ``stays / accuracy`` of the exact nearest rank.
+    Stays are counted per region and length first.  A running sum over these
+    counts gives the exact rank of each length, with a row per length instead
+    of a row per stay.
     """
     closed = nodes.where(F.col("end_date").isNotNull() & (F.col("end_date") != F.lit(open_end)))
     stays = closed.select("customer_id", "region_id", "node_id", "start_date", "end_date").distinct()
-    days = F.datediff("end_date", "start_date")
-    per_region = _with_region(stays, regions).groupBy("region_name").agg(
-        F.count(F.lit(1)).alias("stays"),
-        F.percentile_approx(days, list(percentages), accuracy).alias("p"),
+    lengths = (
+        _with_region(stays, regions)
+        .groupBy("region_name", F.datediff("end_date", "start_date").alias("days"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    names = [f"p{round(p * 100)}_days" for p in percentages]
-    return per_region.select(
-        "region_name", "stays", *[F.col("p")[i].cast("int").alias(n) for i, n in enumerate(names)]
+    region = Window.partitionBy("region_name")
+    ranked = lengths.withColumn("up_to", F.sum("n").over(region.orderBy("days"))).withColumn(
+        "stays", F.sum("n").over(region)
     )
+    reached = lambda p: F.col("up_to") * 100 >= F.col("stays") * p
+    return ranked.groupBy("region_name", "stays").agg(
+        *[F.min(F.when(reached(p), F.col("days"))).alias(f"p{p}_days") for p in percentages]
+    )
+
+
+def node_occupancy(nodes: DataFrame) -> DataFrame:
+    """Customers on each node over time: one row per longest run of days with the
+    same number, and whether it is the node's peak.
+
+    A sweep: each customer's repeated, overlapping and touching stays on a node
+    are joined, then every stay adds one customer at its start and takes one at its
+    end.  These changes add up per node and day before they are put in order, so
+    a node costs a row per day on which its number changes, however many
+    customers it holds.
+    """
+    stays = nodes.where("end_date > start_date").select("region_id", "node_id", "customer_id", "start_date", "end_date")
+    so_far = Window.partitionBy("region_id", "node_id", "customer_id").orderBy("start_date")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max("end_date").over(before)
+    joined = (
+        stays.distinct()
+        .withColumn("starts", F.when(F.col("start_date") <= reached, 0).otherwise(1))
+        .withColumn("stay", F.sum("starts").over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("region_id", "node_id", "customer_id", "stay")
+        .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+    )
+    change = lambda day, n: F.struct(F.col(day).alias("day"), F.lit(n).alias("change"))
+    changes = (
+        joined.select("region_id", "node_id", F.inline(F.array(change("start_date", 1), change("end_date", -1))))
+        .groupBy("region_id", "node_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+    )
+    node = Window.partitionBy("region_id", "node_id")
+    runs = changes.select(
+        "region_id",
+        "node_id",
+        F.col("day").alias("start_date"),
+        F.lead("day").over(node.orderBy("day")).alias("end_date"),
+        F.sum("change").over(node.orderBy("day")).alias("customers"),
+    )
+    return runs.withColumn("is_peak", F.col("customers") == F.max("customers").over(node)).where("customers > 0")
 
 
 # ---------------------------------------------------------------- ledger
@@ -412,3 +452,8 @@ def bank_monthly_statements(spark: SparkSession, data_dir: str, target: str | No
 def bank_ledger_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, customers and amount by the node each customer was on at the entry's date."""
     return ledger_by_node(_ledger(spark, data_dir), _nodes(spark, data_dir), _regions(spark, data_dir))
+
+
+def bank_node_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers on each node over time, with its peaks."""
+    return node_occupancy(_nodes(spark, data_dir))

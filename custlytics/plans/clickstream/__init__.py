@@ -38,6 +38,7 @@ from custlytics.sources.tables import read_table
 
 #: Tasks that share the visits of one cookie.
 COOKIE_SALTS = 32
+VISIT_COUNTS = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
 
 
 def product_pages(pages: DataFrame) -> DataFrame:
@@ -148,29 +149,28 @@ def checkout_abandonment(events: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per visit with its user, time span and event counts, each event once.
+def visit_parts(events: DataFrame, *by: str) -> DataFrame:
+    """Counts and time span per visit and cookie, and per the columns ``by``, each
+    event once.  The rows of a visit merge with :func:`merge_visit_parts`.
 
     Events are shuffled once, by visit and thousands of its events, so that
     even a very long visit is spread over many tasks: there copies fold on the
-    event key and events on (visit, cookie).  Only those few rows per visit go
-    on to the last step, whose smallest-cookie choice needs a sort-based
-    aggregate.  Copies of an event are exact, so the cookie can ride along in
-    the event key.
+    event key and events on (visit, cookie).  Copies of an event are exact, so the
+    cookie can ride along in the event key.
     """
     t = F.col("event_type")
     stretch = F.floor(F.col("sequence_number") / 1000).alias("stretch")
     distinct_events = (
         events.select("*", stretch)
         .repartition("visit_id", "stretch")
-        .groupBy("visit_id", "stretch", "sequence_number", "cookie_id")
+        .groupBy("visit_id", "stretch", "sequence_number", "cookie_id", *by)
         .agg(
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
             F.max("event_type").alias("event_type"),
         )
     )
-    per_cookie = distinct_events.groupBy("visit_id", "stretch", "cookie_id").agg(
+    return distinct_events.groupBy("visit_id", "stretch", "cookie_id", *by).agg(
         F.min("first_time").alias("visit_start"),
         F.max("last_time").alias("visit_end"),
         F.count(F.lit(1)).alias("events"),
@@ -180,14 +180,25 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(t == AD_CLICK).alias("ad_clicks"),
         F.bool_or(F.coalesce(t == PURCHASE_EVENT, F.lit(False))).alias("purchase"),
     )
-    counts = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
-    visits = per_cookie.groupBy("visit_id").agg(
+
+
+def merge_visit_parts(parts: DataFrame) -> DataFrame:
+    """One row per visit of :func:`visit_parts`, with its smallest cookie.
+
+    Only a few rows per visit get here; the choice of a cookie needs a sort-based
+    aggregate.
+    """
+    return parts.groupBy("visit_id").agg(
         F.min("cookie_id").alias("cookie_id"),
         F.min("visit_start").alias("visit_start"),
         F.max("visit_end").alias("visit_end"),
-        *[F.sum(c).cast("long").alias(c) for c in counts],
+        *[F.sum(c).cast("long").alias(c) for c in VISIT_COUNTS],
         F.bool_or("purchase").alias("purchase"),
     )
+
+
+def with_visit_owner(visits: DataFrame, users: DataFrame) -> DataFrame:
+    """``visits`` with the user_id that has their cookie, null if none has."""
     cookie_owner = users.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(
         F.min("user_id").alias("user_id")
     )
@@ -203,11 +214,16 @@ def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
         "user_id",
         "visit_start",
         "visit_end",
-        *counts,
+        *VISIT_COUNTS,
         "purchase",
     )
 
 
+def visit_summary(events: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per visit with its user, time span and event counts, each event once."""
+    return with_visit_owner(merge_visit_parts(visit_parts(events)), users)
+
+
 def campaign_funnel(campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Visits that began during each campaign, with their cart adds and purchases.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlytics.functions.calendar import weekday_name
@@ -175,6 +175,80 @@ def impact_by_dimension(
     return change.orderBy(F.asc_nulls_last("change_pct"), "dimension", F.asc_nulls_last("value"))
 
 
+SUBTOTAL_COLUMNS = ("calendar_year", "region", "platform", "age_band")
+
+
+def subtotals(clean: DataFrame, columns: tuple[str, ...] = SUBTOTAL_COLUMNS) -> DataFrame:
+    """Sales and transactions for every combination of ``columns``, from all of them
+    down to none.  ``grouped_by`` names a row's columns, which tells a subtotal
+    from a null value.
+
+    The feed is summed once by all columns; only these few sums are added up again
+    for each of the combinations.
+    """
+    sums = [F.sum(c).cast("long").alias(c) for c in ("transactions", "sales")]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, c) for c in columns])
+    cube = clean.groupBy(*columns).agg(*sums).cube(*columns).agg(names.alias("grouped_by"), *sums)
+    return cube.select("grouped_by", *columns, "transactions", "sales")
+
+
+def change_vs_expected(clean: DataFrame, first: int = 13, change: int = 25, last: int = 37) -> DataFrame:
+    """Per region: sales from week ``change`` of the change year against what
+    earlier weeks predict, with the standard error of the difference.
+
+    The model has a level per week of the year and one slope per calendar year.
+    Least squares then have a closed form: the slope comes from deviations from
+    each week's means, and a week's level from its means.  Both are plain sums over
+    one row per region and week, so no matrix is built.
+    """
+    year, week, sales = F.col("calendar_year"), F.col("week_number"), F.col("sales")
+    weeks = (
+        clean.where(week.between(first, last) & (year <= CHANGE_YEAR))
+        .groupBy("region", "week_number", "calendar_year")
+        .agg(F.sum("sales").cast("long").alias("sales"))
+    )
+    is_compared = (year == CHANGE_YEAR) & (week >= change)
+    same_week = Window.partitionBy("region", "week_number")
+    mean = lambda value: F.avg(F.when(~is_compared, value)).over(same_week)
+    fitted = (
+        weeks.withColumn("is_compared", is_compared)
+        .withColumn("mean_year", mean(year))
+        .withColumn("mean_sales", mean(sales))
+        .withColumn("n", F.count_if(~is_compared).over(same_week))
+        .withColumn("x", year - F.col("mean_year"))
+        .withColumn("y", sales - F.col("mean_sales"))
+    )
+    over = lambda rows, value: F.sum(F.when(rows, value))
+    fit, compared = ~F.col("is_compared"), F.col("is_compared")
+    sums = fitted.groupBy("region").agg(
+        F.count_if(compared).alias("compared"),
+        F.count_if(compared & (F.col("n") > 0)).alias("known"),
+        over(compared, sales).alias("actual_sales"),
+        over(compared, F.col("mean_sales")).alias("level"),
+        over(compared, F.col("x")).alias("years_ahead"),
+        over(compared & (F.col("n") > 0), 1 / F.when(F.col("n") > 0, F.col("n"))).alias("level_variance"),
+        over(fit, F.col("x") * F.col("x")).alias("xx"),
+        over(fit, F.col("x") * F.col("y")).alias("xy"),
+        over(fit, F.col("y") * F.col("y")).alias("yy"),
+        (F.count_if(fit) - F.count_distinct(F.when(fit, week)) - 1).alias("freedom"),
+    )
+    is_known = (F.col("known") == F.col("compared")) & (F.col("xx") > 0)
+    slope = F.when(is_known, F.col("xy") / F.when(F.col("xx") > 0, F.col("xx")))
+    errors = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0)) / F.when(F.col("freedom") > 0, F.col("freedom"))
+    spread = F.col("compared") + F.col("level_variance") + F.col("years_ahead") ** 2 / F.when(F.col("xx") > 0, F.col("xx"))
+    return (
+        sums.where("compared > 0")
+        .withColumn("expected_sales", F.col("level") + slope * F.col("years_ahead"))
+        .select(
+            "region",
+            "actual_sales",
+            "expected_sales",
+            (F.col("actual_sales") - F.col("expected_sales")).alias("difference"),
+            F.sqrt(errors * spread).alias("std_error"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -295,3 +369,13 @@ def sales_impact_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     most negative first."""
     raw = read_table(spark, data_dir, "weekly_sales")
     return impact_by_dimension(clean_weekly_sales(raw, keep=["customer_type"]))
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and subtotals by year, region, platform and age band."""
+    return subtotals(_clean(spark, data_dir))
+
+
+def sales_change_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales after the change against what trend and season predict, per region."""
+    return change_vs_expected(_clean(spark, data_dir))

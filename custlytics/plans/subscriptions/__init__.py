@@ -35,6 +35,7 @@ from custlytics.operators.sequences import (
 )
 from custlytics.operators.shares import distinct_count, entity_share, with_share
 from custlytics.sources.tables import read_table
+from custlytics.sources.warehouse import output_path, read_written
 
 YEAR_START = dt.date(2020, 1, 1)
 YEAR_END = dt.date(2020, 12, 31)
@@ -460,6 +461,82 @@ def churn_risk(
     )
 
 
+# ---------------------------------------------------------------- survival and payments
+
+
+def _months(date: Column) -> Column:
+    return F.year(date) * 12 + F.month(date)
+
+
+def time_to_churn(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Share of customers still subscribed by months since their first paid plan,
+    per plan (a survival curve).
+
+    Customers who haven't churned count as at risk for as long as they were
+    observed, up to the latest date in the table.  A customer is one row after the
+    first aggregation, and the curve needs one row per plan and month.
+    """
+    known = known_plans(subscriptions, plans).where(_date().isNotNull())
+    latest = known.agg(F.max("start_date").alias("d")).scalar()
+    plan, date = F.col("plan_id"), _date()
+    paid = F.when(plan.isin(BASIC_MONTHLY, PRO_MONTHLY, ANNUAL), F.struct(date.alias("date"), (-plan).alias("plan")))
+    customers = (
+        known.groupBy("customer_id")
+        .agg(F.min(paid).alias("entry"), F.collect_set(F.when(plan == CHURN, date)).alias("churns"))
+        .where("entry is not null")
+        .withColumn("churn", F.array_min(F.filter("churns", lambda d: d >= F.col("entry.date"))))
+        .withColumn("latest", latest)
+    )
+    end = F.coalesce("churn", "latest")
+    durations = customers.groupBy(
+        (-F.col("entry.plan")).alias("plan_id"), (_months(end) - _months(F.col("entry.date"))).alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.count("churn").alias("churned"))
+    months = durations.groupBy("plan_id").agg(
+        F.explode(F.sequence(F.lit(0), F.max("months_since"))).alias("months_since")
+    )
+    from_now = Window.partitionBy("plan_id").orderBy(F.desc("months_since"))
+    so_far = Window.partitionBy("plan_id").orderBy("months_since")
+    return (
+        months.join(durations, ["plan_id", "months_since"], "left")
+        .withColumn("at_risk", F.sum("customers").over(from_now))
+        .withColumn("churned", F.coalesce("churned", F.lit(0).cast("long")))
+        .withColumn("subscribed_pct", 100 * F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far))
+        .join(_plan_names(plans), "plan_id")
+        .select("plan_id", "months_since", "plan_name", "at_risk", "churned", "subscribed_pct")
+    )
+
+
+def payments(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every amount each customer is charged: a plan's price on its first day, then
+    monthly (yearly for the annual plan) while it is in force.
+
+    Repeats and changes on one day fold first, so a customer's window holds a row
+    per day with a change.
+    """
+    prices = plans.select("plan_id", "plan_name", F.col("price").alias("amount"))
+    known = subscriptions.join(prices.select("plan_id"), "plan_id").where(_date().isNotNull())
+    latest = known.agg(F.max("start_date").alias("d")).scalar()
+    in_order = Window.partitionBy("customer_id").orderBy("start_date")
+    held = (
+        known.groupBy("customer_id", "start_date")
+        .agg(F.max("plan_id").alias("plan_id"))
+        .withColumn("until", F.coalesce(F.date_sub(F.lead("start_date").over(in_order), 1), latest))
+        .join(prices, "plan_id")
+        .where("amount > 0")
+    )
+    step = F.when(F.col("plan_id") == ANNUAL, 12).otherwise(1)
+    after = F.sequence(F.lit(0), _months(F.col("until")) - _months(_date()), step)
+    charged = F.filter(F.transform(after, lambda n: F.add_months("start_date", n)), lambda d: d <= F.col("until"))
+    return held.select("*", F.explode(charged).alias("payment_date")).select(
+        "customer_id",
+        "payment_date",
+        F.row_number().over(Window.partitionBy("customer_id").orderBy("payment_date")).alias("payment_number"),
+        "plan_id",
+        "plan_name",
+        "amount",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -567,3 +644,16 @@ def sub_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated risk of churn in the first quarter of 2021 for every paying customer."""
     return churn_risk(*_inputs(spark, data_dir))
+
+
+def sub_time_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share still subscribed by months since the first paid plan, per plan."""
+    return time_to_churn(*_inputs(spark, data_dir))
+
+
+def sub_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the payments table, replacing any earlier one, and read it back."""
+    target = target or output_path(spark, data_dir, "payments")
+    charged = payments(*_inputs(spark, data_dir))
+    charged.write.mode("overwrite").parquet(target)
+    return read_written(spark, target, charged.schema)

@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from custlytics.operators.quality import CLEAN, missing_from, with_reason, with_status
-from custlytics.plans.clickstream import visit_summary
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
+from custlytics.streaming.stored import EVENT_KEY, event_days, run_to_end, unseen_events, write_by_day
 
 # Version of the streaming logic.  Checkpoints and file-sink logs belong to
 # one version of a query, so both live under a folder named with it; a change
@@ -19,7 +19,6 @@ from custlytics.sources.warehouse import output_path, read_written
 # from state the new query cannot read.
 LOGIC_VERSION = 2
 
-EVENT_KEY = ["visit_id", "sequence_number"]
 EVENT_COLUMNS = ("visit_id", "sequence_number", "cookie_id", "page_id", "event_type", "event_time")
 
 
@@ -34,13 +33,6 @@ def _locations(
     return target, checkpoint
 
 
-def _run_to_end(query: StreamingQuery) -> None:
-    """Wait for a query with an ``availableNow`` trigger; raise its error, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def checked_events(events: DataFrame, pages: DataFrame, event_names: DataFrame) -> DataFrame:
     """Events annotated with ``reason`` (unknown page or unknown event type) and ``status``.
 
@@ -100,31 +92,14 @@ def _append_unseen(target: str, pages: DataFrame, event_names: DataFrame):
     """The micro-batch writer of table-backed de-duplication."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # Copies inside the batch fold map-side: every column is a key, so a
         # key repeated a billion times is one row before it is shuffled.
         declared = SCHEMAS["web_events"]
         typed = batch.select(*[F.col(c).cast(declared[c].dataType).alias(c) for c in EVENT_COLUMNS])
         events = typed.distinct().withColumn("event_date", F.to_date("event_time"))
-        # The batch's event days: at most one row per calendar day, so
-        # collecting them is bounded; they prune the stored table to the
-        # partitions this batch can collide with.
-        days = [r.event_date for r in events.select("event_date").distinct().collect()]
-        day = F.col("event_date")
-        on_days = day.isin([d for d in days if d is not None])
-        if None in days:
-            on_days = on_days | day.isNull()
-        stored = read_written(spark, target, _table_schema()).where(on_days)
-        seen = stored.select(*[F.col(c).alias(f"seen_{c}") for c in ("event_date", *EVENT_KEY)])
-        same_event = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in ("event_date", *EVENT_KEY)]
-        fresh = events.join(seen, same_event[0] & same_event[1] & same_event[2], "left_anti")
+        fresh = unseen_events(events, target, _table_schema(), event_days(events))
         checked = checked_events(fresh.drop("event_date"), pages, event_names)
-        (
-            checked.withColumn("event_date", F.to_date("event_time"))
-            .write.mode("append")
-            .partitionBy("status", "event_date")
-            .parquet(target)
-        )
+        write_by_day(checked.withColumn("event_date", F.to_date("event_time")), target, by=("status",))
 
     return write
 
@@ -180,7 +155,7 @@ def stream_checked_events(spark: SparkSession, data_dir: str, *args, dedup: str
     table and checkpoint.  Other arguments are those of the writers.
     """
     writer, target = _INGEST_WRITERS[dedup](spark, data_dir, *args, **kwargs)
-    _run_to_end(writer.trigger(availableNow=True).start())
+    run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
@@ -267,7 +242,7 @@ def events_by_type_stream(spark: SparkSession, data_dir: str, *args, **kwargs) -
     """Bring the running count of distinct events per event type up to date
     with every file present, and stop; returns the result table's path."""
     writer, target = _event_type_counts(spark, data_dir, *args, **kwargs)
-    _run_to_end(writer.trigger(availableNow=True).start())
+    run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
@@ -281,7 +256,7 @@ def visits_by_month_stream(spark: SparkSession, data_dir: str, *args, **kwargs)
     """Bring the running count of distinct visits per month of year up to date
     with every file present, and stop; returns the result table's path."""
     writer, target = _month_visit_counts(spark, data_dir, *args, **kwargs)
-    _run_to_end(writer.trigger(availableNow=True).start())
+    run_to_end(writer.trigger(availableNow=True).start())
     return target
 
 
@@ -322,9 +297,3 @@ def web_visits_by_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = spark.read.schema(schema).parquet(visits_by_month_stream(spark, data_dir))
     return out.select("month_number", "visits").orderBy(F.asc_nulls_last("month_number"))
-
-
-def web_visit_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the events ingestion to the end of its input and summarise every visit
-    over all stored events, quarantined ones included, so late events count."""
-    return visit_summary(_ingested(spark, data_dir), read_table(spark, data_dir, "users"))

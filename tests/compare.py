@@ -57,7 +57,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 9)
+        # Nine places, or thirteen digits of a number too large to have them.
+        return round(v, 9) if abs(v) < 10_000 else float(f"{v:.13g}")
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize()
     if isinstance(v, dt.datetime):

@@ -24,37 +24,3 @@ def test_within_two_percent(spark, dataset):
 def test_empty_input_has_no_rows(spark):
     events = spark.createDataFrame([], "visit_id string, event_time timestamp_ntz")
     assert visits_by_month_approx(events.select("visit_id", F.col("event_time"))).count() == 0
-
-
-@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
-def test_reallocation_percentiles_rank_error(spark, dataset):
-    import math
-
-    from custlytics.plans.banking import reallocation_percentiles
-
-    data_dir = os.path.join(data_root(), dataset)
-    nodes = read_table(spark, data_dir, "customer_nodes")
-    regions = read_table(spark, data_dir, "regions")
-    got = {r.region_name: r for r in reallocation_percentiles(nodes, regions).collect()}
-    stays = (
-        nodes.where(F.col("end_date").isNotNull() & (F.col("end_date") != F.lit("9999-12-31").cast("date")))
-        .select("customer_id", "region_id", "node_id", "start_date", "end_date")
-        .distinct()
-        .join(regions, "region_id")
-        .select("region_name", F.datediff("end_date", "start_date").alias("d"))
-        .collect()
-    )
-    by_region = {}
-    for r in stays:
-        by_region.setdefault(r.region_name, []).append(r.d)
-    assert set(got) == set(by_region)
-    for name, values in by_region.items():
-        values.sort()
-        n = len(values)
-        assert got[name].stays == n
-        for p, col in ((0.5, "p50_days"), (0.8, "p80_days"), (0.95, "p95_days")):
-            v = getattr(got[name], col)
-            slack = n / 10_000
-            below = sum(1 for x in values if x < v)
-            at_most = sum(1 for x in values if x <= v)
-            assert below <= math.ceil(p * n) - 1 + slack and at_most >= p * n - slack, (name, p, v)

@@ -8,7 +8,7 @@ from custlytics.catalog import job, jobs
 from custlytics.plans import all_report_sql
 
 # Jobs whose result is an estimate; tests check them against error bounds.
-ESTIMATES = {"web_visits_by_month_approx", "bank_reallocation_percentiles", "sub_churn_risk"}
+ESTIMATES = {"web_visits_by_month_approx", "sub_churn_risk"}
 
 
 def test_every_job_is_documented_and_checked():

@@ -13,7 +13,7 @@ DATA = os.path.join(data_root(), "sf0.001")
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 READ_ONLY = sorted(n for n in all_report_sql() if not n.startswith(("ingest_", "upsert_", "sales_clean"))
                    and not n.endswith("_stream")) + [
-                       "web_visits_by_month_approx", "bank_reallocation_percentiles", "sub_churn_risk"]
+                       "web_visits_by_month_approx", "sub_churn_risk"]
 
 
 def plan_text(df):
