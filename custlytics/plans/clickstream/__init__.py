@@ -17,6 +17,9 @@ owners), and salts that join because one cookie may have very many visits.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +38,7 @@ from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
 from custlytics.operators.shares import with_share
 from custlytics.sources.tables import read_table
+from custlytics.sources.warehouse import shared_root
 
 #: Tasks that share the visits of one cookie.
 COOKIE_SALTS = 32
@@ -422,6 +426,130 @@ def page_flow(events: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- paths
+
+
+START, PURCHASED, LEFT = "start", "purchase", "exit"
+
+
+def path_steps(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """How often visitors go from each page (or the start) to the next page, to a
+    purchase or to the exit: from_step, to_step, steps.
+
+    A visit's path ends before its first purchase; unknown pages and views of the
+    same page again are left out of it.
+    """
+    visit = Window.partitionBy("visit_id")
+    bought_at = F.min(F.when(F.col("event_type") == PURCHASE_EVENT, F.col("sequence_number")))
+    distinct_events = events.select("visit_id", "sequence_number", "page_id", "event_type").distinct()
+    known = pages.select("page_id").distinct()
+    views = (
+        distinct_events.withColumn("bought_at", bought_at.over(visit))
+        .where("bought_at is null or sequence_number < bought_at")
+        .join(known, "page_id")
+        .select("visit_id", F.col("sequence_number").cast("long").alias("place"), F.col("page_id").cast("string").alias("step"))
+    )
+    ends = distinct_events.groupBy("visit_id").agg(bought_at.isNotNull().alias("bought")).select(
+        "visit_id", F.lit(2**62).alias("place"), F.when(F.col("bought"), PURCHASED).otherwise(LEFT).alias("step")
+    )
+    before = F.lag("step", 1, START).over(visit.orderBy("place"))
+    steps = views.union(ends).select(before.alias("from_step"), F.col("step").alias("to_step"))
+    return steps.where("from_step != to_step").groupBy("from_step", "to_step").agg(F.count(F.lit(1)).alias("steps"))
+
+
+def chance_of_purchase(steps: dict[str, dict[str, int]], closed: str | None = None) -> float:
+    """Chance that a random walk from the start ends in a purchase, if every walk
+    that reaches ``closed`` leaves.
+
+    States are taken out one by one, each time sending the walks through a state on
+    to where they go from there, until only the start and the ends are left.
+    """
+    chances = {
+        state: {to: n / sum(following.values()) for to, n in following.items()}
+        for state, following in steps.items()
+        if state != closed
+    }
+    for state in [s for s in chances if s != START]:
+        onward = chances.pop(state)
+        leaves = 1 - onward.pop(state, 0.0)
+        for following in chances.values():
+            through = following.pop(state, 0.0) / leaves
+            for to, chance in onward.items():
+                following[to] = following.get(to, 0.0) + through * chance
+    onward = chances.get(START, {})
+    return onward.get(PURCHASED, 0.0) / (1 - onward.get(START, 0.0))
+
+
+def page_credit(events: DataFrame, pages: DataFrame) -> DataFrame:
+    """Purchases that would remain if every visitor reaching a page left the site.
+
+    Visits fold to the number of steps between each two pages.  Only these counts
+    reach the driver, at most the square of the number of pages in the site's map.
+    """
+    steps: dict[str, dict[str, int]] = {}
+    for row in path_steps(events, pages).collect():
+        steps.setdefault(row.from_step, {})[row.to_step] = row.steps
+    purchases = sum(following.get(PURCHASED, 0) for following in steps.values())
+    chance = chance_of_purchase(steps) if purchases else 1.0
+    rows = [
+        (int(page), purchases, purchases * chance_of_purchase(steps, page) / chance) for page in steps if page != START
+    ]
+    found = events.sparkSession.createDataFrame(rows, "page_id int, purchases long, purchases_without double")
+    return pages.select("page_id", "page_name").join(found, "page_id")
+
+
+def frequent_routes(events: DataFrame, pages: DataFrame, min_percent: int = 5) -> DataFrame:
+    """All sequences of two or more pages that at least ``min_percent`` of visits
+    view in that order, with any other views between.
+
+    Level by level, routes that are frequent grow by one page: for each visit that
+    takes a route, only the place where it is first complete matters.  A route
+    that isn't frequent has no frequent extension, and neither has one whose last
+    two pages aren't frequent in this order, so both are dropped at once.  A
+    visit's views are rows, so a very long visit is no larger a task than others.
+    """
+    spark = events.sparkSession
+    folder = f"{shared_root(spark)}/custlytics/routes-{uuid.uuid4().hex}"
+    visits = events.select(F.count_distinct("visit_id").alias("n")).first().n
+    views = (
+        events.where(F.col("event_type") == PAGE_VIEW)
+        .select("visit_id", "sequence_number", "page_id")
+        .distinct()
+        .join(pages.select("page_id").distinct(), "page_id")
+        .select("visit_id", F.col("page_id").alias("next_page"), F.col("sequence_number").alias("next_place"))
+    )
+    views.write.parquet(f"{folder}/views")
+    views = spark.read.schema(views.schema).parquet(f"{folder}/views")
+    route = F.col("next_page").cast("string")
+    taken = views.groupBy("visit_id", route.alias("route"), F.col("next_page").alias("page")).agg(
+        F.min("next_place").alias("place")
+    )
+    levels, pairs, length = [], None, 1
+    while True:
+        counts = taken.groupBy("route").agg(F.count(F.lit(1)).alias("visits"))
+        frequent = counts.where(F.col("visits") * 100 >= visits * min_percent)
+        path = f"{folder}/{length}"
+        taken.join(frequent, "route").write.parquet(path)
+        kept = spark.read.parquet(path)
+        found = kept.select("route", F.lit(length).alias("pages"), "visits").distinct()
+        if length > 1:
+            levels.append(found)
+        if length == 2:
+            two = F.split("route", ">")
+            pairs = found.select(two[0].cast("int").alias("page"), two[1].cast("int").alias("next_page"))
+        if kept.isEmpty():
+            break
+        grown = kept.join(views, "visit_id").where("next_place > place")
+        if pairs is not None:
+            grown = grown.join(pairs, ["page", "next_page"], "left_semi")
+        taken = grown.groupBy(
+            "visit_id", F.concat_ws(">", "route", route).alias("route"), F.col("next_page").alias("page")
+        ).agg(F.min("next_place").alias("place"))
+        length += 1
+    routes = reduce(DataFrame.union, levels) if levels else found.where("false")
+    return routes.withColumn("pct", round_percent(F.col("visits"), F.lit(visits), 2))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -525,3 +653,13 @@ def web_products_bought_together(spark: SparkSession, data_dir: str) -> DataFram
 def web_page_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visitors go next from every page, entries and exits included."""
     return page_flow(_events(spark, data_dir), _pages(spark, data_dir))
+
+
+def web_page_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many purchases each page is worth."""
+    return page_credit(_events(spark, data_dir), _pages(spark, data_dir))
+
+
+def web_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that at least 5% of visits take through the site."""
+    return frequent_routes(_events(spark, data_dir), _pages(spark, data_dir))

@@ -9,6 +9,8 @@ from custlytics.plans import all_report_sql
 
 # Jobs whose result is an estimate; tests check them against error bounds.
 ESTIMATES = {"web_visits_by_month_approx", "sub_churn_risk"}
+# Jobs compared with a plain form instead of a statement.
+PLAIN = {"web_page_credit", "web_frequent_routes"}
 
 
 def test_every_job_is_documented_and_checked():
@@ -16,7 +18,7 @@ def test_every_job_is_documented_and_checked():
     assert len(found) >= 73
     for name, fn in found.items():
         assert inspect.getdoc(fn), name
-        assert name in all_report_sql() or name in ESTIMATES, name
+        assert name in all_report_sql() or name in ESTIMATES | PLAIN, name
     assert set(all_report_sql()) <= set(found)
 
 
