@@ -29,7 +29,7 @@ from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
 from custlytics.streaming.stored import event_days, on_days, run_to_end, unseen_events, write_by_day
 
-SESSION_GAP = F.expr("INTERVAL 30 MINUTES")
+SESSION_GAP = "INTERVAL 30 MINUTES"
 CONVERSION_DAYS = 7
 
 
@@ -128,7 +128,7 @@ def web_visit_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered(rows: DataFrame, start: str, end: str, by: list[str]) -> DataFrame:
     """``rows`` with a number that grows wherever 30 minutes or more passed since the last one."""
     in_order = Window.partitionBy(*by).orderBy(start)
-    goes_on = F.col(start) - F.lag(end).over(in_order) < SESSION_GAP
+    goes_on = F.col(start) - F.lag(end).over(in_order) < F.expr(SESSION_GAP)
     return rows.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn(
         "session", F.sum("starts").over(in_order)
     )

@@ -1,16 +1,19 @@
 """Streaming jobs: copies count once, late rows count, and a restart picks
 up where the last run stopped."""
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
-from custlytics.plans import clickstream
+from custlytics.plans import clickstream, report_sql
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_table
 from custlytics.streaming import clickstream as streams
+from custlytics.streaming import daily
+from tests.compare import assert_matches
 from tests.conftest import data_root
 
 SOURCE = os.path.join(data_root(), "odd")
@@ -139,9 +142,6 @@ def test_table_mode_replayed_batch_adds_nothing(spark, scratch_dir):
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_table_mode_matches_sql(spark, scratch_dir, dataset):
-    from custlytics.plans import report_sql
-    from tests.compare import assert_matches
-
     data_dir = os.path.join(data_root(), dataset)
     target = streams.stream_checked_events(
         spark, data_dir, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "cp"), dedup="table"
@@ -168,7 +168,49 @@ def test_table_stored_as_folder(spark, scratch_dir):
         assert _rows(by_type) == _rows(distinct.groupBy("event_type").count())
         by_month = streams.web_visits_by_month_stream(spark, landing)
         assert _rows(by_month) == _rows(clickstream.visits_by_month(events))
-        summary = streams.web_visit_summary_stream(spark, landing)
+        summary = daily.web_visit_summary_stream(spark, landing)
         assert _rows(summary) == _rows(clickstream.visit_summary(events, read_table(spark, landing, "users")))
         clean = streams.ingest_web_events_stream(spark, landing)
         assert 0 < clean.count() <= distinct.count()
+
+
+@pytest.mark.parametrize("name", ["web_sessions_stream", "web_ad_conversions_stream"])
+def test_late_events_revise_earlier_results(spark, scratch_dir, name):
+    """After each arrival, late and redelivered events included, the result is that
+    of all events at rest; a run without new files changes nothing."""
+    landing, first, second = _landing(scratch_dir)
+    pq.write_table(first, os.path.join(landing, "web_events-1.parquet"))
+    everything = os.path.join(scratch_dir, "all")
+    os.makedirs(everything)
+    for arrived in (first, pa_concat(first, second)):
+        if arrived is not first:
+            pq.write_table(second, os.path.join(landing, "web_events-2.parquet"))
+        pq.write_table(arrived, os.path.join(everything, "web_events.parquet"))
+        for _ in range(2):
+            assert_matches(getattr(daily, name)(spark, landing), everything, report_sql(name))
+
+
+def test_sessions_join_over_midnight_and_late_events(spark, scratch_dir):
+    """Events made up for the test: a late one closes the gap between two sessions."""
+    at = lambda day, time: dt.datetime.fromisoformat(f"2020-01-0{day}T{time}")
+    row = lambda visit, number, kind, time: (visit, "c1", 1, kind, number, time)
+    early = [row("a", 1, 1, at(1, "23:40")), row("a", 2, 2, at(2, "00:09")), row("b", 1, 3, at(2, "01:00"))]
+    late = [row("b", 0, 1, at(2, "00:38")), early[0]]
+    for number, rows in enumerate((early, late)):
+        spark.createDataFrame(rows, SCHEMAS["web_events"]).coalesce(1).write.parquet(f"{scratch_dir}/web_events-{number}.parquet")
+        found = [tuple(r)[1:] for r in daily.web_sessions_stream(spark, scratch_dir).orderBy("session_start").collect()]
+        if number == 0:
+            assert [r[:4] for r in found] == [(at(1, "23:40"), at(2, "00:09"), 2, 1), (at(2, "01:00"), at(2, "01:00"), 1, 1)]
+    assert found == [(at(1, "23:40"), at(2, "01:00"), 4, 2, 2, 1, True)]
+
+
+def test_ingestion_writes_few_files(spark, scratch_dir):
+    """A day gets a few files at most, however many tasks the batch had."""
+    target = os.path.join(scratch_dir, "events")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        streams.stream_checked_events(spark, SOURCE, target, os.path.join(scratch_dir, "cp"), dedup="table")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    per_folder = [sum(f.endswith(".parquet") for f in files) for _, _, files in os.walk(target)]
+    assert 0 < max(per_folder) <= 2
