@@ -13,6 +13,8 @@ fails its check, shorter ones are tried.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,24 @@ from custlytics.llm.frames import let, read_text_table
 ROUNDS = 8
 KEY_SETTING = "spark.custlytics.pseudonym.key"
 
+#: A number written in parts doesn't start within a longer one.
+WHOLE = r"(?<![0-9][._%+-])"
 #: What each kind of value looks like, before it is validated.
 FORMATS = {
-    "email": r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "phone": r"(?:\+1[ .-]?)?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+    "phone": WHOLE + r"(?:(?:\+1[ .-]?)?\([0-9]{3}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
     r"|(?:\+1[ .-]?)?[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"
-    r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?!\.?[0-9])",
+    r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{2,4}){2,4}(?!\.?[0-9]))",
     "card": r"[0-9]{13,19}(?![A-Za-z0-9])|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?(?![A-Za-z0-9])"
     r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![A-Za-z0-9])",
-    "ip": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[A-Za-z0-9])",
-    "ssn": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-    r"|[0-9]{2}(?<mark>[./-])[0-9]{2}\k<mark>[0-9]{4}(?![0-9])",
+    "ip": WHOLE + r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[A-Za-z0-9])",
+    "ssn": WHOLE + r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "date": WHOLE + r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+    r"|[0-9]{2}(?<mark>[./-])[0-9]{2}\k<mark>[0-9]{4}(?![0-9]))",
 }
-#: Values start where no longer value can have started.
-START = r"(?<![A-Za-z0-9._%+-])"
+#: No value starts within a word or number; some formats ask for more.
+START = r"(?<![A-Za-z0-9])"
 #: Matches the empty string before each value; group 1 is its longest reading.
 ANY_VALUE = START + "(?=(" + "|".join(FORMATS.values()) + "))"
 #: A value holds this many places where one may start at most: the groups of an account number.
@@ -244,15 +248,21 @@ def new_date(value: Column, key: str) -> Column:
 
 
 def new_email(value: Column, key: str) -> Column:
-    """Another mailbox of the same domain; case doesn't matter to the pairing."""
+    """Another mailbox of the same domain; case doesn't matter to the pairing.
+
+    A mailbox with other letters than A-Z is replaced by one of plain letters and
+    digits, with the prefix that such names have in domains.
+    """
     box = F.substring_index(value, "@", 1)
+    encoded = F.lower(F.hex(F.encode(F.lower(box), "UTF-8")))
+    foreign = F.concat(F.lit("xn--"), permute_text(encoded, 36, key, "email in other letters"))
     chars = permute_text(
         F.lower(F.regexp_replace(box, "[^A-Za-z0-9]", "")), 36, key, "email"
     )
     chars = F.when(box == F.upper(box), F.upper(chars)).otherwise(chars)
-    return F.concat(
-        refill(box, "[A-Za-z0-9]", chars), value.substr(F.length(box) + 1, F.length(value))
-    )
+    is_plain = F.length(box) == F.octet_length(box)
+    new = F.when(is_plain, refill(box, "[A-Za-z0-9]", chars)).otherwise(foreign)
+    return F.concat(new, value.substr(F.length(box) + 1, F.length(value)))
 
 
 MAKERS = {
@@ -305,7 +315,7 @@ def first_of_overlapping(spans: Column) -> Column:
     return F.transform(F.regexp_extract_all(flags, F.lit("."), F.lit(0)), lambda flag: flag == "1")
 
 
-def pseudonymised(text: Column, key: str) -> Column:
+def pseudonymised(text: Column, key: Column) -> Column:
     """Struct of the text with pseudonyms and the number of values replaced."""
 
     def spliced(pieces: Column) -> Column:
@@ -359,25 +369,46 @@ def pseudonymised(text: Column, key: str) -> Column:
     return F.when(text.rlike(ANY_VALUE), let(pieces, spliced)).otherwise(unchanged)
 
 
+def with_new_text(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with the column new, a struct as :func:`pseudonymised` gives it.
+
+    The key comes from a table of one row, so that plans and event logs, which
+    show literals, don't give it away.
+    """
+    name = "pseudonym key"
+    while name in docs.columns:
+        name += "_"
+    secret = docs.sparkSession.createDataFrame([(key,)], "value string").scalar()
+    keyed = docs.withColumn(name, secret)
+    return keyed.select(*docs.columns, pseudonymised(F.col("text"), F.col(f"`{name}`")).alias("new"))
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in the column text; no other column changes.
 
     Null and empty texts stay; rows that repeat stay equal; an empty table
-    stays empty.
+    stays empty.  Texts of any length are searched whole.
     """
-    return docs.withColumn("text", pseudonymised(F.col("text"), key)["text"])
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    found = with_new_text(docs.select("text", F.struct(*others).alias("others")), key)
+    return found.select(
+        *[F.col("new.text") if name == "text" else F.col(f"others.`{name}`") for name in docs.columns]
+    )
 
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret key from the session's setting ``spark.custlytics.pseudonym.key``.
 
-    The default only serves trials: whoever knows the key can undo pseudonyms.
+    Without it a key for trials is used, with a warning: whoever knows the key can
+    undo pseudonyms.
     """
-    return spark.conf.get(KEY_SETTING, "trial-key")
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: pseudonyms made with the trial key can be undone", stacklevel=2)
+    return key or "trial-key"
 
 
 def document_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms, and how many values were replaced."""
-    docs = read_text_table(spark, data_dir, "documents")
-    new = pseudonymised(F.col("text"), pseudonym_key(spark)).alias("new")
-    return docs.select("doc_id", new).select("doc_id", "new.text", "new.replaced")
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_new_text(docs, pseudonym_key(spark)).select("doc_id", "new.text", "new.replaced")

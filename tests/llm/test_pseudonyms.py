@@ -64,6 +64,32 @@ def test_values_are_found_beside_numbers_and_words(spark):
         assert new == text
 
 
+def test_values_are_found_after_any_mark(spark):
+    values = [value for value, _ in VALID.values()]
+    alone = replaced(spark, values)
+    marks = [c for c in map(chr, range(33, 127)) if not c.isalnum()] + ["é", "İ", "ID_", "No.", "x-"]
+    for kind, value, new in zip(VALID, values, alone):
+        # A mailbox may itself begin with these, and + before digits is a phone number's.
+        fits = [m for m in marks if not (kind == "email" and (m[-1] in "._%+-" or m.isalpha())) and m != "+"]
+        assert replaced(spark, [m + value for m in fits]) == [m + new for m in fits], kind
+
+
+def test_mailboxes_of_other_letters_are_replaced_whole(spark):
+    # Addresses made up for the test.
+    new = replaced(spark, ["jürgen@x.example", "To: Jürgen@x.example!", "jurgen@x.example", "é.jo@x.example"])
+    assert re.fullmatch(r"xn--[a-z0-9]+@x\.example", new[0]) and new[1] == f"To: {new[0]}!"
+    assert len(set(new)) == 4 and "jo" not in new[3].split("@")[0].split("--")[0]
+
+
+def test_key_is_in_no_plan(spark, capsys):
+    docs = spark.createDataFrame([(1, "4111111111111111")], "doc_id int, text string")
+    found = pseudonymise(docs, "a-very-secret-key")
+    found.collect()
+    found.explain("extended")
+    found.explain("codegen")
+    assert "a-very-secret-key" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("high, low", [(1, 10), (189, 7), (32, 33)])
 def test_permutation(spark, high, low):
     n = F.col("id")
