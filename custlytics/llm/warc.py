@@ -13,23 +13,28 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Elements whose content is no text of the page, comments and declarations.
-HIDDEN = re.compile(
-    r"<(script|style|noscript|template|svg|head)\b.*?</\1\s*>|<!--.*?-->|<![^>]*>", re.S | re.I
+#: Elements whose content is no text of the page.  Browsers take what follows an
+#: unclosed one of the first two for its content.
+HIDDEN = ("script", "style", "noscript", "template", "svg")
+TO_THE_END = ("script", "style", "title")
+#: Elements that begin and end a line.
+BREAKS = set(
+    "address article aside blockquote br div dd dl dt footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p "
+    "pre section table td th tr ul".split()
 )
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-BREAK = re.compile(
-    r"</?(?:address|article|aside|blockquote|br|div|dd|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
-    r"|pre|section|table|td|th|tr|ul)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>",
-    re.I,
-)
-TAG = re.compile(r"</?[a-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
+TAG_NAME = re.compile(r"</?([a-z][^\s/>]*)", re.I)
+TAG_REST = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([A-Za-z0-9_.:-]+)", re.I)
+#: Media types, besides text/..., whose payload is text.
+TEXT_TYPES = re.compile(r"(?:text/.*|application/(?:.*\+)?(?:xhtml|xml|json|javascript).*)?", re.I)
+#: A compressed page that unpacks to more than this is no page.
+MOST_BYTES = 1 << 28
 
 DERIVED = (
     "record_id string, type string, refers_to string, target_uri string, date string, "
@@ -37,14 +42,100 @@ DERIVED = (
 )
 
 
+def end_of(page: str, name: str, start: int) -> re.Match | None:
+    """The closing tag of element ``name`` after ``start``."""
+    return re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, start)
+
+
 def plain_text(page: str) -> str:
-    """The visible text of an HTML page, title first, one line per block."""
-    title = TITLE.search(page)
-    body = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page)))
-    lines = (" ".join(html.unescape(line).split()) for line in [title[1] if title else "", *body.split("\n")])
+    """The visible text of an HTML page, title first, one line per block.
+
+    The page is read once from start to end.  A search that finds no end isn't
+    made again, so the time grows in proportion to any page, however broken.
+    """
+    title, parts, at, unclosed = None, [], 0, set()
+    while (tag := page.find("<", at)) >= 0:
+        parts.append(page[at:tag])
+        name = TAG_NAME.match(page, tag)
+        if page.startswith(("<!", "<?"), tag):
+            mark = "-->" if page.startswith("<!--", tag) else ">"
+            end = page.find(mark, tag + 2)
+            at = len(page) if end < 0 else end + len(mark)
+            parts.append(" ")
+            continue
+        if not name:
+            parts.append("<")
+            at = tag + 1
+            continue
+        rest = TAG_REST.match(page, name.end())
+        if not rest:  # The tag goes on to the end of the page.
+            at = len(page)
+            break
+        at, element = rest.end(), name[1].lower()
+        if element in BREAKS:
+            parts.append("\n")
+        opens = page[tag + 1] != "/" and not rest[0].endswith("/>")
+        if opens and element in (*HIDDEN, "title") and element not in unclosed:
+            end = end_of(page, element, at)
+            if end is None and element not in TO_THE_END:
+                unclosed.add(element)
+                continue
+            content = page[at : end.start() if end else len(page)]
+            if element == "title" and title is None:
+                title = content
+            at = end.end() if end else len(page)
+            parts.append(" ")
+    parts.append(page[at:])
+    lines = (" ".join(html.unescape(line).split()) for line in [title or "", *"".join(parts).split("\n")])
     return "\n".join(line for line in lines if line)
 
 
+def unchunked(payload: bytes) -> bytes:
+    """A body sent in chunks as one piece; as it is if it has no such form."""
+    pieces, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]{0,4096}\r?\n").match(payload, at):
+        length = int(size[1], 16)
+        pieces.append(payload[size.end() : size.end() + length])
+        at = size.end() + length
+        at += 2 if payload.startswith(b"\r\n", at) else 1
+        if not length:
+            break
+    return b"".join(pieces) if pieces else payload
+
+
+def unpacked(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The page as the server meant it; null if it can't be unpacked."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        payload = unchunked(payload)
+    coding = headers.get("content-encoding", "").strip().lower()
+    if coding in ("", "identity"):
+        return payload
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        return None
+    for bits in (47, -15):  # With a header, or without one as some servers send it.
+        try:
+            unpacking = zlib.decompressobj(bits)
+            page = unpacking.decompress(payload, MOST_BYTES)
+            return None if unpacking.unconsumed_tail else page
+        except zlib.error:
+            continue
+    # Crawlers often store the unpacked page with the old header.
+    return payload
+
+
+def decoded(page: bytes, kind: str) -> str:
+    """``page`` in the charset that its header or first kilobyte names, else in
+    UTF-8, else in the charset it names further on."""
+    early = CHARSET.search(kind.encode()) or CHARSET.search(page[:1024])
+    for charset, errors in ((early, "replace"), (None, "strict"), (CHARSET.search(page), "replace")):
+        if charset or errors == "strict":
+            try:
+                return page.decode(charset[1].decode() if charset else "utf-8", errors)
+            except (LookupError, UnicodeError):
+                continue
+    return page.decode("utf-8", "replace")
+
+
 def digest(block: bytes) -> str:
     """A labelled digest as WARC headers write it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -71,7 +162,10 @@ def write_record(headers: dict[str, str], block: bytes) -> bytes:
 
 
 def derive(record: bytes | None) -> list[tuple]:
-    """The metadata and conversion records of one response; none for anything else."""
+    """The metadata and conversion records of one response; none for anything else.
+
+    Images and other payloads without text have a metadata record only.
+    """
     version, source = parse_headers((split := split_head(record or b""))[0])
     if not version.startswith("WARC/") or source.get("warc-type", "").lower() != "response":
         return []
@@ -80,21 +174,19 @@ def derive(record: bytes | None) -> list[tuple]:
     http, payload = split_head(block)
     status, answer = parse_headers(http)
     kind = answer.get("content-type", "")
-    named = CHARSET.search(kind.encode()) or CHARSET.search(payload[:1024])
-    try:
-        page = payload.decode(named[1].decode() if named else "utf-8", "replace")
-    except LookupError:
-        page = payload.decode("utf-8", "replace")
+    is_text = TEXT_TYPES.fullmatch(kind.partition(";")[0].strip())
+    body = unpacked(payload, answer) if is_text else None
     source_id = source.get("warc-record-id", "")
     source_digest = source.get("warc-payload-digest") or digest(payload)
     facts = {"http-status": " ".join(status.split()[1:2]), "content-type": kind, "payload-bytes": str(len(payload))}
     facts |= {f"http-{name}": answer[name] for name in ("last-modified", "etag", "content-language") if name in answer}
-    text = plain_text(page) if "html" in kind.lower() or not kind else page
+    derived = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts.items()))]
+    if body is not None:
+        page = decoded(body, kind)
+        text = plain_text(page) if "html" in kind.lower() or not kind else page
+        derived.append(("conversion", "text/plain; charset=utf-8", text))
     made = []
-    for type_, media, content in (
-        ("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in facts.items())),
-        ("conversion", "text/plain; charset=utf-8", text),
-    ):
+    for type_, media, content in derived:
         data = content.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {type_}')}>"
         headers = {
@@ -131,7 +223,8 @@ def derive_records(responses: DataFrame, key: str) -> DataFrame:
     type, refers_to, target_uri, date, source_digest, block_digest, text (the
     record's content) and record (to be written to a file as it is).  Null
     and broken records and those of other types give no rows; empty pages give
-    an empty text; repeated responses give repeated records.
+    an empty text; repeated responses give repeated records.  Pages of any length
+    are converted whole.
     """
     names = [column.split()[0] for column in DERIVED.split(", ")]
 

@@ -1,4 +1,9 @@
-from custlytics.llm.warc import derive_records, digest, parse_headers, split_head
+import gzip
+import time
+
+import pytest
+
+from custlytics.llm.warc import derive_records, digest, parse_headers, plain_text, split_head
 
 # A made-up page and responses.
 PAGE = (
@@ -7,8 +12,8 @@ PAGE = (
 )
 
 
-def response(body, kind="text/html; charset=utf-8", type_="response"):
-    http = f"HTTP/1.1 404 Not Found\r\nContent-Type: {kind}\r\nETag: e1\r\n\r\n".encode() + body
+def response(body, kind="text/html; charset=utf-8", type_="response", more=""):
+    http = f"HTTP/1.1 404 Not Found\r\nContent-Type: {kind}\r\nETag: e1\r\n{more}\r\n".encode() + body
     head = (
         f"WARC/1.1\r\nWARC-Type: {type_}\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: http://x.example/\r\n"
         f"WARC-Date: 2024-01-01T00:00:00Z\r\nContent-Length: {len(http)}\r\n\r\n"
@@ -46,3 +51,32 @@ def test_odd_records(spark):
     assert texts == {4: "", 5: "été", 6: "a", 7: "été"}
     assert len(made) == 8
     assert derived(spark, records[:1]) == []
+
+
+def test_pages_in_any_wrapping(spark):
+    page = b"<p>one</p><p>two</p>"
+    chunked = b"7;x=1\r\n<p>one<\r\nD\r\n/p><p>two</p>\r\n0\r\n\r\n"
+    late = b"<!--" + b" " * 2000 + b"--><meta charset=latin-1><p>\xe9t\xe9"
+    cases = [
+        (response(gzip.compress(page), more="Content-Encoding: gzip\r\n"), "one\ntwo"),
+        (response(chunked, more="Transfer-Encoding: chunked\r\n"), "one\ntwo"),
+        (response(page, more="Content-Encoding: gzip\r\n"), "one\ntwo"),
+        (response(page, more="Content-Encoding: br\r\n"), None),
+        (response(b"\xff\xd8\xff", "image/jpeg"), None),
+        (response(page, "text/html; charset=undefined"), "one\ntwo"),
+        (response(page, "text/html; charset=idna"), "one\ntwo"),
+        (response(late, "text/html"), "\u00e9t\u00e9"),
+        (response(b"<head><title>T</title><body>x < y <b>z", "text/html"), "T\nx < y z"),
+        (response(b"a<svg>b<p>c", "text/html"), "ab\nc"),
+    ]
+    made = derived(spark, [record for record, _ in cases])
+    texts = {r.page_id: r.text for r in made if r.type == "conversion"}
+    assert [texts.get(i) for i in range(len(cases))] == [text for _, text in cases]
+    assert len(made) == len(cases) + len(texts)
+
+
+@pytest.mark.parametrize("part", ["<script ", "<!-- ", "<title>", "<a href=\"", "<p title='", "<svg>", "<", "</", "<a \"'>", "<style>x"])
+def test_time_grows_with_the_page(part):
+    start = time.process_time()
+    plain_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 5
