@@ -207,14 +207,19 @@ def differing_shingles(stars: DataFrame, min_percent: int) -> DataFrame:
         stars.select("hub", "set_id", "rank", "root", lacks.alias("lacks"), adds.alias("adds"), allowed.alias("allowed"))
         .withColumn("cost", cost)
         .withColumn("looks", F.size("lacks") + F.size("adds") + 1 - F.greatest(F.ceil(shared), F.lit(1)))
-        .select("hub", "set_id", "rank", "root", "looks", F.explode(F.concat("lacks", "adds")).alias("shingle"))
+        .withColumn("all", F.size("lacks") + F.size("adds"))
+        .select("hub", "set_id", "rank", "root", "looks", "all", F.explode(F.concat("lacks", "adds")).alias("shingle"))
     )
-    counts = apart.groupBy("hub", "shingle").agg(F.count("*").alias("n"))
-    rarest = Window.partitionBy("hub", "set_id").orderBy("n", "shingle")
+    # Shingles of one group only link nothing; they count as the rarest.
+    counts = apart.groupBy("hub", "shingle").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    useful = apart.join(counts.where("low < high").select("hub", "shingle", "n"), ["hub", "shingle"])
+    of_set = Window.partitionBy("hub", "set_id")
     return (
-        apart.join(counts, ["hub", "shingle"])
-        .withColumn("place", F.row_number().over(rarest))
-        .where("place <= looks and n > 1")
+        useful.withColumn("place", F.row_number().over(of_set.orderBy("n", "shingle")))
+        .withColumn("useful", F.count("*").over(of_set))
+        .where("place + all - useful <= looks")
         .select(F.xxhash64("hub", "shingle").alias("bucket"), "set_id", "rank", "root")
     )
 
