@@ -58,6 +58,8 @@ WINDOW_ALLOWED = {
     "sub_monthly_revenue", "sub_cohort_retention", "bank_ledger_by_node", "web_page_flow",
     "sub_plan_transitions", "sales_platform_share", "web_product_funnel",
     "web_product_funnel_any_add", "web_category_funnel", "web_product_conversion",
+    # Over rows that are aggregated or distinct already.
+    "bank_node_occupancy", "bank_reallocation_percentiles", "sales_change_vs_expected", "sub_time_to_churn",
 }
 
 
