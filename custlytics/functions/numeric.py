@@ -36,8 +36,11 @@ def round_ratio(num: Column, den: Column, scale: int = 0) -> Column:
     power = F.lit(10**scale).cast(_WHOLE)
     whole = F.call_function("div", units, power)
     # Units above 2^53 would be rounded twice, as double and by the division.
-    exact = F.concat_ws("", F.when(units < 0, "-"), F.abs(whole), F.lit("."), F.lpad((F.abs(units) % power).cast("string"), scale, "0"))
-    value = F.when(F.abs(units) < 2**53, units.cast("double") / F.lit(float(10**scale))).otherwise(exact.cast("double"))
+    places = F.lpad((F.abs(units) % power).cast("string"), scale, "0")
+    exact = F.concat_ws("", F.when(units < 0, "-"), F.abs(whole), F.lit("."), places)
+    value = F.when(F.abs(units) >= 2**53, exact.cast("double")).otherwise(
+        units.cast("double") / F.lit(float(10**scale))
+    )
     return F.when(_whole(den) != 0, value)
 
 

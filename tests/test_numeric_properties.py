@@ -2,7 +2,7 @@
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ def _quantize(value: Decimal, scale: int) -> Decimal:
 
 
 @settings(max_examples=15, deadline=None)
+@example(pairs=[(72_057_594_037_929, 1), (2_882_303_761_519, 1)], scale=3)
 @given(pairs=st.lists(st.tuples(WHOLE, DIVISOR), min_size=1, max_size=40), scale=st.integers(0, 4))
 def test_rounding_matches_decimal(spark, pairs, scale):
     df = spark.createDataFrame(pairs, "n long, d long")
@@ -36,3 +37,8 @@ def test_rounding_matches_decimal(spark, pairs, scale):
         assert row.r == float(_quantize(exact, scale))
         assert row.p == float(_quantize(exact * 100, scale))
         assert row.u == float(row.n * 100) / float(row.d)
+
+
+def test_null_ratio_is_null(spark):
+    row = spark.createDataFrame([(None, 1), (1, None), (1, 0)], "n long, d long")
+    assert [r.r for r in row.select(round_ratio(F.col("n"), F.col("d"), 2).alias("r")).collect()] == [None] * 3
