@@ -121,32 +121,33 @@ def near_links(prints: DataFrame, max_bits: int, tile_rows: int = TILE_ROWS) ->
     sizes = checkpoint(
         counted.groupBy("ones").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("tiles"))
     )
-    near = sizes.select(F.col("ones").alias("other_ones"), F.col("tiles").alias("other_tiles"))
-    pairs = (
-        sizes.join(F.broadcast(near), F.col("other_ones").between(F.col("ones"), F.col("ones") + max_bits))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
-        .where("ones < other_ones or tile <= other_tile")
-        .withColumn("pair", F.struct("ones", "tile", "other_ones", "other_tile"))
+    other = sizes.select(F.col("ones").alias("other_ones"), F.col("tiles").alias("other_tiles"))
+    in_reach = F.abs(F.col("ones") - F.col("other_ones")) <= max_bits
+    near = (
+        sizes.join(F.broadcast(other), in_reach)
+        .groupBy("ones", "tiles")
+        .agg(F.collect_list(F.struct("other_ones", "other_tiles")).alias("near"))
     )
-    sides = pairs.select("pair", "ones", "tile", F.lit(0).alias("side")).unionByName(
-        pairs.select(
-            "pair", F.col("other_ones").alias("ones"), F.col("other_tile").alias("tile"), F.lit(1).alias("side")
-        )
-    )
-    meetings = checkpoint(sides.groupBy("ones", "tile").agg(F.collect_list(F.struct("pair", "side")).alias("at")))
-    tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
+    # Each fingerprint works out from those counts which tiles its own one meets.
+    own_tile = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
     tiled = (
-        counted.join(F.broadcast(sizes), "ones")
-        .withColumn("tile", tile)
-        .join(F.broadcast(meetings), ["ones", "tile"])
-        .select("fingerprint", F.explode("at").alias("at"))
-        .select("fingerprint", "at.pair", "at.side")
+        counted.join(F.broadcast(near), "ones")
+        .select("fingerprint", F.struct("ones", own_tile.alias("tile")).alias("own"), "near")
+        .select("fingerprint", "own", F.inline("near"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+        .withColumn("met", F.struct(F.col("other_ones").alias("ones"), F.col("tile").alias("tile")))
+        .select(
+            "fingerprint",
+            F.struct(F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other")).alias("pair"),
+            (F.col("own") > F.col("met")).alias("is_other"),
+        )
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        values, side = rows["fingerprint"].to_numpy(np.int64).view(np.uint64), rows["side"].to_numpy()
-        a, b = tile_links(values[side == 0], values[side == 1], max_bits)
+        values, is_other = rows["fingerprint"].to_numpy(np.int64).view(np.uint64), rows["is_other"].to_numpy()
+        one = values[~is_other]
+        # A tile that meets itself has one side only.
+        a, b = tile_links(one, values[is_other] if is_other.any() else one, max_bits)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return tiled.groupBy("pair").applyInPandas(compare, "a long, b long")
