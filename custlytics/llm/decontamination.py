@@ -186,13 +186,22 @@ def benchmark_overlap(
             chosen = checkpoint(with_rarest_shingle(docs, part.drop("items"), n_words))
             found.append(window_hits(docs, chosen, n_words))
     hits = checkpoint(reduce(DataFrame.unionByName, found))
-    items_found = (
-        hits.select("doc_id", "text_hash", "window_id")
-        .distinct()
+    # Many documents share a passage that many items have: items are listed once
+    # for each choice of windows, not for each document.
+    in_documents = checkpoint(
+        hits.groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_set("window_id")).alias("window_ids"))
+        .withColumn("choice", F.md5(F.array_join(F.col("window_ids").cast("array<string>"), ",")))
+    )
+    lists = (
+        in_documents.groupBy("choice")
+        .agg(F.any_value("window_ids").alias("window_ids"))
+        .select("choice", F.explode("window_ids").alias("window_id"))
         .join(windows.select("window_id", F.explode("items").alias("item_id")), "window_id")
-        .groupBy("doc_id", "text_hash")
+        .groupBy("choice")
         .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     )
+    items_found = in_documents.select("doc_id", "text_hash", "choice").join(lists, "choice")
     other = items_found.select(
         F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), "items"
     )

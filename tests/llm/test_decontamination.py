@@ -42,6 +42,14 @@ def test_equals_brute_force(spark, block):
     assert got == {w for w in want if w[1]}
 
 
+def test_passage_of_many_items_in_many_documents(spark):
+    items = spark.range(300).selectExpr("id as item_id", f"'{PROSE}' as text")
+    docs = spark.range(400).selectExpr("id as doc_id", f"concat('{PROSE} ', if(id % 2 = 0, 'old mill', string(id))) as text")
+    found = benchmark_overlap(docs, items.union(spark.createDataFrame([(300, "old mill")], items.schema))).collect()
+    assert len(found) == 400
+    assert all(set(r["items"]) == set(map(str, range(301))) for r in found)
+
+
 def test_items_without_id_give_hits_alone(spark):
     items = spark.createDataFrame([(None, PROSE)], "item_id long, text string")
     found = benchmark_overlap(odd_documents(spark), items).where("doc_id = 1").first()
