@@ -2,14 +2,14 @@
 
 Two plain rules come first: a document needs a few words, and its five-word
 windows must not repeat too much.  Then its histograms of character classes and
-of common words are held against those of all documents in its language.  Text
-is unlike its language when the Jensen-Shannon distance between them is large;
-short documents have histograms too rough to judge and pass.
+of its language's most frequent words are held against those of all documents in
+that language.  Text is unlike its language when the Jensen-Shannon distance
+between them is large; short documents have histograms too rough to judge and pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlytics.llm.frames import (
@@ -34,13 +34,26 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Character classes counted apart; all other characters make one more class.
 CLASSES = (SPACE, SYMBOLS, "[A-Z]", "[0-9]", r"[!\"'(),\-./:;?\[\]_{}=+~^@\\`]")
 
-#: Frequent short words by language.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
-    "en": "the of and to in a is that for it as was with be by on not he this are".split(),
-    "es": "de la que el en y a los se del las un por con no una su para es al".split(),
-    "fr": "de la le et les des en un du une que est pour qui dans a par plus pas au".split(),
-}
+#: Most frequent words that are counted apart, in languages with so many words of text.
+COMMON_WORDS, MIN_LANGUAGE_WORDS = 20, 1000
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The most frequent words of each language with enough text, by all documents.
+
+    Only these few words per language reach the driver.
+    """
+    words = docs.where("lang is not null").select(
+        "lang", F.explode(split_words(F.col("text"), SPACE + "+")).alias("word")
+    )
+    counts = checkpoint(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
+    enough = counts.groupBy("lang").agg(F.sum("n").alias("all")).where(F.col("all") >= MIN_LANGUAGE_WORDS)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= COMMON_WORDS)
+    found: dict[str, list[str]] = {}
+    for row in top.join(enough, "lang").orderBy("lang", "place").collect():
+        found.setdefault(row.lang, []).append(row.word)
+    return found
 
 
 def repeated_words(words: Column) -> Column:
@@ -81,12 +94,14 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda n: F.size(n) - F.size(F.array_distinct(n))).cast("long")
 
 
-def common_word_counts(words: Column, lang: Column) -> Column:
+def common_word_counts(words: Column, lang: Column, common_of: dict[str, list[str]]) -> Column:
     """How often each common word of ``lang`` occurs, then all other words;
     null for a language without a list."""
-    every = sorted({word for listed in COMMON_WORDS.values() for word in listed})
+    if not common_of:
+        return F.lit(None).cast("array<long>")
+    every = sorted({word for listed in common_of.values() for word in listed})
     lists = F.create_map(
-        *[x for k, listed in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, listed)))]
+        *[x for k, listed in common_of.items() for x in (F.lit(k), F.array(*map(F.lit, listed)))]
     )
 
     def counted(common: Column) -> Column:
@@ -101,6 +116,7 @@ def common_word_counts(words: Column, lang: Column) -> Column:
 
 def text_features(docs: DataFrame) -> DataFrame:
     """Counts per document that the verdict rests on."""
+    common_of = common_words(docs)
     text = F.coalesce("text", F.lit(""))
     classes = [F.regexp_count(text, F.lit(c)).cast("long") for c in CLASSES]
 
@@ -108,7 +124,7 @@ def text_features(docs: DataFrame) -> DataFrame:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).alias("n_repeat_words"),
-            common_word_counts(words, F.col("lang")).alias("words"),
+            common_word_counts(words, F.col("lang"), common_of).alias("words"),
         )
 
     return docs.select(
@@ -165,7 +181,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Reads doc_id, text and lang; returns doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, class_distance, word_distance,
     base_failed and kept.  A null or empty text has no words and fails; a null
-    lang is a language of its own, without common words; repeated rows get
+    lang is a language of its own, judged by characters alone, as is a language
+    with little text; repeated rows get
     equal verdicts; an empty table gives none.
     """
     features = checkpoint(text_features(docs))

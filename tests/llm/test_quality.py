@@ -1,9 +1,13 @@
-from collections import Counter
+import math
+import os
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from custlytics.llm.quality import js_distance, judge_quality
+from custlytics.llm.quality import CLASSES, common_words, js_distance, judge_quality
+from tests.conftest import data_root
 from tests.llm.helpers import PROSE, WORDS, no_documents, odd_documents
 
 
@@ -43,3 +47,48 @@ def test_text_unlike_its_language_goes(spark):
 def test_distance(spark, p, q, want):
     numbers = lambda n: F.array(*map(F.lit, n))
     assert spark.range(1).select(js_distance(numbers(p), numbers(q))).first()[0] == want
+
+
+def plain_distance(one, other):
+    if not sum(one) or not sum(other):
+        return None
+    p, q = ([x / sum(n) for x in n] for n in (one, other))
+    part = lambda x, y: x * math.log2(2 * x / (x + y)) if x else 0
+    return math.sqrt(max(0, sum(part(x, y) + part(y, x) for x, y in zip(p, q)) / 2))
+
+
+def test_verdicts_equal_a_plain_computation(spark):
+    docs = spark.read.parquet(os.path.join(data_root(), "sf0.001", "documents.parquet"))
+    texts = {r.doc_id: (r.text or "", r.lang) for r in docs.collect()}
+    of_lang = defaultdict(Counter)
+    for text, lang in texts.values():
+        of_lang[lang].update(WORDS.findall(text))
+    common = {
+        lang: [word for word, _ in sorted(n.items(), key=lambda x: (-x[1], x[0].encode()))[:20]]
+        for lang, n in of_lang.items()
+        if lang is not None and sum(n.values()) >= 1000
+    }
+    assert common_words(docs) == common
+
+    def histograms(text, lang):
+        classes = [len(re.findall(c, text)) for c in CLASSES]
+        words = Counter(WORDS.findall(text))
+        listed = [words[word] for word in common.get(lang, [])]
+        return [*classes, len(text) - sum(classes)], [*listed, sum(words.values()) - sum(listed)]
+
+    own = {i: histograms(*row) for i, row in texts.items()}
+    sums = {}
+    for i, (_, lang) in texts.items():
+        so_far = sums.get(lang, ([0] * len(own[i][0]), [0] * len(own[i][1])))
+        sums[lang] = tuple([a + b for a, b in zip(x, y)] for x, y in zip(so_far, own[i]))
+    for row in judge_quality(docs).collect():
+        text, lang = texts[row.doc_id]
+        of_classes, of_words = map(plain_distance, own[row.doc_id], sums[lang])
+        n_words, *_, repeated = base_counts(text)
+        failed = n_words < 10 or 100 * repeated > 20 * n_words
+        unlike = (len(text) >= 200 and of_classes > 0.3) or (n_words >= 100 and lang in common and of_words > 0.3)
+        assert (row.base_failed, row.kept) == (failed, not failed and not unlike)
+        if of_classes is not None:
+            assert abs(row.class_distance - of_classes) < 1e-6
+        if lang in common and n_words:
+            assert abs(row.word_distance - of_words) < 1e-6
