@@ -10,6 +10,7 @@ prototype has the largest cosine with it.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,9 @@ from custlytics.llm.frames import read_text_table
 DIMENSIONS = 1024
 UNKNOWN = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: A text of this many characters is in no learned language if its cosine is lower.
+MIN_CHARS_JUDGED, MIN_COSINE = 200, 0.3
+LANGUAGES_SETTING = "spark.custlytics.languages"
 #: Characters, and documents, that are turned into vectors at a time.
 CHUNK_CHARS, CHUNK_DOCS = 1 << 20, 256
 
@@ -34,10 +38,11 @@ def letter_vector(code: int) -> np.ndarray:
 def letter_triples(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct letter triples of ``text``, three 21-bit codes in one number,
     and how often each occurs.  All between two words counts as one space."""
+    letters = NOT_LETTERS.sub(" ", f" {text.lower()} ")
+    every = np.frombuffer(letters.encode("utf-32-le", "replace"), dtype=np.uint32)
     found, counts = [], []
-    for at in range(0, len(text), CHUNK_CHARS):
-        piece = NOT_LETTERS.sub(" ", f" {text[at : at + CHUNK_CHARS + 2].lower()} ")
-        codes = np.frombuffer(piece.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
+    for at in range(0, max(len(every) - 2, 1), CHUNK_CHARS):
+        codes = every[at : at + CHUNK_CHARS + 2].astype(np.int64)
         triples = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
         one, n = np.unique(triples, return_counts=True)
         found.append(one)
@@ -124,7 +129,41 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
             out.loc[rows, "score"] = np.clip(cosines[np.arange(len(rows)), best], 0, 1)
         return out
 
-    return identified(text)
+    # Else a filter on the result would make Spark compute it a second time.
+    return identified.asNondeterministic()(text)
+
+
+def wanted_languages(spark: SparkSession) -> list[str] | None:
+    """The languages that the session's setting ``spark.custlytics.languages``
+    lists, separated by commas; None, for all, without it."""
+    listed = spark.conf.get(LANGUAGES_SETTING, None)
+    return None if listed is None else [name.strip() for name in listed.split(",")]
+
+
+def keep_languages(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """``docs`` in one of the languages ``wanted``, with missing labels filled in.
+
+    The labelled documents teach the languages; by default all of them are
+    wanted.  A text goes if it is likest to another language, or if it is long
+    enough to judge and like none of them.  Null texts and texts without a letter
+    go too.  A label is filled in where the text is like its language; no other
+    value changes.  If no document is labelled, there are no languages to tell
+    apart, and all texts with a letter stay.  Rows that repeat share their fate;
+    an empty table stays empty.
+    """
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    judged = docs.select(row.alias("row"), language_of(F.col("text"), prototypes).alias("found"))
+    is_like = F.col("found.score") >= MIN_COSINE
+    stays = F.col("found.lang").isin(list(prototypes if wanted is None else set(wanted) - {UNKNOWN})) & (
+        is_like | (F.length("row.text") < MIN_CHARS_JUDGED)
+    )
+    label = F.coalesce("row.lang", F.when(is_like, F.col("found.lang"))).alias("lang")
+    return judged.where(stays).select(
+        *[label if name == "lang" else F.col(f"row.`{name}`") for name in docs.columns]
+    )
 
 
 def held_out(doc_id: Column) -> Column:
@@ -136,7 +175,10 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled documents that aren't held out and predict all.
 
     Reads doc_id, text and lang; returns doc_id, held_out, lang_pred and score,
-    one row per row of ``docs``.
+    one row per row of ``docs``.  Null texts and texts without a letter are
+    ``und``; so are all if nothing is labelled.  Of languages equally near, the
+    first by name is taken.  A null doc_id is not held out; rows that repeat get
+    equal answers; texts of any length count whole; an empty table gives no rows.
     """
     lesson = F.coalesce(~held_out(F.col("doc_id")), F.lit(True))
     prototypes = learn_prototypes(docs.where(lesson))
