@@ -1,7 +1,7 @@
 """From raw documents to a training mix.
 
 Each stage takes the documents that the one before kept, as a table, and does
-one thing to them: drop what is in no known language, keep one of each group of
+one thing to them: drop what is in no wanted language, keep one of each group of
 near-duplicates, drop what holds benchmark passages, replace personal data by
 pseudonyms, and mix the sources to their target weights.
 """
@@ -13,11 +13,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from custlytics.llm.decontamination import without_benchmark
 from custlytics.llm.frames import read_text_table
-from custlytics.llm.language import UNKNOWN, language_of, learn_prototypes
+from custlytics.llm.language import keep_languages, wanted_languages
 from custlytics.llm.mixing import mixed_documents
 from custlytics.llm.pseudonyms import pseudonym_key, pseudonymise
 from custlytics.llm.simhash import one_of_each_group
@@ -26,16 +25,9 @@ from custlytics.sources.warehouse import shared_root
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as empty ones.
-
-    If no document is labelled, there are no languages to tell apart, and all
-    texts with a letter stay.
-    """
-    prototypes = learn_prototypes(docs)
-    if not prototypes:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_of(F.col("text"), prototypes)["lang"] != UNKNOWN)
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents in other languages than the wanted ones, and label the rest."""
+    return keep_languages(docs, wanted_languages(spark))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -59,7 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Stage]] = [
-    ("language identification", keep_known_languages),
+    ("language identification", keep_wanted_languages),
     ("near-duplicates", drop_near_duplicates),
     ("decontamination", drop_benchmark_text),
     ("pseudonyms", replace_personal_data),
