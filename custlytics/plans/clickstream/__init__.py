@@ -12,7 +12,7 @@ once, pruned to the columns it needs.  Per-visit work is aggregation that
 combines map-side; the funnels carry a visit's purchase flag to its
 products through a window over a few aggregated rows per visit; only the
 visit summary joins two tables that grow with the data (visits to cookie
-owners), and salts that join because one cookie may have very many visits.
+owners), in a form that lets one cookie's very many visits be split.
 """
 
 from __future__ import annotations
@@ -40,8 +40,6 @@ from custlytics.operators.shares import with_share
 from custlytics.sources.tables import read_table
 from custlytics.sources.warehouse import shared_root
 
-#: Tasks that share the visits of one cookie.
-COOKIE_SALTS = 32
 VISIT_COUNTS = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
 
 
@@ -206,13 +204,13 @@ def with_visit_owner(visits: DataFrame, users: DataFrame) -> DataFrame:
     cookie_owner = users.where(F.col("cookie_id").isNotNull()).groupBy("cookie_id").agg(
         F.min("user_id").alias("user_id")
     )
-    # A crawler's one cookie may have a tenth of all visits: they are dealt over
-    # the salts, and each owner is there once per salt.
-    salted = visits.withColumn("salt", F.pmod(F.xxhash64("visit_id"), F.lit(COOKIE_SALTS)))
-    owners = cookie_owner.withColumn(
-        "salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COOKIE_SALTS - 1).cast("long")))
-    )
-    return salted.join(owners, ["cookie_id", "salt"], "left").select(
+    # A crawler's one cookie may have a tenth of all visits.  Adaptive execution splits
+    # such a cookie over tasks if both sides are shuffled for the join alone: with a
+    # second key, the owners' own grouping doesn't serve for it.  Visits without a
+    # cookie match nothing, so theirs spreads them.
+    spread = visits.withColumn("spread", F.xxhash64(F.coalesce("cookie_id", "visit_id")))
+    owners = cookie_owner.withColumn("spread", F.xxhash64("cookie_id"))
+    return spread.join(owners, ["cookie_id", "spread"], "left").select(
         "visit_id",
         "cookie_id",
         "user_id",
