@@ -1,9 +1,13 @@
 """The join of visits to the users that have their cookies, with one cookie in most visits."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from custlytics.plans.clickstream import VISIT_COUNTS, with_visit_owner
+from custlytics.streaming.daily import web_visit_summary_stream
+from tests.conftest import data_root
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,3 +50,8 @@ def test_owners_join_once_and_a_frequent_cookie_is_split(spark, small_tasks):
     rows = found.select("visit_id", "user_id")
     rows.collect()
     assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_summary_joins_owners_once(spark):
+    summary = web_visit_summary_stream(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Generate" not in summary._jdf.queryExecution().executedPlan().toString()
