@@ -17,9 +17,7 @@ owners), in a form that lets one cookie's very many visits be split.
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +36,6 @@ from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
 from custlytics.operators.shares import with_share
 from custlytics.sources.tables import read_table
-from custlytics.sources.warehouse import shared_root
 
 VISIT_COUNTS = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
 
@@ -500,52 +497,37 @@ def frequent_routes(events: DataFrame, pages: DataFrame, min_percent: int = 5) -
     """All sequences of two or more pages that at least ``min_percent`` of visits
     view in that order, with any other views between.
 
-    Level by level, routes that are frequent grow by one page: for each visit that
-    takes a route, only the place where it is first complete matters.  A route
-    that isn't frequent has no frequent extension, and neither has one whose last
-    two pages aren't frequent in this order, so both are dropped at once.  A
-    visit's views are rows, so a very long visit is no larger a task than others.
+    Each visit's views are one short sequence.  Routes grow by a page at a time from
+    those that are frequent, and the visits that take them are only counted: with the
+    smallest ``maxLocalProjDBSize``, no route's visits are brought together in a task.
     """
-    spark = events.sparkSession
-    folder = f"{shared_root(spark)}/custlytics/routes-{uuid.uuid4().hex}"
+    known = pages.select(F.col("page_id").alias("known_page")).distinct()
+    view = F.when(
+        (F.col("event_type") == PAGE_VIEW) & F.col("known_page").isNotNull(), F.struct("sequence_number", "page_id")
+    )
+    in_order = F.array_sort(F.collect_set(view))
+    sequences = (
+        events.select("visit_id", "sequence_number", "page_id", "event_type")
+        .repartition("visit_id")
+        .join(known, F.col("page_id") == F.col("known_page"), "left")
+        .groupBy("visit_id")
+        .agg(F.transform(in_order, lambda seen: F.array(seen["page_id"])).alias("sequence"))
+    )
     visits = events.select(F.count_distinct("visit_id").alias("n")).first().n
-    views = (
-        events.where(F.col("event_type") == PAGE_VIEW)
-        .select("visit_id", "sequence_number", "page_id")
-        .distinct()
-        .join(pages.select("page_id").distinct(), "page_id")
-        .select("visit_id", F.col("page_id").alias("next_page"), F.col("sequence_number").alias("next_place"))
-    )
-    views.write.parquet(f"{folder}/views")
-    views = spark.read.schema(views.schema).parquet(f"{folder}/views")
-    route = F.col("next_page").cast("string")
-    taken = views.groupBy("visit_id", route.alias("route"), F.col("next_page").alias("page")).agg(
-        F.min("next_place").alias("place")
-    )
-    levels, pairs, length = [], None, 1
-    while True:
-        counts = taken.groupBy("route").agg(F.count(F.lit(1)).alias("visits"))
-        frequent = counts.where(F.col("visits") * 100 >= visits * min_percent)
-        path = f"{folder}/{length}"
-        taken.join(frequent, "route").write.parquet(path)
-        kept = spark.read.parquet(path)
-        found = kept.select("route", F.lit(length).alias("pages"), "visits").distinct()
-        if length > 1:
-            levels.append(found)
-        if length == 2:
-            two = F.split("route", ">")
-            pairs = found.select(two[0].cast("int").alias("page"), two[1].cast("int").alias("next_page"))
-        if kept.isEmpty():
-            break
-        grown = kept.join(views, "visit_id").where("next_place > place")
-        if pairs is not None:
-            grown = grown.join(pairs, ["page", "next_page"], "left_semi")
-        taken = grown.groupBy(
-            "visit_id", F.concat_ws(">", "route", route).alias("route"), F.col("next_page").alias("page")
-        ).agg(F.min("next_place").alias("place"))
-        length += 1
-    routes = reduce(DataFrame.union, levels) if levels else found.where("false")
-    return routes.withColumn("pct", round_percent(F.col("visits"), F.lit(visits), 2))
+    # The share is a binary fraction, so it is set a little low and the counts decide.
+    search = PrefixSpan(
+        minSupport=0.999 * min_percent / 100, maxPatternLength=2**31 - 1, maxLocalProjDBSize=1
+    )
+    return (
+        search.findFrequentSequentialPatterns(sequences)
+        .where((F.size("sequence") > 1) & (F.col("freq") * 100 >= visits * min_percent))
+        .select(
+            F.array_join(F.flatten("sequence").cast("array<string>"), ">").alias("route"),
+            F.size("sequence").alias("pages"),
+            F.col("freq").alias("visits"),
+            round_percent(F.col("freq"), F.lit(visits), 2).alias("pct"),
+        )
+    )
 
 
 # ---------------------------------------------------------------- jobs

@@ -8,6 +8,7 @@ import pytest
 
 from custlytics.plans.clickstream import chance_of_purchase, frequent_routes, page_credit, path_steps
 from custlytics.sources.tables import read_table
+from custlytics.sources.warehouse import shared_root
 from tests.conftest import data_root
 
 EVENTS = "visit_id string, sequence_number int, page_id int, event_type int"
@@ -74,3 +75,11 @@ def test_steps_and_routes_match_plain_search(spark, dataset):
     found = frequent_routes(events, pages).collect()
     assert {r.route: (r.pages, r.visits) for r in found} == routes and routes
     assert all(abs(r.pct - 100 * r.visits / len(visits)) <= 0.005001 for r in found)
+
+
+def test_routes_store_nothing(spark):
+    stored = os.path.join(shared_root(spark).removeprefix("file:"), "custlytics")
+    before = set(os.listdir(stored)) if os.path.isdir(stored) else set()
+    found = frequent_routes(*shop(spark, "1212", "112", "2p", "29", ""), min_percent=40).collect()
+    assert {tuple(r) for r in found} == {("1>2", 2, 2, 50.0), ("1>1", 2, 2, 50.0), ("1>1>2", 3, 2, 50.0)}
+    assert (set(os.listdir(stored)) if os.path.isdir(stored) else set()) == before
