@@ -35,6 +35,7 @@ from custlytics.operators.averages import per_entity_average
 from custlytics.operators.funnel import funnel
 from custlytics.operators.ranking import top_k
 from custlytics.operators.shares import with_share
+from custlytics.operators.tasks import tasks_for
 from custlytics.sources.tables import read_table
 
 VISIT_COUNTS = ("events", "page_views", "cart_adds", "ad_impressions", "ad_clicks")
@@ -157,11 +158,11 @@ def visit_parts(events: DataFrame, *by: str) -> DataFrame:
     event key and events on (visit, cookie).  Copies of an event are exact, so the
     cookie can ride along in the event key.
     """
-    t = F.col("event_type")
+    t, tasks = F.col("event_type"), tasks_for(events)
     stretch = F.floor(F.col("sequence_number") / 1000).alias("stretch")
     distinct_events = (
         events.select("*", stretch)
-        .repartition("visit_id", "stretch")
+        .repartition(tasks, "visit_id", "stretch")
         .groupBy("visit_id", "stretch", "sequence_number", "cookie_id", *by)
         .agg(
             F.min("event_time").alias("first_time"),
@@ -368,12 +369,12 @@ def page_flow(events: DataFrame, pages: DataFrame) -> DataFrame:
     very long one is spread over many tasks; only the ends of the stretches
     then meet per visit.
     """
-    names = pages.select("page_id", "page_name")
+    names, tasks = pages.select("page_id", "page_name"), tasks_for(events)
     stretch = F.floor(F.col("sequence_number") / 1000).alias("stretch")
     seen = (
         events.join(names, "page_id", "left_semi")
         .select("visit_id", stretch, "sequence_number", "page_id")
-        .repartition("visit_id", "stretch")
+        .repartition(tasks, "visit_id", "stretch")
         .distinct()
     )
     in_stretch = Window.partitionBy("visit_id", "stretch").orderBy("sequence_number")
@@ -388,7 +389,7 @@ def page_flow(events: DataFrame, pages: DataFrame) -> DataFrame:
         F.col("before").alias("from_page_id"), F.col("page_id").alias("to_page_id")
     )
     in_visit = Window.partitionBy("visit_id").orderBy("sequence_number")
-    ends = walked.where("before is null or after is null").select(
+    ends = walked.where("before is null or after is null").repartition(tasks, "visit_id").select(
         "page_id",
         F.col("before").isNull().alias("starts"),
         F.lag("page_id").over(in_visit).alias("earlier"),
