@@ -11,7 +11,7 @@ from custlytics.operators.quality import CLEAN, missing_from, with_reason, with_
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
-from custlytics.streaming.stored import EVENT_KEY, event_days, run_to_end, unseen_events, write_by_day
+from custlytics.streaming.stored import EVENT_KEY, each_once, event_days, run_to_end, unseen_events, write_by_day
 
 # Version of the streaming logic.  Checkpoints and file-sink logs belong to
 # one version of a query, so both live under a folder named with it; a change
@@ -92,12 +92,10 @@ def _append_unseen(target: str, pages: DataFrame, event_names: DataFrame):
     """The micro-batch writer of table-backed de-duplication."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Copies inside the batch fold map-side: every column is a key, so a
-        # key repeated a billion times is one row before it is shuffled.
         declared = SCHEMAS["web_events"]
         typed = batch.select(*[F.col(c).cast(declared[c].dataType).alias(c) for c in EVENT_COLUMNS])
-        events = typed.distinct().withColumn("event_date", F.to_date("event_time"))
-        fresh = unseen_events(events, target, _table_schema(), event_days(events))
+        events = typed.withColumn("event_date", F.to_date("event_time"))
+        fresh = unseen_events(each_once(events), target, _table_schema(), event_days(events))
         checked = checked_events(fresh.drop("event_date"), pages, event_names)
         write_by_day(checked.withColumn("event_date", F.to_date("event_time")), target, by=("status",))
 
@@ -127,8 +125,7 @@ def table_checked_events_writer(
     Each micro-batch folds its own copies, drops events already stored (an
     anti-join against the table's partitions for the batch's event days) and
     appends the rest, partitioned by status and event day.  No streaming
-    state grows with the history, and all copies of one event never meet in
-    one task.  A batch that is run again after a failure finds its own rows
+    state grows with the history.  A batch that is run again after a failure finds its own rows
     already stored and adds nothing, so the table stays free of duplicates
     across restarts.  The cost moves to reading the key columns of the days a
     batch touches, which grows with how far back late rows reach.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from custlytics.operators.tasks import tasks_for
 from custlytics.sources.warehouse import read_written
 
 EVENT_KEY = ["visit_id", "sequence_number"]
@@ -22,6 +23,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def each_once(events: DataFrame) -> DataFrame:
+    """``events`` without copies.
+
+    They are shuffled first: hardly any event has a copy in its own file, and folding
+    there would hold every event of a file's part in memory.
+    """
+    return events.repartition(tasks_for(events), *EVENT_KEY).distinct()
+
+
 def event_days(events: DataFrame) -> list[dt.date]:
     """The days of ``events``: at most one per calendar day, however many events."""
     return [row.event_date for row in events.select("event_date").distinct().collect()]
@@ -38,6 +48,8 @@ def unseen_events(events: DataFrame, target: str, schema: T.StructType, days: li
     """``events`` that the table at ``target`` doesn't hold, looking at ``days`` only."""
     key = ["event_date", *EVENT_KEY]
     stored = read_written(events.sparkSession, target, schema).where(on_days(days))
+    if stored.isEmpty():
+        return events  # saves the join's shuffle
     seen = stored.select(*[F.col(c).alias(f"seen_{c}") for c in key])
     date, visit, number = (F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key)
     return events.join(seen, date & visit & number, "left_anti")
