@@ -27,7 +27,7 @@ from custlytics.plans.clickstream import merge_visit_parts, visit_parts, with_vi
 from custlytics.sources.schemas import SCHEMAS
 from custlytics.sources.tables import read_stream, read_table
 from custlytics.sources.warehouse import output_path, read_written
-from custlytics.streaming.stored import event_days, on_days, run_to_end, unseen_events, write_by_day
+from custlytics.streaming.stored import each_once, event_days, on_days, run_to_end, unseen_events, write_by_day
 
 SESSION_GAP = "INTERVAL 30 MINUTES"
 CONVERSION_DAYS = 7
@@ -72,11 +72,11 @@ def daily_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        events = _with_date(result.events(batch)).distinct()
+        events = _with_date(result.events(batch))
         days = event_days(events)
         if not days:
             return
-        write_by_day(unseen_events(events, kept_path, kept_schema, days), kept_path)
+        write_by_day(unseen_events(each_once(events), kept_path, kept_schema, days), kept_path)
         back = [dt.timedelta(days=n) for n in range(result.looks_ahead + 1)]
         changed = {day - n for day in days for n in back}
         read = {day + n for day in changed for n in back}
