@@ -205,9 +205,10 @@ def with_visit_owner(visits: DataFrame, users: DataFrame) -> DataFrame:
     # A crawler's one cookie may have a tenth of all visits.  Adaptive execution splits
     # such a cookie over tasks if both sides are shuffled for the join alone: with a
     # second key, the owners' own grouping doesn't serve for it.  Visits without a
-    # cookie match nothing, so theirs spreads them.
+    # cookie match nothing, so theirs spreads them.  Owners grow with the users: by the
+    # size of their compressed files they may seem small enough to broadcast, and aren't.
     spread = visits.withColumn("spread", F.xxhash64(F.coalesce("cookie_id", "visit_id")))
-    owners = cookie_owner.withColumn("spread", F.xxhash64("cookie_id"))
+    owners = cookie_owner.withColumn("spread", F.xxhash64("cookie_id")).hint("merge")
     return spread.join(owners, ["cookie_id", "spread"], "left").select(
         "visit_id",
         "cookie_id",

@@ -50,7 +50,8 @@ def unseen_events(events: DataFrame, target: str, schema: T.StructType, days: li
     stored = read_written(events.sparkSession, target, schema).where(on_days(days))
     if stored.isEmpty():
         return events  # saves the join's shuffle
-    seen = stored.select(*[F.col(c).alias(f"seen_{c}") for c in key])
+    # Small files may hold many events, so they are never broadcast.
+    seen = stored.select(*[F.col(c).alias(f"seen_{c}") for c in key]).hint("merge")
     date, visit, number = (F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key)
     return events.join(seen, date & visit & number, "left_anti")
 

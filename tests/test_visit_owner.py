@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from custlytics.plans.clickstream import VISIT_COUNTS, with_visit_owner
+from custlytics.plans.clickstream import VISIT_COUNTS, web_visit_summary, with_visit_owner
 from custlytics.streaming.daily import web_visit_summary_stream
+from custlytics.streaming.stored import event_days, unseen_events
 from tests.conftest import data_root
 
 SETTINGS = {
@@ -55,3 +56,21 @@ def test_owners_join_once_and_a_frequent_cookie_is_split(spark, small_tasks):
 def test_streamed_summary_joins_owners_once(spark):
     summary = web_visit_summary_stream(spark, os.path.join(data_root(), "sf0.001"))
     assert "Generate" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_owners_are_never_broadcast(spark):
+    # Tables this small would be.
+    folder = os.path.join(data_root(), "sf0.001")
+    for summary in (web_visit_summary(spark, folder), web_visit_summary_stream(spark, folder)):
+        summary.collect()
+        assert "Broadcast" not in summary._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stored_events_are_never_broadcast(spark, scratch_dir):
+    events = spark.range(9).selectExpr(
+        "cast(id as string) visit_id", "1 sequence_number", "date'2020-01-01' event_date"
+    )
+    events.where("visit_id < 5").write.parquet(f"{scratch_dir}/stored")
+    new = unseen_events(events, f"{scratch_dir}/stored", events.schema, event_days(events))
+    assert sorted(row.visit_id for row in new.collect()) == ["5", "6", "7", "8"]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
