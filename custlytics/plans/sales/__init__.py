@@ -234,7 +234,9 @@ def change_vs_expected(clean: DataFrame, first: int = 13, change: int = 25, last
     )
     is_known = (F.col("known") == F.col("compared")) & (F.col("xx") > 0)
     slope = F.when(is_known, F.col("xy") / F.when(F.col("xx") > 0, F.col("xx")))
-    errors = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0)) / F.when(F.col("freedom") > 0, F.col("freedom"))
+    # greatest() skips nulls, so an unknown slope needs its own condition.
+    residuals = F.when(is_known, F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0)))
+    errors = residuals / F.when(F.col("freedom") > 0, F.col("freedom"))
     spread = F.col("compared") + F.col("level_variance") + F.col("years_ahead") ** 2 / F.when(F.col("xx") > 0, F.col("xx"))
     return (
         sums.where("compared > 0")
