@@ -160,6 +160,12 @@ def with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(of_hub, "hub").join(sets, "set_id")
 
 
+def sets_named(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """Those of ``sets`` that ``stars`` (hub, set_id) name."""
+    named = stars.select("set_id").union(stars.select("hub")).distinct()
+    return sets.join(broadcast_if_small(store(named)), "set_id", "left_semi")
+
+
 def similar(one: Column, other: Column, min_percent: int) -> Column:
     both = F.size(F.array_intersect(one, other)).cast("long")
     return both * 100 >= (F.size(one) + F.size(other) - both) * min_percent
@@ -168,7 +174,7 @@ def similar(one: Column, other: Column, min_percent: int) -> Column:
 def components_of(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """set_id and root of all ``nodes``; those without a link are their own root."""
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    return nodes.select("set_id").join(roots, "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"))
+    return nodes.join(roots, "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"))
 
 
 def only_open(members: DataFrame) -> DataFrame:
@@ -227,7 +233,7 @@ def differing_shingles(stars: DataFrame, min_percent: int) -> DataFrame:
 def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """set_id and root (one per group) of all ``sets``; groups are linked by pairs
     of similar sets that share a bucket of ``members`` (bucket, set_id)."""
-    links, most_hubs = None, FEW
+    links, most_hubs, nodes = None, FEW, sets.select("set_id")
     members = store(ranked(members).withColumn("root", F.col("set_id")))
     while True:
         parts = members.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.max("rank").alias("first"))
@@ -252,11 +258,13 @@ def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataF
         pairs = with_sets(pairs.union(stars.select("hub", "set_id")).distinct(), sets)
         found = pairs.where(similar(F.col("hub_shingles"), F.col("shingles"), min_percent)).select("hub", "set_id")
         links = store((found if links is None else links.union(found)).toDF("a", "b"))
-        roots = store(components_of(links, sets))
+        roots = store(components_of(links, nodes))
         left = store(only_open(stars.withColumn("bucket", F.col("hub")).join(roots, "set_id")))
         if left.isEmpty():
             return roots
         most_hubs *= 2
+        # Only these meet again: the others' shingles needn't be shuffled in each turn.
+        sets = store(sets_named(sets, left))
         members = store(only_open(differing_shingles(with_sets(left, sets), min_percent)))
 
 

@@ -2,7 +2,8 @@ import random
 
 import numpy as np
 
-from custlytics.llm.minhash import BANDS, WordHashes, band_keys, near_duplicates, shingle_set
+from custlytics.llm import minhash
+from custlytics.llm.minhash import BANDS, WordHashes, band_keys, near_duplicates, shingle_set, with_sets
 from tests.llm.helpers import LOWER, WORDS, no_documents, odd_documents
 
 
@@ -61,6 +62,25 @@ def test_links_beside_the_hub(spark):
     check(spark, texts)
 
 
+def test_only_sets_that_meet_again_are_read_again(spark, monkeypatch):
+    # Near copies of one text, some too far from it, beside many pairs that link at once.
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(edited(rng, base, n)) for n in (1, 6) for _ in range(40)]
+    for i in range(60):
+        pair = [f"p{i}x{j}" for j in range(100)]
+        texts += [" ".join(pair), " ".join(edited(rng, pair, 1))]
+    read = []
+
+    def counted(pairs, sets):
+        read.append(sets.count())
+        return with_sets(pairs, sets)
+
+    monkeypatch.setattr(minhash, "with_sets", counted)
+    check(spark, texts)
+    assert read[0] == len(texts) and len(read) > 1 and max(read[1:]) <= 80
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
