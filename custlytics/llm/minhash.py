@@ -8,9 +8,9 @@ share a bucket, which sets of the wanted similarity miss with a chance of one in
 a hundred million.
 
 A bucket makes not all pairs but a star: each member is compared with one hub, on
-the full sets.  (Where only a few lie outside a bucket's largest group, each of them is a hub.)  The hub is the member that
+the full sets.  (Where only a few lie outside a bucket's largest group, each of them is a hub.)  The hub is a set that
 shares most buckets with others, so the original of many near copies is found
-before its copies.  Two members that both link with the hub are in one group.  A
+before its copies; buckets whose members meet elsewhere too have one hub in common.  Two members that both link with the hub are in one group.  A
 member that doesn't may still link with another one, but only if the two differ
 from the hub in the same shingle; so members with a differing shingle in common
 make new buckets, until every bucket is in one group or has been compared.
@@ -197,39 +197,60 @@ def differing_shingles(stars: DataFrame, min_percent: int) -> DataFrame:
     Let a set lack a of the hub's h shingles and have b others, at a cost of
     100 a + P b for the wanted percentage P.  It is similar to the hub if the cost
     is (100 - P) h at most.  Two sets are similar if their costs add up to no more,
-    less 100 + P for each shingle in which both differ from the hub.  So sets of
-    two groups, of which one at least is far from the hub, must share a number of
-    differing shingles, and it is enough to look at each set's rarest ones, as many
-    as can't all be missing among those shared.
+    less 100 + P for each shingle in which both differ from the hub.  The other
+    set's cost is at least that of the shared shingles, so what a set's cost is
+    above (100 - P) h must be made up by P for each shingle that both lack and 100
+    for each that both add.  A set that is similar to the hub only looks for sets
+    that aren't, so its whole cost must be made up by 100 + P for each.  Either way
+    a set's commonest shingles may not be enough, and then a rarer one is shared too.
     """
     lacks, adds = F.array_except("hub_shingles", "shingles"), F.array_except("shingles", "hub_shingles")
-    cost = F.size("lacks") * 100 + F.size("adds") * min_percent
-    allowed = F.size("hub_shingles") * (100 - min_percent)
-    by_share = F.col("cost") / (100 + min_percent)
-    shared = F.when(F.col("cost") <= F.col("allowed"), by_share).otherwise(
-        F.least(by_share, (F.col("cost") - F.col("allowed")) / 100)
-    )
+    excess = F.col("cost") - F.size("hub_shingles") * (100 - min_percent)
     apart = (
-        stars.select("hub", "set_id", "rank", "root", lacks.alias("lacks"), adds.alias("adds"), allowed.alias("allowed"))
-        .withColumn("cost", cost)
-        .withColumn("looks", F.size("lacks") + F.size("adds") + 1 - F.greatest(F.ceil(shared), F.lit(1)))
-        .withColumn("all", F.size("lacks") + F.size("adds"))
-        .select("hub", "set_id", "rank", "root", "looks", "all", F.explode(F.concat("lacks", "adds")).alias("shingle"))
+        stars.select("hub", "set_id", "rank", "root", "hub_shingles", lacks.alias("lacks"), adds.alias("adds"))
+        .withColumn("cost", F.size("lacks") * 100 + F.size("adds") * min_percent)
+        .withColumn("excess", excess)
+        .select("*", F.posexplode(F.concat("lacks", "adds")).alias("place", "shingle"))
+        .withColumn("saves", F.when(F.col("place") < F.size("lacks"), min_percent).otherwise(100))
+        .select("hub", "set_id", "rank", "root", "cost", "excess", "shingle", "saves")
     )
-    # Shingles of one group only link nothing; they count as the rarest.
+    # Shingles of one group only link nothing.
     counts = apart.groupBy("hub", "shingle").agg(
         F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
     )
     useful = apart.join(counts.where("low < high").select("hub", "shingle", "n"), ["hub", "shingle"])
-    of_set = Window.partitionBy("hub", "set_id")
+    this_and_commoner = (
+        Window.partitionBy("hub", "set_id")
+        .orderBy(F.desc("n"), F.desc("shingle"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    made_up = F.when(F.col("excess") > 0, F.col("saved") >= F.col("excess")).otherwise(
+        F.col("shared") * (100 + min_percent) > F.col("cost")
+    )
     return (
-        useful.withColumn("place", F.row_number().over(of_set.orderBy("n", "shingle")))
-        .withColumn("useful", F.count("*").over(of_set))
-        .where("place + all - useful <= looks")
+        useful.withColumn("saved", F.sum("saves").over(this_and_commoner))
+        .withColumn("shared", F.count("*").over(this_and_commoner))
+        .where(made_up)
         .select(F.xxhash64("hub", "shingle").alias("bucket"), "set_id", "rank", "root")
     )
 
 
+def with_common_hubs(members: DataFrame) -> DataFrame:
+    """hub (a rank) and set_id, rank of the sets to compare with it, for ``members``
+    (bucket, set_id, rank, first: the bucket's highest rank).
+
+    Near copies of one text share many buckets, each with a first of its own.  So
+    that a set isn't compared with all of these, a bucket takes the hub that most
+    of its members meet in one bucket or another.
+    """
+    members = store(members)
+    highest = members.groupBy("set_id").agg(F.max("first").alias("hub"))
+    votes = members.join(highest, "set_id").groupBy("bucket", "hub").agg(F.count("*").alias("n"))
+    chosen = store(votes.groupBy("bucket").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub")))
+    stars = members.join(broadcast_if_small(chosen), "bucket").where(F.col("rank") < F.col("hub"))
+    return stars.select("hub", "set_id", "rank").distinct()
+
+
 def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """set_id and root (one per group) of all ``sets``; groups are linked by pairs
     of similar sets that share a bucket of ``members`` (bucket, set_id)."""
@@ -252,9 +273,10 @@ def similar_sets(members: DataFrame, sets: DataFrame, min_percent: int) -> DataF
             .select(F.least("hub", "set_id").alias("hub"), F.greatest("hub", "set_id").alias("set_id"))
         )
         # What one hub is compared with makes one bucket from now on.  All of it
-        # ranks below the hub, so the hubs to come do too, and the turns end.
-        stars = inside.where((F.col("outside") > most_hubs) & (F.col("rank") < F.col("first")))
-        stars = store(stars.select(F.col("first.set_id").alias("hub"), "set_id", "rank").distinct())
+        # ranks below the hub, so the hubs to come rank below the highest one of
+        # this turn, and the turns end.
+        many = inside.where(F.col("outside") > most_hubs).select("bucket", "set_id", "rank", "first")
+        stars = store(with_common_hubs(many).withColumn("hub", F.col("hub.set_id")))
         pairs = with_sets(pairs.union(stars.select("hub", "set_id")).distinct(), sets)
         found = pairs.where(similar(F.col("hub_shingles"), F.col("shingles"), min_percent)).select("hub", "set_id")
         links = store((found if links is None else links.union(found)).toDF("a", "b"))

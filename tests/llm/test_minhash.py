@@ -1,9 +1,18 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from custlytics.llm import minhash
-from custlytics.llm.minhash import BANDS, WordHashes, band_keys, near_duplicates, shingle_set, with_sets
+from custlytics.llm.minhash import (
+    BANDS,
+    WordHashes,
+    band_keys,
+    differing_shingles,
+    near_duplicates,
+    shingle_set,
+    with_sets,
+)
 from tests.llm.helpers import LOWER, WORDS, no_documents, odd_documents
 
 
@@ -81,6 +90,25 @@ def test_only_sets_that_meet_again_are_read_again(spark, monkeypatch):
     assert read[0] == len(texts) and len(read) > 1 and max(read[1:]) <= 80
 
 
+def test_rows_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    # Copies of one text with words replaced, many of them too far from it.
+    laid_out = []
+
+    def counted(stars, min_percent):
+        differing = F.size(F.array_except("hub_shingles", "shingles")) + F.size(F.array_except("shingles", "hub_shingles"))
+        laid_out.append(stars.agg(F.sum(differing)).first()[0])
+        return differing_shingles(stars, min_percent)
+
+    monkeypatch.setattr(minhash, "differing_shingles", counted)
+    monkeypatch.setattr(minhash, "FEW", 4)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)] + [" ".join(edited(rng, base, rng.randrange(1, 7))) for _ in range(300)]
+    check(spark, texts)
+    own = sum(len(shingles(t) ^ shingles(texts[0])) for t in texts)
+    assert laid_out[0] == own and max(laid_out) <= 2 * own
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
